@@ -1,0 +1,60 @@
+"""The few file system calls that Spark has no Python API for.
+
+They go through Hadoop, so a path may be on any file system that Spark itself can read.
+"""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that must not exist yet, and have it removed when the application exits."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

@@ -1,0 +1,55 @@
+"""Where jobs keep intermediate results: the shared folder named by ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlens.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or a fresh place in the shared folder if the caller named none."""
+    return output_dir or f"{shared_folder(spark)}/orderlens-output-{uuid.uuid4().hex}"
+
+
+def write_scratch(df: DataFrame) -> str:
+    """Write ``df`` as Parquet to a new folder that lasts as long as the application."""
+    folder = f"{shared_folder(df.sparkSession)}/orderlens-scratch-{uuid.uuid4().hex}"
+    files.make_temporary_folder(df.sparkSession, folder)
+    df.write.parquet(f"{folder}/rows")
+    return f"{folder}/rows"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from a stored copy.
+
+    The copy cuts the lineage and survives the loss of any executor. Later steps read only the
+    columns they need from it, and Spark knows its true size when it picks a join.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_scratch(df))
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` and keep it on the executors while several actions use it."""
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
