@@ -1,5 +1,6 @@
 """Exact arithmetic on money. Rounding is half-even and comes last."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,11 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def totals(names: Iterable[str]) -> list[Column]:
+    """The ``total`` of each named column, under the same name."""
+    return [total(name).alias(name) for name in names]
+
+
 def round_half_even(value: ColumnOrName, places: int = 0) -> Column:
     """Round to ``places`` decimals, sending ties to the even neighbour."""
     return F.bround(value, places)

@@ -26,10 +26,10 @@ class CleanOrderStore:
     def load(self, raw: DataFrame) -> None:
         """Merge one batch of raw orders, touching only the transactions that it holds."""
         batch = self._loaded.next_batch()
-        usable = usable_orders(raw).select(*RAW_ORDERS.names)
+        usable = usable_orders(raw).select(*RAW_ORDERS.names, F.lit(1).alias("times_seen"))
         with cached(self._loaded.unseen(usable, before=batch)) as fresh:
             if not fresh.isEmpty():
-                self._clean.merge(batch, fresh.withColumn("times_seen", F.lit(1)), _combine)
+                self._clean.merge(batch, fresh, _combine)
                 self._loaded.append(batch, fresh)
 
     def read(self) -> DataFrame:

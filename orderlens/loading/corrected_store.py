@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import total
+from orderlens.functions.money import totals
 from orderlens.quality.cleaning import clean_orders
 from orderlens.repair.corrections import (
     DELETE,
@@ -101,9 +101,8 @@ class RevenueSummaryStore:
             .withColumnsRenamed({"new_rows": "clean_rows", "new_revenue": "revenue"})
         )
         if not moved.isEmpty():
-            self._summary.merge(
-                self._summary.next_batch(), moved, lambda _, new: new.where(F.col("clean_rows") > 0)
-            )
+            emptied = F.col("clean_rows") == 0
+            self._summary.upsert(self._summary.next_batch(), moved, delete_where=emptied)
 
     def read(self) -> DataFrame:
         """The current figures."""
@@ -121,9 +120,7 @@ def _entries(clean: DataFrame, sign: int) -> DataFrame:
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_GROUP).agg(
-        total("clean_rows").alias("clean_rows"), total("revenue").alias("revenue")
-    )
+    return entries.groupBy(*_GROUP).agg(*totals(["clean_rows", "revenue"]))
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -133,6 +130,6 @@ def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(*_GROUP)
-        .agg(*[total(name).alias(name) for name in figures])
+        .agg(*totals(figures))
         .withColumn("revenue_change", F.col("new_revenue") - F.col("old_revenue"))
     )

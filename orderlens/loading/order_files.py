@@ -7,7 +7,7 @@ written last, and a load that stopped before that has not happened.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import total
+from orderlens.functions.money import totals
 from orderlens.functions.predicates import is_invalid, is_missing
 from orderlens.quality.audit import AUDIT_COUNTS, PASS_SCORE, SCORE_TYPES, with_score
 from orderlens.quality.rules import FAIL, PASS
@@ -109,5 +109,5 @@ def _audit_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     return (
         counts.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(*[total(name).alias(name) for name in ("unreadable_lines", *AUDIT_COUNTS)])
+        .agg(*totals(["unreadable_lines", *AUDIT_COUNTS]))
     )

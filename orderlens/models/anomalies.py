@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named, record
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
-from orderlens.operators.ranking import with_running_totals
+from orderlens.operators.ranking import with_rank
 from orderlens.sources.workspace import materialize
 
 _SIGNALS = ("price", "quantity", "discount")
@@ -55,7 +55,7 @@ def order_anomaly_scores(clean: DataFrame, price_list: DataFrame) -> DataFrame:
     )
     scored = compared.select("row_id", "order_id", "customer_id", "product", *named(deviations))
     scored = scored.withColumns({"anomaly_score": score, "reason": strongest["reason"]})
-    return with_running_totals(scored, [F.desc("anomaly_score"), "row_id"], {"rank": F.lit(1)})
+    return with_rank(scored, [F.desc("anomaly_score"), "row_id"])
 
 
 def _moments(signal: str) -> Column:

@@ -13,6 +13,7 @@ from orderlens.sources.workspace import write_scratch
 
 GROUP_ROWS = "group_rows"
 MAX_HOT_GROUPS = 10_000
+_HASH_BYTES = 8
 
 
 def join_null_safe(
@@ -39,12 +40,14 @@ def join_groups(
     small. Otherwise only the largest groups are broadcast, a few per shuffle partition, and their
     rows are scattered. Any other group is then smaller than one task's fair share.
     """
-    groups, small = _store_and_measure(groups)
-    if small:
+    spark = rows.sparkSession
+    path = write_scratch(groups)
+    groups = spark.read.schema(groups.schema).parquet(path)
+    if files.size_in_bytes(spark, path) <= _broadcast_threshold(spark):
         return join_null_safe(rows, groups, keys, how)
 
     values = F.struct(*[name for name in groups.columns if name not in keys])
-    hot_count = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_GROUPS)
+    hot_count = min(4 * shuffle_partitions(spark), MAX_HOT_GROUPS)
     hot = groups.orderBy(F.desc(GROUP_ROWS)).limit(hot_count).select(*keys, values.alias("_hot"))
     rest = groups.select(key_hash(keys).alias("_route"), *keys, values.alias("_rest"))
 
@@ -66,22 +69,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_groups(rows, answers, keys).drop(GROUP_ROWS)
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose key is not in ``wanted``, if that can be done without shuffling them.
+class KeyFilter:
+    """Cuts large tables down to the keys of ``wanted``, which should be cheap to read again.
 
-    This only saves work: whole groups of other keys may remain, and all of them do if ``wanted``
-    is too large to broadcast.
+    If there are few enough keys, their hashes are broadcast and the large table is only scanned.
+    Rows of another key can then slip through, but always all of them together.
     """
-    hashes, small = _store_and_measure(wanted.select(key_hash(keys).alias("_wanted")).distinct())
-    return rows.join(hashes, key_hash(keys) == F.col("_wanted"), "left_semi") if small else rows
 
-
-def _store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
-    """A stored copy of ``df``, and whether Spark will find it small enough to broadcast."""
-    spark = df.sparkSession
-    path = write_scratch(df)
-    small = files.size_in_bytes(spark, path) <= _broadcast_threshold(spark)
-    return spark.read.schema(df.schema).parquet(path), small
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+        self._wanted = wanted.select(*keys)
+        self._keys = keys
+        self._few = wanted.count() * _HASH_BYTES <= _broadcast_threshold(wanted.sparkSession)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of other keys if that takes no shuffle, and otherwise keep them all."""
+        if not self._few:
+            return rows
+        hashes = self._wanted.select(key_hash(self._keys).alias("_wanted"))
+        return rows.join(F.broadcast(hashes), key_hash(self._keys) == F.col("_wanted"), "semi")
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of other keys, with a shuffle if need be."""
+        if self._few:
+            return self.narrow(rows)
+        return join_null_safe(rows, self._wanted.distinct(), self._keys, "semi")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

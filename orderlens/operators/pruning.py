@@ -18,7 +18,7 @@ def covering_ranges(batch: DataFrame, column: str) -> Column:
     """
     text = F.col(column).cast("string")
     stems = [F.left(text, F.length(text) - dropped) for dropped in _DROPPED_CHARACTERS]
-    counts = batch.agg(*map(F.approx_count_distinct, stems)).first()
+    counts = batch.agg(*[F.approx_count_distinct(stem, rsd=0.2) for stem in stems]).first()
     stem = next((s for s, count in zip(stems, counts) if count <= MAX_RANGES), F.isnull(column))
 
     # Bounds travel as text, so that dates and times do not pass through Python's own types.

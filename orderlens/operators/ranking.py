@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import ColumnOrName, named, record
 from orderlens.functions.money import total
 from orderlens.operators.joins import join_null_safe
+from orderlens.session import shuffle_partitions
 from orderlens.sources.workspace import materialize
 
 
@@ -20,6 +21,27 @@ def top_ranked(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFram
     return df.orderBy(*order).limit(k).withColumn("rank", rank)
 
 
+def with_rank(df: DataFrame, order: Sequence[ColumnOrName], name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in ``order``, with a single shuffle.
+
+    The rows are sorted into slices, and a row's rank is its place in its slice plus the sizes of
+    the slices before it. Only those sizes, one row per slice, are gathered and broadcast.
+    """
+    sliced = materialize(
+        df.orderBy(*order).withColumns(
+            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        )
+    )
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    last_rank = F.sum("rows").over(Window.orderBy("_slice"))
+    shifts = slices.select("_slice", (last_rank - F.col("last")).alias("_shift"))
+    return (
+        sliced.join(F.broadcast(shifts), "_slice")
+        .withColumn(name, F.col("_place") + F.col("_shift"))
+        .drop("_slice", "_place", "_shift")
+    )
+
+
 def with_running_totals(
     df: DataFrame,
     order: Sequence[ColumnOrName],
@@ -52,5 +74,6 @@ def with_running_totals(
         name: F.zeroifnull(F.col("_start")[name]) + F.zeroifnull(F.sum(amount).over(so_far))
         for name, amount in amounts.items()
     }
-    started = join_null_safe(sliced, F.broadcast(starts), slice_key, "left")
+    task_per_slice = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    started = join_null_safe(task_per_slice, F.broadcast(starts), slice_key, "left")
     return started.withColumns(running).drop("_slice", "_start")

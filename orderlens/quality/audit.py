@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import ColumnOrName, as_column, named
-from orderlens.functions.money import percent, total
+from orderlens.functions.money import percent, total, totals
 from orderlens.functions.predicates import is_invalid, is_missing, is_usable
 from orderlens.operators.dedup import mark_duplicates
 from orderlens.quality.rules import (
@@ -135,7 +135,7 @@ def audit_metrics(raw: DataFrame) -> DataFrame:
     additive = ["total_records", "missing_rows", "invalid_rows", *rules]
     rows = total("total_records")
     return transactions.agg(
-        *named({name: total(name) for name in additive}),
+        *totals(additive),
         (rows - F.count("*")).alias("duplicate_rows"),
         (rows - F.count_distinct(F.struct("order_id"))).alias("duplicate_order_ids"),
         F.count_if("survives").alias("clean_rows"),

@@ -1,20 +1,19 @@
 """Looking behind the audit's totals: where faults come from, how they overlap, what they cost."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlens.functions.columns import any_of, named, record
-from orderlens.functions.money import net_revenue, total
+from orderlens.functions.money import total, totals
 from orderlens.functions.predicates import is_invalid, is_missing, is_usable, rejection_reason
 from orderlens.operators.dedup import keep_first
 from orderlens.quality.audit import AUDIT_COUNTS, with_score
 from orderlens.quality.cleaning import clean_orders
 from orderlens.schema import ORDER_COLUMNS, TRANSACTION_KEY
-from orderlens.sources.conform import enrich, with_month
+from orderlens.sources.conform import enrich, with_month, with_revenue
 
 # The column that holds the members of each dimension.
 _DIMENSIONS = {
@@ -44,8 +43,7 @@ def quality_by_segment(raw: DataFrame) -> DataFrame:
 
     members = named(_DIMENSIONS)
     segments = entries.unpivot(list(AUDIT_COUNTS), members, "dimension", "member")
-    sums = named({name: total(name) for name in AUDIT_COUNTS})
-    return with_score(segments.groupBy("dimension", "member").agg(*sums))
+    return with_score(segments.groupBy("dimension", "member").agg(*totals(AUDIT_COUNTS)))
 
 
 def score_reconciliation(raw: DataFrame) -> DataFrame:
@@ -157,19 +155,19 @@ def column_profile(df: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> Dat
 def unknown_references(raw: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     """The values that orders use but the master lists lack, with their rows and revenue.
 
-    ``masters`` maps each text column to check to a table that has a column of the same name.
+    ``masters`` maps each text column to check to a table that has a column of the same name. The
+    lists are aggregated together with the orders. An anti-join would be no cheaper, and the
+    optimizer may move it ahead of the aggregate, where a dominant value would skew it.
     """
     key = ["column_name", "unknown_value"]
-    used = (
-        raw.withColumn("revenue", net_revenue())
-        .unpivot(["row_id", "revenue"], list(masters), *key)
-        .where(F.isnotnull("unknown_value"))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("records"),
-            F.min("row_id").alias("first_row_id"),
-            total("revenue").alias("revenue"),
-        )
+    entries = with_revenue(raw).unpivot(["row_id", "revenue"], list(masters), *key)
+    for name, master in masters.items():
+        listed = master.select(F.lit(name), name).toDF(*key)
+        entries = entries.unionByName(listed, allowMissingColumns=True)
+    values = entries.groupBy(*key).agg(
+        F.count("*").alias("records"),
+        F.min("row_id").alias("first_row_id"),
+        total("revenue").alias("revenue"),
+        F.bool_or(F.isnull("row_id")).alias("listed"),
     )
-    lists = [master.select(F.lit(name), name).toDF(*key) for name, master in masters.items()]
-    return used.join(reduce(DataFrame.union, lists).distinct(), key, "left_anti")
+    return values.where(F.isnotnull("unknown_value") & ~F.col("listed")).drop("listed")

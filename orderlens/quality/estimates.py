@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import key_hash, named
-from orderlens.functions.money import total
+from orderlens.functions.money import total, totals
 from orderlens.quality.audit import invalid_rows, missing_rows, total_records, with_score
 from orderlens.schema import TRANSACTION_KEY
 
@@ -32,7 +32,7 @@ def approx_quality_score(raw: DataFrame) -> DataFrame:
         return F.greatest(total("total_records") - distinct, F.lit(0))
 
     counts = groups.agg(
-        *named({name: total(name) for name in ("total_records", "missing_rows", "invalid_rows")}),
+        *totals(["total_records", "missing_rows", "invalid_rows"]),
         *named({name: repeats(name) for name in keys}),
     )
     return with_score(counts).drop("status")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import named, record
 from orderlens.functions.labels import month_label
 from orderlens.functions.money import net_revenue
-from orderlens.operators.joins import join_null_safe, narrow_to_keys
+from orderlens.operators.joins import KeyFilter, join_null_safe
 from orderlens.quality.cleaning import usable_orders
 from orderlens.schema import EXPORTED_ORDERS, ORDER_COLUMNS, RAW_ORDERS, TRANSACTION_KEY
 from orderlens.sources.workspace import materialize
@@ -43,7 +43,8 @@ def clean_changes(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     touched = originals.join(latest, "row_id", "left_semi").union(upserts)
 
     versions = (
-        narrow_to_keys(originals, touched, TRANSACTION_KEY)
+        KeyFilter(materialize(touched.select(*TRANSACTION_KEY)), TRANSACTION_KEY)
+        .narrow(originals)
         .join(latest.select("row_id", "change_type"), "row_id", "left")
         .select(*RAW_ORDERS.names, F.lit(True).alias("old"), F.isnull("change_type").alias("new"))
         .union(upserts.select("*", F.lit(False), F.lit(True)))

@@ -10,7 +10,7 @@ from orderlens.functions.text import comparable_name
 from orderlens.operators.asof import as_of_join
 from orderlens.operators.dedup import keep_first
 from orderlens.operators.fuzzy import edit_distance_join
-from orderlens.operators.joins import narrow_to_keys
+from orderlens.operators.joins import KeyFilter
 from orderlens.quality.cleaning import clean_orders, drop_incomplete
 from orderlens.sources.workspace import materialize
 
@@ -49,7 +49,7 @@ def match_returns(raw: DataFrame) -> DataFrame:
     """
     bought = ["customer_id", "product"]
     returns = materialize(keep_first(raw.where(F.col("quantity") < 0)))
-    sales = clean_orders(narrow_to_keys(raw, returns, bought)).select(
+    sales = clean_orders(KeyFilter(returns, bought).narrow(raw)).select(
         *bought,
         "order_date",
         *[

@@ -1,10 +1,10 @@
 """Revenue cut along several dimensions at once, for BI tools to slice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import any_of, named
-from orderlens.functions.money import divide_half_even, percent, total, unrounded_percent
+from orderlens.functions.money import divide_half_even, percent, total, totals, unrounded_percent
 from orderlens.functions.text import fold_ascii
 from orderlens.operators.ranking import with_running_totals
 from orderlens.sales.summary import TOP_CUSTOMERS, best_first, total_revenue, whole_revenue
@@ -16,26 +16,23 @@ _STATUSES = ("completed", "pending", "cancelled")
 
 
 def revenue_breakdowns(clean: DataFrame, top_customers: int = TOP_CUSTOMERS) -> DataFrame:
-    """The total and every month, region, product and top customer as ranked rows of one table."""
-    members = {
-        "total": F.lit("all"),
-        "month": "month",
-        "region": "region",
-        "product": "product",
-        "customer": "customer_id",
-    }
-    entries = with_blank_row(clean).unpivot(
-        ["quantity", "revenue"], named(members), "breakdown", "member"
+    """The total and every month, region, product and top customer as ranked rows of one table.
+
+    The orders are summed in one pass, by customer and by the other three columns together. The
+    four breakdowns other than by customer are rolled up from the latter, much smaller table.
+    """
+    measures = {**_additive_measures(), "valued_rows": F.count("revenue")}
+    sums = (
+        with_blank_row(clean)
+        .groupingSets([_DIMENSIONS, ["customer_id"]], *_DIMENSIONS, "customer_id")
+        .agg(*named(measures), F.when(F.grouping("customer_id") == 1, "all").alias("total"))
+        .withColumnRenamed("customer_id", "customer")
     )
     groups = materialize(
-        entries.where(F.isnotnull("member"))
+        sums.unpivot(list(measures), ["total", *_DIMENSIONS, "customer"], "breakdown", "member")
+        .where(F.isnotnull("member"))
         .groupBy("breakdown", "member")
-        .agg(
-            F.count("quantity").alias("clean_rows"),
-            total("quantity").alias("units"),
-            total_revenue(),
-            F.count("revenue").alias("valued_rows"),
-        )
+        .agg(*totals(measures))
     )
 
     breakdown = F.col("breakdown")
@@ -61,20 +58,24 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
     """Rows, units, revenue and exact distinct customers for each mix of month, region and product.
 
     Null means all. An order without a month or product counts only where that column is all.
+
+    A cube with a distinct count would shuffle every order eight times. Instead, each customer is
+    counted at just one of their cells within every group. Those counts add up like any other
+    measure, so the cube itself runs over cells, not orders.
     """
+    visits = clean.groupBy("customer_id", *_DIMENSIONS).agg(*named(_additive_measures()))
+    firsts = {f"first_in_{grouping_id}": first for grouping_id, first in enumerate(_first_visits())}
+    measures = [*_additive_measures(), *firsts]
+    cells = visits.withColumns(firsts).groupBy(*_DIMENSIONS).agg(*totals(measures))
+
+    customers = F.get(F.array(*map(total, firsts)), F.grouping_id().cast("int"))
     unknown = any_of((F.grouping(name) == 0) & F.isnull(name) for name in _DIMENSIONS)
-    cells = (
-        with_blank_row(clean)
+    groups = (
+        with_blank_row(cells)
         .cube(*_DIMENSIONS)
-        .agg(
-            F.count("quantity").alias("clean_rows"),
-            total("quantity").alias("units"),
-            total_revenue(),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            unknown.alias("unknown"),
-        )
+        .agg(*totals(_additive_measures()), *named({"unique_customers": customers, "unknown": unknown}))
     )
-    return cells.where(~F.col("unknown")).drop("unknown")
+    return groups.where(~F.col("unknown")).drop("unknown")
 
 
 def revenue_by_status(clean: DataFrame) -> DataFrame:
@@ -108,3 +109,21 @@ def price_realization(clean: DataFrame, price_list: DataFrame) -> DataFrame:
         revenue.alias("revenue"),
         unrounded_percent(revenue, list_value).alias("realized_pct"),
     )
+
+
+def _additive_measures() -> dict[str, Column]:
+    return {"clean_rows": F.count("quantity"), "units": total("quantity"), "revenue": total("revenue")}
+
+
+def _first_visits() -> list[Column]:
+    """By grouping ID: 1 for the first of a customer's cells in its group of that kind, else 0."""
+    firsts = {}
+    # Every subset of the dimensions begins one of these orders, so three sorts serve all eight.
+    for order in (_DIMENSIONS, ("region", "product"), ("product", "month")):
+        customer = Window.partitionBy("customer_id").orderBy(*order)
+        for length in range(len(order) + 1):
+            kept = order[:length]
+            grouping_id = int("".join("0" if name in kept else "1" for name in _DIMENSIONS), 2)
+            moved = (~F.equal_null(name, F.lag(name).over(customer)) for name in ("customer_id", *kept))
+            firsts.setdefault(grouping_id, any_of(moved).cast("int"))
+    return [firsts[grouping_id] for grouping_id in sorted(firsts)]

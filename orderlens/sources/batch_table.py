@@ -15,11 +15,11 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderlens.operators.joins import join_null_safe
+from orderlens.operators.joins import KeyFilter, join_null_safe
 from orderlens.operators.pruning import covering_ranges
 from orderlens.sources import files
 from orderlens.sources.tables import empty_table
@@ -30,6 +30,8 @@ ADDED, REMOVED = 1, -1
 # This many folders of similar span are folded into one, so a table of n batches is read from
 # O(log n) folders and each row is rewritten O(log n) times.
 FOLD_AFTER = 8
+# A table up to this size is scanned faster than one can work out which parts to skip.
+FULL_SCAN_BYTES = 256 * 1024**2
 
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
@@ -66,23 +68,9 @@ class BatchTable:
         spans = [_Span(batch_id, batch_id)]
         return self._scan(spans, ADDED).union(self._scan(spans, REMOVED)).drop("batch")
 
-    def matching(self, rows: DataFrame, before: int) -> DataFrame:
-        """The rows stored before a batch that share a key with ``rows``.
-
-        Files are sorted by the first key, so only their parts near the wanted keys are read.
-        """
-        spans = self._spans(before)
-        if not spans:
-            return empty_table(self._spark, self._schema)
-        nearby = covering_ranges(rows, self._keys[0])
-        wanted = rows.select(*self._keys).distinct()
-        return self._surviving_rows(
-            spans, lambda stored: join_null_safe(stored.where(nearby), wanted, self._keys, "semi")
-        )
-
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
-        """Those of ``rows`` whose key was not stored before a batch."""
-        return join_null_safe(rows, self.matching(rows, before), self._keys, "anti")
+        """Those of ``rows`` whose key was not stored before the given batch."""
+        return join_null_safe(rows, self._matching(rows, before), self._keys, "anti")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows."""
@@ -91,7 +79,7 @@ class BatchTable:
 
     def insert_new(self, batch_id: int, rows: DataFrame) -> None:
         """Add one row for each key that is not stored yet."""
-        stored = self.matching(rows, before=batch_id)
+        stored = self._matching(rows, before=batch_id)
         fresh = join_null_safe(rows.dropDuplicates(self._keys), stored, self._keys, "anti")
         self.append(batch_id, fresh)
 
@@ -102,15 +90,41 @@ class BatchTable:
     def merge(
         self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the stored rows that share a key with ``rows`` by ``combine(stored, rows)``."""
+        """Replace the stored rows that share a key with ``rows`` by ``combine(stored, rows)``.
+
+        ``stored`` may hold a few rows of other keys, which ``combine`` has to pass on.
+        """
         self._fold(before=batch_id)
         span = _Span(batch_id, batch_id)
         if not self._spans(before=batch_id):
             self._write(span, combine(empty_table(self._spark, self._schema), rows))
             return
-        with cached(rows), cached(self.matching(rows, before=batch_id)) as stored:
+        with cached(rows), cached(self._matching(rows, before=batch_id)) as stored:
             self._write(span, combine(stored, rows), removed=stored)
 
+    def upsert(self, batch_id: int, rows: DataFrame, delete_where: Column | None = None) -> None:
+        """Add ``rows`` in place of stored rows with the same key; some may only delete those."""
+
+        def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
+            kept = newer if delete_where is None else newer.where(~delete_where)
+            untouched = join_null_safe(stored, newer, self._keys, "anti")
+            return untouched.union(kept.select(*stored.columns))
+
+        self.merge(batch_id, rows, newer_wins)
+
+    def _matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows stored before a batch that share a key with ``rows``, and rarely some others.
+
+        Files are sorted by the first key, so of a large table only the parts near those keys are read.
+        """
+        spans = self._spans(before)
+        if not spans:
+            return empty_table(self._spark, self._schema)
+        size = sum(files.size_in_bytes(self._spark, self._folder(span)) for span in spans)
+        nearby = covering_ranges(rows, self._keys[0]) if size > FULL_SCAN_BYTES else F.lit(True)
+        wanted = KeyFilter(rows, self._keys)
+        return self._surviving_rows(spans, lambda stored: wanted.restrict(stored.where(nearby)))
+
     def _spans(self, before: int | None = None) -> list[_Span]:
         """The fewest complete folders that cover the batches so far, oldest first."""
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self._spark, self._path))

@@ -29,14 +29,11 @@ def write_dataset(
 ) -> DataFrame:
     """Replace the dataset at ``path`` with ``df`` and return it as read back.
 
-    With ``split_by`` there is one folder per value. Rebalancing first gives evenly sized files:
-    small values share a task and a dominant one is divided among many.
+    With ``split_by`` there is one folder per value, for columns with few values. Each task writes
+    its own file in each folder: that takes no shuffle, and a dominant value stays spread out.
     """
     require_format(file_format)
-    if split_by:
-        writer = df.hint("rebalance", *split_by).write.partitionBy(*split_by)
-    else:
-        writer = df.write
+    writer = df.write.partitionBy(*split_by)
     if file_format == "csv":
         writer = writer.options(**_CSV_FILES)
     writer.save(path, file_format, mode="overwrite", partitionOverwriteMode="static")

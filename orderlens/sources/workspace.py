@@ -47,6 +47,9 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` and keep it on the executors while several actions use it."""
+    if df.is_cached:
+        yield df
+        return
     df.persist()
     try:
         df.count()

@@ -152,7 +152,7 @@ class DoubleBillingAlertsJob(FeedJob):
                 gap.cast("long").alias("seconds_apart"),
                 F.equal_null("product", "previous_product").alias("same_product"),
             )
-            self._alerts.merge(batch_id, alerts, lambda _, newer: newer)
+            self._alerts.upsert(batch_id, alerts)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

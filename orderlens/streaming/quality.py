@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from orderlens.functions.money import total
+from orderlens.functions.money import totals
 from orderlens.quality.audit import (
     AUDIT_COUNTS,
     PASS_SCORE,
@@ -98,5 +98,4 @@ class _RunningAudit:
         return stored if self._figures.next_batch() else self._score(stored)
 
     def _score(self, entries: DataFrame) -> DataFrame:
-        sums = [total(name).alias(name) for name in AUDIT_COUNTS]
-        return with_score(entries.groupBy(*self._group).agg(*sums), self._threshold)
+        return with_score(entries.groupBy(*self._group).agg(*totals(AUDIT_COUNTS)), self._threshold)

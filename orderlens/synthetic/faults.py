@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.draws import DEFAULT_SEED, draw, random_choice
-from orderlens.operators.ranking import with_running_totals
+from orderlens.operators.ranking import with_rank
 from orderlens.operators.sampling import SampleSize, choose_exactly
 from orderlens.synthetic.orders import generate_orders
 
@@ -83,7 +83,7 @@ def inject_duplicates(
     if max(span, highest + span) <= _MAX_ROW_ID:
         copies = copies.withColumn("row_id", F.col("row_id") + span)
     else:
-        copies = with_running_totals(copies, ["copy_of"], {"row_id": F.lit(1)})
+        copies = with_rank(copies, ["copy_of"], "row_id")
         copies = copies.withColumn("row_id", F.col("row_id") + highest)
     return df.unionByName(copies, allowMissingColumns=True)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.draws import DEFAULT_SEED, draw, random_choice, random_date, random_integer
 from orderlens.functions.money import round_half_even
 from orderlens.functions.text import format_id
-from orderlens.operators.ranking import with_running_totals
+from orderlens.operators.ranking import with_rank
 from orderlens.schema import DISCOUNT, PRICE, RAW_ORDERS, TABLES
 from orderlens.sources.workspace import materialize
 
@@ -53,7 +53,7 @@ def generate_orders(
 ) -> DataFrame:
     """``n`` priced orders of the listed products, with every column drawn uniformly."""
     spark = price_list.sparkSession
-    catalogue = materialize(with_running_totals(price_list, ["product"], {"item": F.lit(1)}))
+    catalogue = materialize(with_rank(price_list, ["product"], "item"))
     products = catalogue.count()
     if n > 0 and products == 0:
         raise ValueError("Orders cannot be generated from an empty price list")
