@@ -3,5 +3,3 @@
 ``orderlens.plans`` holds the jobs that run over a folder of tables. The other packages hold the
 DataFrame functions those jobs are made of, which work just as well on any other Spark source.
 """
-
-__version__ = "0.1.0"

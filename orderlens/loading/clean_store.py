@@ -20,8 +20,9 @@ class CleanOrderStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         clean = schema_of(row_id=LONG, **ORDER_TYPES, times_seen=LONG)
+        loaded = schema_of(row_id=LONG)
         self._clean = BatchTable(spark, f"{folder}/clean_orders", clean, TRANSACTION_KEY)
-        self._loaded = BatchTable(spark, f"{folder}/loaded_rows", schema_of(row_id=LONG), ["row_id"])
+        self._loaded = BatchTable(spark, f"{folder}/loaded_rows", loaded, ["row_id"])
 
     def load(self, raw: DataFrame) -> None:
         """Merge one batch of raw orders, touching only the transactions that it holds."""

@@ -57,7 +57,7 @@ class CorrectedOrderStore:
         )
 
     def read(self) -> DataFrame:
-        """The orders that remain, with the ``correction_id`` of the upsert that set each, if any."""
+        """The remaining orders, each with the ``correction_id`` that set it, if any."""
         remaining = self._orders.read().where(~F.col("change_type").eqNullSafe(DELETE))
         return remaining.select(*RAW_ORDERS.names, "correction_id")
 

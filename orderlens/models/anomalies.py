@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named, record
+from orderlens.functions.money import total
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.operators.ranking import with_rank
 from orderlens.sources.workspace import materialize
@@ -59,8 +60,8 @@ def order_anomaly_scores(clean: DataFrame, price_list: DataFrame) -> DataFrame:
 
 
 def _moments(signal: str) -> Column:
-    value = F.zeroifnull(signal)
-    return record(n=F.count(signal), sum=F.sum(value), squares=F.sum(value * value))
+    value = F.col(signal)
+    return record(n=F.count(value), sum=total(value), squares=total(value * value))
 
 
 def _deviation(signal: str, peers: str, overall: Row) -> Column:
@@ -68,6 +69,6 @@ def _deviation(signal: str, peers: str, overall: Row) -> Column:
     value, group = F.col(signal), F.col(f"{signal}_by_{peers}")
     prior_weight = _PRIOR_ORDERS / max(overall.n, 1)
     others = group["n"] - 1 + _PRIOR_ORDERS
-    mean = (group["sum"] - value + prior_weight * (overall.sum or 0)) / others
-    mean_square = (group["squares"] - value * value + prior_weight * (overall.squares or 0)) / others
+    mean = (group["sum"] - value + prior_weight * overall.sum) / others
+    mean_square = (group["squares"] - value * value + prior_weight * overall.squares) / others
     return F.abs(value - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(1.0)))

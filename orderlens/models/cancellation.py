@@ -52,7 +52,7 @@ def score_cancellations(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 
 def _features(orders: DataFrame) -> DataFrame:
-    """Discount, quantity and price around zero. An implausible discount counts as a middling one."""
+    """Discount, quantity and price around zero. An implausible discount counts as middling."""
     discount = F.col("discount").cast("double")
     plausible = F.when(discount.between(0, _USUAL_MAX_DISCOUNT), discount)
     levels = (

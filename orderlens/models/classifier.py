@@ -40,9 +40,9 @@ def fit_classifier(
     stages, inputs = [], list(numbers)
     if categories:
         stages.append(
-            FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=categories, outputCol="_categories")
+            FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=categories, outputCol="_hashed")
         )
-        inputs.append("_categories")
+        inputs.append("_hashed")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
     stages.append(
         LogisticRegression(

@@ -59,7 +59,7 @@ def _latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def _features(raw: DataFrame) -> DataFrame:
-    """How each repeat compares with the first row of its order ID, and with the others before it."""
+    """How each repeat compares with the first row of its order ID, and with other earlier ones."""
     compared = (*PURCHASE_KEY, "order_date")
     rows = materialize(
         rows_sharing_an_order_id(

@@ -17,7 +17,7 @@ _PRIOR_ORDERS = 100
 
 
 def revenue_forecast(clean: DataFrame, cutoff: str, horizon: int = 28) -> DataFrame:
-    """Per region and day from ``cutoff``: a forecast, the recent daily mean, and the actual revenue.
+    """Per region and day from ``cutoff``: the actual revenue, the recent mean and a forecast.
 
     The forecast uses only orders before the cutoff. It is the region's level, times a weekday
     factor, times the change between the same two periods a year earlier. Both factors come from

@@ -14,8 +14,10 @@ from orderlens.sales.trends import dated_orders
 from orderlens.sources.workspace import materialize
 
 _TRAITS = ("recency_days", "clean_rows", "revenue")
-# Centres are fitted on a grid with this many cells per standard deviation.
-_CELLS_PER_DEVIATION = 10
+# Centres are fitted on a grid whose cells are this many standard deviations wide.
+_CELL_WIDTH = 0.1
+# Centres that move less than this, a fraction of a cell, have settled.
+_SETTLED = 0.02
 # k-means can stop in a poor local optimum, so it is started from each of these seeds.
 _SEEDS = (1, 2, 3)
 
@@ -50,10 +52,11 @@ def segment_customers(clean: DataFrame, segments: int = 5) -> Segmentation:
 
 
 def _customer_traits(clean: DataFrame) -> DataFrame:
+    last_date = F.max("order_date").alias("last_date")
     customers = materialize(
         dated_orders(clean)
         .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_date"), F.count("*").alias("clean_rows"), total_revenue())
+        .agg(last_date, F.count("*").alias("clean_rows"), total_revenue())
     )
     latest = customers.select(F.max("last_date")).scalar()
     return customers.withColumn("recency_days", F.datediff(latest, "last_date"))
@@ -75,13 +78,15 @@ def _with_cluster(customers: DataFrame, clusters: int) -> DataFrame:
     All customers count, but as the weights of grid cells. The iterations then cost the same for a
     billion customers as for a million.
     """
-    cell = F.transform("position", lambda x: F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION)
+    cell = F.transform("position", lambda x: F.rint(x / _CELL_WIDTH) * _CELL_WIDTH)
     grid = materialize(customers.groupBy(cell.alias("position")).count().orderBy("position"))
-    if grid.isEmpty():
+    if grid.count() < 2:
         return customers.withColumn("cluster", F.lit(0))
 
     point = array_to_vector(F.col("position"))
-    kmeans = KMeans(k=clusters, weightCol="count", featuresCol="point", predictionCol="cluster")
+    kmeans = KMeans(
+        k=clusters, tol=_SETTLED, weightCol="count", featuresCol="point", predictionCol="cluster"
+    )
     fits = [kmeans.setSeed(seed).fit(grid.withColumn("point", point)) for seed in _SEEDS]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(customers.withColumn("point", point)).drop("point")

@@ -17,7 +17,8 @@ def as_of_join(
     highest ``tie_break`` counts. Nulls match nothing, and rows without a match get nulls.
 
     Both sides are first reduced to one row per key and day, so a key's timeline is bounded by the
-    calendar, not by its number of rows, and no pairs are formed. ``rows`` is read twice.
+    calendar, not by its number of rows, and no pairs are formed. ``rows`` needs a ``row_id`` and
+    is read twice.
     """
     key_and_day = [*keys, day]
     entry = F.struct(*[name for name in history.columns if name not in key_and_day])

@@ -41,12 +41,13 @@ def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
         return _finish_in_one_task(edges)
 
     leaders = materialize(_choose_leaders(edges, depth))
+    edges = edges.withColumn("edge", F.xxhash64(*ends))
     for end in ends:
-        led = join_groups(edges, leaders.withColumnRenamed("node", end), [end])
-        edges = led.withColumn(end, F.col("leader")).select(*ends)
+        led = join_groups(edges, leaders.withColumnRenamed("node", end), [end], spread_by="edge")
+        edges = led.withColumn(end, F.col("leader")).select(*ends, "edge")
 
     merged = _components(edges, task_edges, depth + 1).withColumnRenamed("node", "leader")
-    labelled = lookup(leaders.drop(GROUP_ROWS), merged, ["leader"])
+    labelled = lookup(leaders.drop(GROUP_ROWS), merged, ["leader"], spread_by="node")
     return labelled.select("node", F.coalesce("component", "leader").alias("component"))
 
 

@@ -1,13 +1,13 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
-import re
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import key_hash, named
-from orderlens.session import shuffle_partitions
+from orderlens.session import broadcast_threshold, shuffle_partitions
 from orderlens.sources import files
 from orderlens.sources.workspace import write_scratch
 
@@ -31,19 +31,23 @@ def summarize_groups(rows: DataFrame, keys: Sequence[str], **aggregates: Column)
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner"] = "left",
+    spread_by: str = "row_id",
 ) -> DataFrame:
     """Give each row the columns of its group, as a window would, but without gathering a group.
 
-    ``groups`` derives from ``summarize_groups`` over the same rows; ``how`` is ``left`` or
-    ``inner``. It is stored first so that its size is known, and Spark broadcasts it if it is
-    small. Otherwise only the largest groups are broadcast, a few per shuffle partition, and their
-    rows are scattered. Any other group is then smaller than one task's fair share.
+    ``groups`` derives from ``summarize_groups`` over the same rows. It is stored first so that its
+    size is known, and Spark broadcasts it if it is small. Otherwise only the largest groups are
+    broadcast, a few per shuffle partition, and their rows are scattered by ``spread_by``, a column
+    that varies within a group. Any other group is smaller than one task's fair share.
     """
     spark = rows.sparkSession
     path = write_scratch(groups)
     groups = spark.read.schema(groups.schema).parquet(path)
-    if files.size_in_bytes(spark, path) <= _broadcast_threshold(spark):
+    if files.size_in_bytes(spark, path) <= broadcast_threshold(spark):
         return join_null_safe(rows, groups, keys, how)
 
     values = F.struct(*[name for name in groups.columns if name not in keys])
@@ -51,7 +55,7 @@ def join_groups(
     hot = groups.orderBy(F.desc(GROUP_ROWS)).limit(hot_count).select(*keys, values.alias("_hot"))
     rest = groups.select(key_hash(keys).alias("_route"), *keys, values.alias("_rest"))
 
-    route = F.when(F.isnull("_hot"), key_hash(keys)).otherwise(F.spark_partition_id())
+    route = F.when(F.isnull("_hot"), key_hash(keys)).otherwise(F.xxhash64(spread_by))
     routed = join_null_safe(rows, F.broadcast(hot), keys, "left").withColumn("_route", route)
     joined = join_null_safe(routed, rest, ["_route", *keys], "left")
     joined = joined.withColumn("_group", F.coalesce("_hot", "_rest"))
@@ -60,13 +64,15 @@ def join_groups(
     return joined.select(*rows.columns, "_group.*")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = "row_id"
+) -> DataFrame:
     """Left-join ``rows`` to a table of any size that has one row per key. Nulls match nothing.
 
     ``rows`` is read twice, so materialize it first if it is costly to compute.
     """
     answers = summarize_groups(rows, keys).join(table, list(keys))
-    return join_groups(rows, answers, keys).drop(GROUP_ROWS)
+    return join_groups(rows, answers, keys, spread_by=spread_by).drop(GROUP_ROWS)
 
 
 class KeyFilter:
@@ -79,7 +85,7 @@ class KeyFilter:
     def __init__(self, wanted: DataFrame, keys: Sequence[str]):
         self._wanted = wanted.select(*keys)
         self._keys = keys
-        self._few = wanted.count() * _HASH_BYTES <= _broadcast_threshold(wanted.sparkSession)
+        self._few = wanted.count() * _HASH_BYTES <= broadcast_threshold(wanted.sparkSession)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the rows of other keys if that takes no shuffle, and otherwise keep them all."""
@@ -93,9 +99,3 @@ class KeyFilter:
         if self._few:
             return self.narrow(rows)
         return join_null_safe(rows, self._wanted.distinct(), self._keys, "semi")
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

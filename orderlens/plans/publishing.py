@@ -18,8 +18,9 @@ def publish_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Audit, clean and summarise the orders, and publish all twelve tables together."""
+    input_path = table_path(data_dir, "raw_orders")
     folder = f"{output_folder(spark, output_dir)}/report"
-    return reports.publish_report_from(spark, table_path(data_dir, "raw_orders"), folder, file_format)
+    return reports.publish_report_from(spark, input_path, folder, file_format)
 
 
 @job
@@ -69,6 +70,6 @@ def export_clean(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def quarantine_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every order that cleaning removes with its reason, so that none vanishes unexplained."""
+    """Store each order that cleaning removes with its reason, so none vanishes unexplained."""
     path = f"{output_folder(spark, output_dir)}/quarantined_orders"
     return exports.export_quarantine(read_raw(spark, data_dir), path)

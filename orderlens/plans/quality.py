@@ -87,6 +87,12 @@ def quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.quality_by_segment(read_raw(spark, data_dir))
 
 
+@job
+def fault_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a fault jumped above its usual rate, to trace upstream incidents."""
+    return diagnostics.fault_spikes(read_raw(spark, data_dir))
+
+
 @job
 def cleaning_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each month's raw revenue with its clean revenue, fault by fault."""

@@ -133,7 +133,8 @@ AUDIT_WAREHOUSE_ORDERS = f"""
 WITH records AS (
     SELECT year(o_orderdate)::INT AS order_year, l_orderkey AS order_id, c_name AS customer_id,
         p_name AS product, r_name AS region,
-        nullif(l_quantity, 'NaN') AS quantity, nullif(p_retailprice, 'NaN') AS unit_price
+        if(isnan(l_quantity), NULL, l_quantity) AS quantity,
+        if(isnan(p_retailprice), NULL, p_retailprice) AS unit_price
     FROM lineitem
     LEFT JOIN orders ON l_orderkey = o_orderkey
     LEFT JOIN customer ON o_custkey = c_custkey
@@ -166,6 +167,28 @@ SELECT *, {SCORE_AND_STATUS}
 FROM (SELECT dimension, member, {AUDIT_COUNTS} FROM members GROUP BY ALL)
 """
 
+FAULT_SPIKES = f"""
+WITH daily AS (
+    SELECT order_date, count(*) AS records, {count_where("is_invalid")} AS invalid,
+        {count_where("customer_id IS NULL")} AS missing_customer_id,
+        {count_where("unit_price IS NULL")} AS missing_unit_price,
+        {count_where("region IS NULL")} AS missing_region
+    FROM {flagged("raw_orders")} GROUP BY order_date),
+faults AS (FROM daily UNPIVOT (faulty_rows FOR fault IN (COLUMNS('invalid|missing')))),
+compared AS (
+    SELECT d.order_date, fault, d.records, d.faulty_rows,
+        sum(e.records) AS usual_rows, sum(e.faulty_rows) AS usual_hits,
+        (d.faulty_rows + usual_hits) / (d.records + usual_rows) AS pooled
+    FROM faults AS d JOIN faults AS e USING (fault)
+    WHERE d.order_date - e.order_date BETWEEN 1 AND 28
+    GROUP BY d.order_date, fault, d.records, d.faulty_rows)
+SELECT order_date, fault, records, faulty_rows, {percent("faulty_rows", "records")} AS pct,
+    {percent("usual_hits", "usual_rows")} AS usual_pct,
+    (faulty_rows / records - usual_hits / usual_rows)
+        / nullif(sqrt(pooled * (1 - pooled) * (1 / records + 1 / usual_rows)), 0) AS z_score
+FROM compared WHERE z_score > 4
+"""
+
 CLEANING_REVENUE_IMPACT = f"""
 WITH {JUDGED}
 SELECT {MONTH} AS month, coalesce(reason, 'clean') AS outcome, count(*) AS records,

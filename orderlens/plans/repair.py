@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.job import job, read_clean, read_raw
 from orderlens.quality.audit import audit_counts, with_score
-from orderlens.repair import accounts, invalid, missing
+from orderlens.repair import accounts, invalid, missing, spelling
 from orderlens.schema import ORDER_COLUMNS
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
@@ -13,7 +13,9 @@ from orderlens.sources.workspace import materialize, output_folder
 
 
 @job
-def repair_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Recover missing customers from the customer system, and store the rest as a review list."""
     crm_orders = read_table(spark, data_dir, "crm_orders")
     outcomes = materialize(missing.repair_customers(read_raw(spark, data_dir), crm_orders))
@@ -72,11 +74,29 @@ def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid.match_returns(read_raw(spark, data_dir)).drop(*ORDER_COLUMNS)
 
 
+@job
+def revenue_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each month's clean revenue net of refunds, which cleaning alone leaves out."""
+    return invalid.revenue_after_returns(read_raw(spark, data_dir))
+
+
+@job
+def review_zero_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort orders with a quantity of zero into likely giveaways and likely errors."""
+    return invalid.review_zero_quantities(read_raw(spark, data_dir))
+
+
+@job
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List re-cased or padded customers, regions and statuses with their usual spelling."""
+    return spelling.spelling_variants(read_raw(spark, data_dir))
+
+
 @job
 def standardize_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map misspelt product names to the price list."""
     price_list = read_table(spark, data_dir, "price_list")
-    return invalid.standardize_products(read_raw(spark, data_dir), price_list)
+    return spelling.standardize_products(read_raw(spark, data_dir), price_list)
 
 
 @job

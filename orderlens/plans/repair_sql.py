@@ -6,6 +6,7 @@ from orderlens.plans.shared_sql import (
     AUDIT_COUNTS,
     CLEAN,
     KEY,
+    MONTH,
     SCORE,
     flagged,
     rounded_ratio,
@@ -25,6 +26,10 @@ _MEDIANS = f"""medians AS (
           FROM raw_orders WHERE unit_price > 0 GROUP BY product))"""
 
 
+def _folded(text: str) -> str:
+    return f"translate(trim({text}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def _located(orders: str) -> str:
     return f"""located AS (
     SELECT row_id, record_id,
@@ -88,26 +93,59 @@ SELECT row_id, product, unit_price::DOUBLE AS unit_price,
 FROM raw_orders JOIN price_list USING (product) WHERE finding IS NOT NULL
 """
 
+_MATCHED_RETURNS = f"""returned AS (
+    SELECT * FROM raw_orders WHERE quantity < 0
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY row_id) = 1),
+matched AS (
+    SELECT r.row_id, -r.quantity AS returned_units, s.row_id AS sale_row_id,
+        (r.order_date - s.order_date)::INT AS days_after, -r.quantity > s.quantity AS exceeds_sale,
+        -r.quantity * s.unit_price * (1 - s.discount) AS refund, r.order_date
+    FROM returned AS r LEFT JOIN clean AS s
+        ON s.customer_id = r.customer_id AND s.product = r.product AND s.order_date <= r.order_date
+    QUALIFY row_number() OVER (
+        PARTITION BY r.row_id ORDER BY s.order_date DESC, s.row_id DESC) = 1)"""
+
 MATCH_RETURNS = f"""
+WITH {CLEAN}, {_MATCHED_RETURNS}
+SELECT * EXCLUDE order_date REPLACE (refund::DOUBLE AS refund) FROM matched
+"""
+
+REVENUE_AFTER_RETURNS = f"""
+WITH {CLEAN}, {_MATCHED_RETURNS}
+SELECT {MONTH} AS month, {total()}::DOUBLE AS revenue, count(row_id) AS "returns",
+    count(row_id) - count(sale_row_id) AS unmatched_returns, {total("refund")}::DOUBLE AS refunds,
+    ({total()} - {total("refund")})::DOUBLE AS net_revenue
+FROM (SELECT order_date, revenue FROM clean UNION ALL BY NAME FROM matched)
+WHERE order_date IS NOT NULL GROUP BY ALL
+"""
+
+REVIEW_ZERO_QUANTITIES = f"""
 WITH {CLEAN},
-returned AS (
-    SELECT * FROM raw_orders WHERE quantity < 0
+zeros AS (
+    SELECT * FROM raw_orders WHERE quantity = 0
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY row_id) = 1)
-SELECT r.row_id, -r.quantity AS returned_units, s.row_id AS sale_row_id,
-    (r.order_date - s.order_date)::INT AS days_after, -r.quantity > s.quantity AS exceeds_sale,
-    (-r.quantity * s.unit_price * (1 - s.discount))::DOUBLE AS refund
-FROM returned AS r LEFT JOIN clean AS s
-    ON s.customer_id = r.customer_id AND s.product = r.product AND s.order_date <= r.order_date
-QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY s.order_date DESC, s.row_id DESC) = 1
+SELECT z.row_id, z.customer_id, z.product, p.row_id AS purchase_row_id,
+    (z.order_date - p.order_date)::INT AS days_after,
+    CASE WHEN z.customer_id IS NULL OR z.order_date IS NULL THEN 'unknown'
+        WHEN days_after <= 7 THEN 'giveaway' ELSE 'error' END AS verdict
+FROM zeros AS z LEFT JOIN clean AS p
+    ON p.customer_id = z.customer_id AND p.order_date <= z.order_date
+QUALIFY row_number() OVER (PARTITION BY z.row_id ORDER BY p.order_date DESC, p.row_id DESC) = 1
+"""
+
+SPELLING_VARIANTS = f"""
+SELECT column_name, variant, count(*) AS records,
+    first_value(variant) OVER (
+        PARTITION BY column_name, {_folded("variant")} ORDER BY count(*) DESC, variant)
+        AS usual_spelling
+FROM raw_orders UNPIVOT (variant FOR column_name IN (customer_id, region, status))
+GROUP BY column_name, variant QUALIFY variant <> usual_spelling
 """
 
 MERGE_CUSTOMER_ACCOUNTS = f"""
 WITH RECURSIVE {CLEAN},
 contacts AS (
-    SELECT customer_id,
-        translate(trim(email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')
-            AS contact
-    FROM crm_accounts WHERE contains(email, '@')
+    SELECT customer_id, {_folded("email")} AS contact FROM crm_accounts WHERE contains(email, '@')
     UNION
     SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
     FROM crm_accounts WHERE length(digits) >= 8),

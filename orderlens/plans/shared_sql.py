@@ -62,7 +62,7 @@ def flagged(orders: str, within: str = "", first: str = "row_id") -> str:
 CLEAN = f"clean AS {cleaned('raw_orders')}"
 FLAGGED = f"flagged AS {flagged('raw_orders')}"
 JUDGED = f"""judged AS (
-    SELECT *, CASE WHEN fault IS NULL AND row_id > first_row_id THEN first_row_id END AS kept_row_id,
+    SELECT *, if(fault IS NULL AND row_id > first_row_id, first_row_id, NULL) AS kept_row_id,
         coalesce(fault, CASE WHEN row_id > first_row_id THEN 'duplicate' END) AS reason
     FROM (SELECT *, min(row_id) OVER (PARTITION BY {KEY}, fault) AS first_row_id
           FROM (SELECT *, {FAULT} AS fault FROM raw_orders)))"""

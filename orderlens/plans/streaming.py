@@ -1,6 +1,6 @@
 """Jobs that read a table as a stream, process what has arrived since their last run, and stop.
 
-Give the same ``output_dir`` to resume. To keep one running, use its class in ``orderlens.streaming``.
+Give the same ``output_dir`` to resume. The classes in ``orderlens.streaming`` can run non-stop.
 """
 
 from pyspark.sql import DataFrame, SparkSession

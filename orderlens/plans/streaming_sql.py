@@ -17,8 +17,9 @@ from orderlens.plans.shared_sql import (
 _MESSAGES = """messages AS (
     SELECT DISTINCT * REPLACE (
         order_date::DATE AS order_date,
-        if(abs(unit_price) < 1e10, unit_price, NULL) AS unit_price,
-        if(abs(discount) < 10, discount, NULL) AS discount), sent_at::DATE AS sent_date
+        if(isnan(unit_price) OR abs(unit_price) >= 1e10, NULL, unit_price) AS unit_price,
+        if(isnan(discount) OR abs(discount) >= 10, NULL, discount) AS discount),
+        sent_at::DATE AS sent_date
     FROM order_feed)"""
 
 STREAM_CLEAN_ORDERS = CLEAN_ORDERS

@@ -21,7 +21,7 @@ def generate_orders(
     start: str = orders.FIRST_DAY,
     end: str = orders.LAST_DAY,
 ) -> DataFrame:
-    """Generate faultless orders of the listed products; by default as many as there are raw ones."""
+    """Generate faultless orders of the listed products, by default as many as the raw ones."""
     price_list = read_table(spark, data_dir, "price_list")
     return orders.generate_orders(price_list, _size(spark, data_dir, n), seed, start, end)
 

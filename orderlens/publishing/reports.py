@@ -105,7 +105,9 @@ def report_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, f"{folder}/contents", _CONTENTS)
 
 
-def _write_tables(raw: DataFrame, folder: str, file_format: str) -> dict[tuple[str, str], DataFrame]:
+def _write_tables(
+    raw: DataFrame, folder: str, file_format: str
+) -> dict[tuple[str, str], DataFrame]:
     """Write all tables side by side, as most are too small to keep a cluster busy alone."""
 
     def write(section: str, name: str, build: Callable[..., DataFrame], *inputs) -> DataFrame:

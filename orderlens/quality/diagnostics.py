@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderlens.functions.columns import any_of, named, record
-from orderlens.functions.money import total, totals
+from orderlens.functions.money import percent, total, totals
 from orderlens.functions.predicates import is_invalid, is_missing, is_usable, rejection_reason
 from orderlens.operators.dedup import keep_first
 from orderlens.quality.audit import AUDIT_COUNTS, with_score
-from orderlens.quality.cleaning import clean_orders
-from orderlens.schema import ORDER_COLUMNS, TRANSACTION_KEY
+from orderlens.quality.cleaning import clean_orders, drop_incomplete
+from orderlens.schema import ORDER_COLUMNS, REQUIRED_COLUMNS, TRANSACTION_KEY
 from orderlens.sources.conform import enrich, with_month, with_revenue
 
 # The column that holds the members of each dimension.
@@ -46,6 +46,40 @@ def quality_by_segment(raw: DataFrame) -> DataFrame:
     return with_score(segments.groupBy("dimension", "member").agg(*totals(AUDIT_COUNTS)))
 
 
+def fault_spikes(raw: DataFrame, trailing_days: int = 28, deviations: float = 4) -> DataFrame:
+    """The order days on which a fault is far more common than in the days before: likely incidents.
+
+    ``z_score`` is that of a two-proportion test of the day against its trailing days together, so
+    a quiet day needs a far higher rate than a busy one to stand out.
+    """
+    faults = {
+        **{f"missing_{name}": F.isnull(name) for name in REQUIRED_COLUMNS},
+        "invalid": is_invalid(),
+    }
+    daily = (
+        drop_incomplete(raw, ["order_date"])
+        .groupBy("order_date")
+        .agg(F.count("*").alias("records"), *named({n: F.count_if(f) for n, f in faults.items()}))
+        .unpivot(["order_date", "records"], list(faults), "fault", "faulty_rows")
+    )
+
+    days = Window.partitionBy("fault").orderBy(F.unix_date("order_date"))
+    trailing = days.rangeBetween(-trailing_days, -1)
+    rows, hits = F.col("records"), F.col("faulty_rows")
+    usual_rows, usual_hits = F.sum(rows).over(trailing), F.sum(hits).over(trailing)
+    pooled = (hits + usual_hits) / (rows + usual_rows)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / usual_rows))
+    return daily.select(
+        "order_date",
+        "fault",
+        rows,
+        hits,
+        percent(hits, rows).alias("pct"),
+        percent(usual_hits, usual_rows).alias("usual_pct"),
+        F.try_divide(hits / rows - usual_hits / usual_rows, error).alias("z_score"),
+    ).where(F.col("z_score") > deviations)
+
+
 def score_reconciliation(raw: DataFrame) -> DataFrame:
     """Row counts per combination of faults, and what each adds to the error of the estimate.
 

@@ -49,16 +49,16 @@ def approx_frequent_values(
     Misra-Gries sketch of ``m`` counters is off by at most ``3.5 / m`` of the rows, in any row
     order, so the sketch is sized for an error below a fifth of ``share``.
     """
-    counters, most_values = math.ceil(20 / share), math.ceil(2 / share) + 1
+    counters, most_values = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share) + 1)
     sketches = {
-        name: F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), F.lit(counters))
+        name: F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), counters)
         for name in columns
     }
     groups = df.groupBy(_merge_group()).agg(F.count("*").alias("_rows"), *named(sketches))
 
     def top_values(sketch: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(sketch), F.lit(counters))
-        return F.call_function("approx_top_k_estimate", merged, F.lit(most_values))
+        merged = F.call_function("approx_top_k_combine", F.col(sketch), counters)
+        return F.call_function("approx_top_k_estimate", merged, most_values)
 
     # The constant key makes an empty table give no row; an empty merge of sketches would fail.
     tops = groups.groupBy(F.lit("all")).agg(

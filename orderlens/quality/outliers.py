@@ -22,16 +22,16 @@ def price_outliers(clean: DataFrame, deviations: int = 3) -> DataFrame:
     The passes run on a histogram of prices, not on the orders. What remains of a product is always
     one price interval, so the state is a row per product, and settled products drop out.
     """
-    prices = materialize(drop_incomplete(clean, ["product"]).select("row_id", "product", "unit_price"))
+    named_products = drop_incomplete(clean, ["product"])
+    prices = materialize(named_products.select("row_id", "product", "unit_price"))
     cents = (F.col("unit_price") * 100).cast("long")
     histogram = materialize(prices.groupBy("product", cents.alias("cents")).count())
 
+    has_outliers = _is_outlier("low", deviations) | _is_outlier("high", deviations)
+    stays = F.col("cents").between(F.col("low"), F.col("high")) & ~_is_outlier("cents", deviations)
     passes = [materialize(_describe(histogram, pass_number=0))]
-    while not passes[-1].isEmpty():
-        unsettled = passes[-1].where(_is_outlier("low", deviations) | _is_outlier("high", deviations))
-        remaining = histogram.join(unsettled, "product").where(
-            F.col("cents").between(F.col("low"), F.col("high")) & ~_is_outlier("cents", deviations)
-        )
+    while not (unsettled := passes[-1].where(has_outliers)).isEmpty():
+        remaining = histogram.join(unsettled, "product").where(stays)
         passes.append(materialize(_describe(remaining, pass_number=len(passes))))
 
     mean_price = (F.col("centre") + F.col("excess").cast("double") / F.col("n")) / 100

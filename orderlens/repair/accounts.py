@@ -31,7 +31,7 @@ def merge_customer_accounts(crm_accounts: DataFrame, clean: DataFrame) -> DataFr
     firms = summarize_groups(
         customers, ["component"], firm_id=F.min("customer_id"), firm_revenue=total("revenue")
     )
-    return join_groups(customers, firms, ["component"]).select(
+    return join_groups(customers, firms, ["component"], spread_by="customer_id").select(
         "customer_id", "firm_id", F.col(GROUP_ROWS).alias("accounts"), "firm_revenue"
     )
 
@@ -45,8 +45,8 @@ def _shared_contacts(crm_accounts: DataFrame) -> DataFrame:
         F.when(email.contains("@"), email), F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
     )
     contacts = crm_accounts.select(
-        F.col("customer_id").alias("node"), F.explode(contact).alias("contact")
+        "record_id", F.col("customer_id").alias("node"), F.explode(contact).alias("contact")
     ).dropna()
     owners = summarize_groups(contacts, ["contact"], neighbour=F.min("node"), last=F.max("node"))
     shared = owners.where(F.col("neighbour") != F.col("last")).drop("last")
-    return join_groups(contacts, shared, ["contact"], "inner").select("node", "neighbour")
+    return join_groups(contacts, shared, ["contact"], "inner", spread_by="record_id")

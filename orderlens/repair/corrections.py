@@ -50,7 +50,9 @@ def clean_changes(raw: DataFrame, corrections: DataFrame) -> DataFrame:
         .union(upserts.select("*", F.lit(False), F.lit(True)))
     )
     row = F.struct(*RAW_ORDERS.names)
-    survivors = {side: F.min_by(row, F.when(F.col(side), F.col("row_id"))) for side in ("old", "new")}
+    survivors = {
+        side: F.min_by(row, F.when(F.col(side), F.col("row_id"))) for side in ("old", "new")
+    }
     changed = (
         versions.groupBy(*TRANSACTION_KEY)
         .agg(*named(survivors))

@@ -1,17 +1,17 @@
-"""Making sense of invalid values: wrong prices, returns and misspelt products."""
+"""Making sense of invalid values: wrong prices, returns and orders of nothing."""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import net_revenue
-from orderlens.functions.text import comparable_name
+from orderlens.functions.money import net_revenue, totals
+from orderlens.functions.predicates import is_missing
 from orderlens.operators.asof import as_of_join
 from orderlens.operators.dedup import keep_first
-from orderlens.operators.fuzzy import edit_distance_join
 from orderlens.operators.joins import KeyFilter
-from orderlens.quality.cleaning import clean_orders, drop_incomplete
+from orderlens.quality.cleaning import clean_orders
+from orderlens.sources.conform import with_month
 from orderlens.sources.workspace import materialize
 
 _HALF_CENT = Decimal("0.005")
@@ -68,20 +68,53 @@ def match_returns(raw: DataFrame) -> DataFrame:
     )
 
 
-def standardize_products(raw: DataFrame, price_list: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Each unlisted product name with the nearest listed one, ignoring case, spacing and Unicode form."""
-    names = drop_incomplete(raw, ["product"]).groupBy("product").agg(F.count("*").alias("records"))
-    unlisted = materialize(
-        names.join(price_list, "product", "left_anti").withColumn("name", comparable_name("product"))
+def revenue_after_returns(raw: DataFrame) -> DataFrame:
+    """Each month's clean revenue less the refunds of the returns dated in that month.
+
+    A return without a sale to price it by is counted as unmatched and refunds nothing.
+    """
+    sales = clean_orders(raw).select("month", "revenue")
+    returns = with_month(match_returns(raw)).select(
+        "month",
+        F.lit(1).alias("returns"),
+        F.isnull("sale_row_id").cast("int").alias("unmatched_returns"),
+        F.col("refund").alias("refunds"),
+    )
+    return (
+        sales.unionByName(returns, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(*totals(["revenue", "returns", "unmatched_returns", "refunds"]))
+        .where(F.isnotnull("month"))
+        .withColumn("net_revenue", F.col("revenue") - F.col("refunds"))
     )
-    listed = price_list.select(
-        F.col("product").alias("matched_product"), comparable_name("product").alias("listed_name")
+
+
+def review_zero_quantities(raw: DataFrame, within_days: int = 7) -> DataFrame:
+    """Tell likely giveaways from likely errors among the transactions with a quantity of zero.
+
+    A giveaway goes to someone who has just bought something: the ``verdict`` is ``giveaway`` if
+    the customer has a clean order on the same day or up to ``within_days`` before it, ``unknown``
+    without a customer or date to check, and otherwise ``error``.
+    """
+    empty_orders = materialize(keep_first(raw.where(F.col("quantity") == 0)))
+    purchases = clean_orders(KeyFilter(empty_orders, ["customer_id"]).narrow(raw)).select(
+        "customer_id",
+        "order_date",
+        F.col("row_id").alias("purchase_row_id"),
+        F.col("order_date").alias("purchase_date"),
     )
-    nearest = (
-        edit_distance_join(unlisted, listed, "name", "listed_name", max_distance)
-        .groupBy("product")
-        .agg(F.min(F.struct("distance", "matched_product")).alias("match"))
+    days_after = F.datediff("order_date", "purchase_date")
+    verdict = (
+        F.when(is_missing(["customer_id", "order_date"]), "unknown")
+        .when(days_after <= within_days, "giveaway")
+        .otherwise("error")
     )
-    return unlisted.join(nearest, "product", "left").select(
-        "product", "records", "match.matched_product", "match.distance"
+    matched = as_of_join(empty_orders, purchases, ["customer_id"], "order_date", "purchase_row_id")
+    return matched.select(
+        "row_id",
+        "customer_id",
+        "product",
+        "purchase_row_id",
+        days_after.alias("days_after"),
+        verdict.alias("verdict"),
     )

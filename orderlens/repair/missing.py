@@ -24,7 +24,7 @@ class Repair:
 
 
 def repair_customers(raw: DataFrame, crm_orders: DataFrame) -> DataFrame:
-    """For each order without a customer: the one the customer system names, if it names just one."""
+    """For each order without a customer: the customer system's, if it names exactly one."""
     outcome = (
         F.when(F.isnull("candidates"), "not_found")
         .when(F.col("candidates") > 1, "ambiguous")
@@ -71,8 +71,8 @@ def repair_orders(
     """
     gaps = {f"lacked_{name}": F.isnull(name) for name in REQUIRED_COLUMNS}
     rows = _find_customers(raw.where(is_missing()).withColumns(gaps), crm_orders)
-    rows = materialize(rows.withColumn("customer_id", F.coalesce("customer_id", "found_customer_id")))
-    rows = lookup(rows, median_prices(raw), ["product"])
+    rows = rows.withColumn("customer_id", F.coalesce("customer_id", "found_customer_id"))
+    rows = lookup(materialize(rows), median_prices(raw), ["product"])
     rows = rows.withColumn("unit_price", F.coalesce("unit_price", "median_price"))
     rows = _find_regions(rows, crm_accounts, postal_zones)
     rows = rows.withColumn("region", F.coalesce("region", "found_region"))

@@ -63,17 +63,17 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
     counted at just one of their cells within every group. Those counts add up like any other
     measure, so the cube itself runs over cells, not orders.
     """
-    visits = clean.groupBy("customer_id", *_DIMENSIONS).agg(*named(_additive_measures()))
+    additive = _additive_measures()
+    visits = clean.groupBy("customer_id", *_DIMENSIONS).agg(*named(additive))
     firsts = {f"first_in_{grouping_id}": first for grouping_id, first in enumerate(_first_visits())}
-    measures = [*_additive_measures(), *firsts]
-    cells = visits.withColumns(firsts).groupBy(*_DIMENSIONS).agg(*totals(measures))
+    cells = visits.withColumns(firsts).groupBy(*_DIMENSIONS).agg(*totals([*additive, *firsts]))
 
     customers = F.get(F.array(*map(total, firsts)), F.grouping_id().cast("int"))
     unknown = any_of((F.grouping(name) == 0) & F.isnull(name) for name in _DIMENSIONS)
     groups = (
         with_blank_row(cells)
         .cube(*_DIMENSIONS)
-        .agg(*totals(_additive_measures()), *named({"unique_customers": customers, "unknown": unknown}))
+        .agg(*totals(additive), customers.alias("unique_customers"), unknown.alias("unknown"))
     )
     return groups.where(~F.col("unknown")).drop("unknown")
 
@@ -112,7 +112,11 @@ def price_realization(clean: DataFrame, price_list: DataFrame) -> DataFrame:
 
 
 def _additive_measures() -> dict[str, Column]:
-    return {"clean_rows": F.count("quantity"), "units": total("quantity"), "revenue": total("revenue")}
+    return {
+        "clean_rows": F.count("quantity"),
+        "units": total("quantity"),
+        "revenue": total("revenue"),
+    }
 
 
 def _first_visits() -> list[Column]:
@@ -122,8 +126,8 @@ def _first_visits() -> list[Column]:
     for order in (_DIMENSIONS, ("region", "product"), ("product", "month")):
         customer = Window.partitionBy("customer_id").orderBy(*order)
         for length in range(len(order) + 1):
-            kept = order[:length]
+            kept = ("customer_id", *order[:length])
             grouping_id = int("".join("0" if name in kept else "1" for name in _DIMENSIONS), 2)
-            moved = (~F.equal_null(name, F.lag(name).over(customer)) for name in ("customer_id", *kept))
+            moved = (~F.equal_null(name, F.lag(name).over(customer)) for name in kept)
             firsts.setdefault(grouping_id, any_of(moved).cast("int"))
     return [firsts[grouping_id] for grouping_id in sorted(firsts)]

@@ -31,7 +31,9 @@ def regional_top_customers(clean: DataFrame, k: int = TOP_CUSTOMERS) -> DataFram
     task. A windowed total would undo that, which is why the totals are joined afterwards.
     """
     market = ["region", "month"]
-    customers = materialize(dated_orders(clean).groupBy(*market, "customer_id").agg(total_revenue()))
+    customers = materialize(
+        dated_orders(clean).groupBy(*market, "customer_id").agg(total_revenue())
+    )
     markets = customers.groupBy(*market).agg(F.sum("revenue").alias("market_revenue"))
 
     rank = F.row_number().over(Window.partitionBy(*market).orderBy(*best_first("customer_id")))

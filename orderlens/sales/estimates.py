@@ -30,7 +30,7 @@ def customer_sketches(clean: DataFrame) -> DataFrame:
 
 
 def approx_unique_customers(sketches: DataFrame) -> DataFrame:
-    """Distinct customers by region, month, both and neither (null means all), from sketches alone."""
+    """Distinct customers by region and month, where null means all, from the sketches alone."""
     return (
         with_blank_row(sketches)
         .cube("region", "month")
@@ -61,7 +61,9 @@ def approx_order_value_quantiles(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_revenue(raw: DataFrame, rate: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
+def approx_monthly_revenue(
+    raw: DataFrame, rate: float = 0.1, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Clean revenue per month with its standard error, from a sample of the transactions.
 
     The draw depends on the transaction key, so copies are kept or dropped together. Only the

@@ -1,13 +1,37 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session, and the settings that operators adapt to."""
+
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Whatever ``settings`` leaves out comes from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+def build_session(app_name: str) -> SparkSession:
+    """Start or reuse a session. Master and settings come from ``spark-submit`` or its defaults."""
+    return SparkSession.builder.appName(app_name).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session has not chosen."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which a table may be broadcast; negative if none may."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -46,9 +46,11 @@ class _Span(NamedTuple):
 
 
 class BatchTable:
-    """A stored table that changes one numbered batch at a time. Upserts need its unique ``keys``."""
+    """A stored table that changes one numbered batch at a time. Merges need unique ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -115,7 +117,7 @@ class BatchTable:
     def _matching(self, rows: DataFrame, before: int) -> DataFrame:
         """The rows stored before a batch that share a key with ``rows``, and rarely some others.
 
-        Files are sorted by the first key, so of a large table only the parts near those keys are read.
+        Files are sorted by the first key, so a large table is read only near those keys.
         """
         spans = self._spans(before)
         if not spans:
@@ -150,7 +152,7 @@ class BatchTable:
     ) -> DataFrame:
         rows = select_keys(self._scan(spans, ADDED)).alias("added")
         removals = select_keys(self._scan(spans, REMOVED)).alias("removed")
-        taken_back = [F.col(f"added.{key}").eqNullSafe(F.col(f"removed.{key}")) for key in self._keys]
+        taken_back = [F.equal_null(f"added.{key}", f"removed.{key}") for key in self._keys]
         taken_back.append(F.col("added.batch") < F.col("removed.batch"))
         return rows.join(removals, taken_back, "anti").select(*self._schema.names)
 

@@ -35,7 +35,7 @@ class IngestJob(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._orders = self._table("feed_orders", schema_of(**_FEED_ORDER_TYPES))
-        self._quarantine = self._table("quarantined_messages", schema_of(**FEED_TYPES, outcome=TEXT))
+        self._quarantine = self._table("quarantine", schema_of(**FEED_TYPES, outcome=TEXT))
 
     def process_messages(self, messages: DataFrame, batch_id: int) -> None:
         judged = blank_unreadable_amounts(messages.withColumn("original", F.struct(*FEED_TYPES)))

@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderlens.session import default_settings
 from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.workspace import cached
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current while rows stream in.
@@ -50,7 +58,7 @@ class FeedJob(StreamJob):
     """A job on the order feed, which redelivers messages. It sees each ``message_id`` once.
 
     A redelivery can be any amount late, so there is no watermark and the IDs stay in Spark's
-    state store for good. That is one number per message; use the RocksDB state store for it.
+    state store for good. That is one number per message, kept in RocksDB rather than on the heap.
     """
 
     @abstractmethod
@@ -58,7 +66,8 @@ class FeedJob(StreamJob):
         """Bring the stored tables up to date with the new messages of one batch."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        return super().start(stream.dropDuplicates(["message_id"]), **trigger)
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
+            return super().start(stream.dropDuplicates(["message_id"]), **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The state store must see the whole batch, and only once however often it is used.

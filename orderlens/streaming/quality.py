@@ -84,7 +84,7 @@ class _RunningAudit:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         transactions = rows.select(*self._group, *TRANSACTION_KEY)
         self._seen.insert_new(batch_id, transactions)
-        opened = self._seen.changes(batch_id).select(*self._group, F.lit(-1).alias("duplicate_rows"))
+        opened = self._seen.changes(batch_id).withColumn("duplicate_rows", F.lit(-1))
         arrived = rows.groupBy(*self._group).agg(
             total_records(), missing_rows(), invalid_rows(), F.count("*").alias("duplicate_rows")
         )
