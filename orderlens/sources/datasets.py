@@ -1,13 +1,19 @@
 """Writing Parquet and CSV datasets that read back exactly as they were written."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlens.sources import files
+
 FORMATS = ("parquet", "csv")
 
+# What Spark leaves in a dataset's folder: data files, partition folders, markers and checksums.
+_DATASET_ENTRY = re.compile(r"\.?(part-.*|\w+=.*|_.*|spark-staging-.*)")
+
 # RFC 4180: a quote is escaped by doubling it, and no other character is special or trimmed.
 CSV_DIALECT = {
     "escape": '"',
@@ -33,6 +39,7 @@ def write_dataset(
     its own file in each folder: that takes no shuffle, and a dominant value stays spread out.
     """
     require_format(file_format)
+    _require_replaceable(df.sparkSession, path)
     writer = df.write.partitionBy(*split_by)
     if file_format == "csv":
         writer = writer.options(**_CSV_FILES)
@@ -51,3 +58,10 @@ def read_dataset(
         # null marker is some other text, so it gets one that no value equals.
         reader = reader.options(**_CSV_FILES, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.load(path, file_format).select(*schema.names)
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Overwriting empties a folder, so a mistyped path must not lead to one with other content."""
+    others = [name for name in files.list_names(spark, path) if not _DATASET_ENTRY.fullmatch(name)]
+    if others:
+        raise FileExistsError(f"{path} is not a dataset and stays as it is: it holds {others[0]}")

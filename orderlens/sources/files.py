@@ -22,7 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    status = file_system.getFileStatus(location)
+    if not status.isDirectory():
+        raise NotADirectoryError(folder)
+    # The paths come back as one string, since every call into the JVM takes its time.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return f",{listing}".split(f",{status.getPath()}/")[1:]
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named
-from orderlens.functions.money import net_revenue, total
+from orderlens.functions.money import net_revenue, totals
 from orderlens.functions.predicates import rejection_reason
 from orderlens.operators.sequence import with_previous
 from orderlens.quality.cleaning import drop_incomplete, usable_orders
@@ -89,11 +89,10 @@ class LateOrdersJob(FeedJob):
             "late_revenue": F.when(late, F.col("revenue")),
         }
         entries = orders.select("order_date", *named({**amounts, "max_lag_days": "lag_days"}))
-        sums = named({name: total(name) for name in amounts})
         days = (
             entries.unionByName(self._daily.read(before=batch_id))
             .groupBy("order_date")
-            .agg(*sums, F.max("max_lag_days").alias("max_lag_days"))
+            .agg(*totals(amounts), F.max("max_lag_days").alias("max_lag_days"))
         )
         self._daily.replace(batch_id, days)
 
@@ -117,7 +116,6 @@ class DoubleBillingAlertsJob(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
-        messages = schema_of(**{name: FEED_TYPES[name] for name in self._MESSAGE})
         alerts = schema_of(
             message_id=LONG,
             order_id=TEXT,
@@ -127,13 +125,10 @@ class DoubleBillingAlertsJob(FeedJob):
             same_product=BOOLEAN,
         )
         self._within = within
-        self._messages = self._table("billed_messages", messages)
         self._alerts = self._table("double_billing_alerts", alerts, ["message_id"])
 
     def process_messages(self, messages: DataFrame, batch_id: int) -> None:
         arrived = drop_incomplete(messages, self._BILL).select(*self._MESSAGE)
-        self._messages.append(batch_id, arrived)
-
         earlier = self._neighbours(arrived, batch_id).withColumn("is_new", F.lit(False))
         with cached(arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)) as timeline:
             paired = with_previous(
@@ -164,7 +159,7 @@ class DoubleBillingAlertsJob(FeedJob):
             (F.min("sent_at") - reach).cast("string"), (F.max("sent_at") + reach).cast("string")
         ).first()
         nearby = F.col("sent_at").between(*[F.lit(bound).cast(TIMESTAMP) for bound in bounds])
-        stored = self._messages.read(before=batch_id).where(nearby)
+        stored = self._received.read(before=batch_id).where(nearby).select(*self._MESSAGE)
         return stored.join(arrived.select(*self._BILL).distinct(), list(self._BILL), "left_semi")
 
 

@@ -7,23 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderlens.session import default_settings
+from orderlens.schema import TABLES
 from orderlens.sources.batch_table import BatchTable
-from orderlens.sources.workspace import cached
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current while rows stream in.
 
     Spark's checkpoint replays an unfinished batch under the same number, and ``BatchTable`` makes
-    that harmless. A job that is started again on the same folder so loses and doubles nothing.
+    that harmless, so a job that is started again on the same folder loses and doubles nothing.
+
+    What has been seen is kept in those tables, not in Spark's state store. No row is ever too
+    late, so no watermark could trim that store, and a streaming ``dropDuplicates`` would send all
+    copies of a row to one task, whereas inside a batch they collapse before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,21 +51,16 @@ class StreamJob(ABC):
 
 
 class FeedJob(StreamJob):
-    """A job on the order feed, which redelivers messages. It sees each ``message_id`` once.
+    """A job on the order feed, which redelivers messages. It sees each ``message_id`` once."""
 
-    A redelivery can be any amount late, so there is no watermark and the IDs stay in Spark's
-    state store for good. That is one number per message, kept in RocksDB rather than on the heap.
-    """
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._received = self._table("received_messages", TABLES["order_feed"], ["message_id"])
 
     @abstractmethod
     def process_messages(self, messages: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with the new messages of one batch."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        with default_settings(stream.sparkSession, _STATE_ON_DISK):
-            return super().start(stream.dropDuplicates(["message_id"]), **trigger)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The state store must see the whole batch, and only once however often it is used.
-        with cached(batch) as messages:
-            self.process_messages(messages, batch_id)
+        self._received.insert_new(batch_id, batch)
+        self.process_messages(self._received.changes(batch_id).drop("sign"), batch_id)

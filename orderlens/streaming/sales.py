@@ -67,7 +67,10 @@ class MonthlyRevenueJob(CleanOrdersJob):
 
 
 class TopCustomersJob(CleanOrdersJob):
-    """Also keeps every customer's revenue, and publishes the best ``k`` after each batch."""
+    """Also keeps every customer's revenue, and publishes the best ``k`` after each batch.
+
+    Revenue can be taken back, so the list is drawn from all customers' totals each time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_CUSTOMERS):
         super().__init__(spark, folder)

@@ -81,6 +81,16 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, file_format):
     assert unordered(write_dataset(df, f"{tmp_path}/out", file_format)) == unordered(df)
 
 
+@pytest.mark.parametrize("target", ["my files", "my files/a, b.txt"])
+def test_only_a_dataset_is_ever_replaced(spark, tmp_path, target):
+    other = tmp_path / "my files" / "a, b.txt"
+    other.parent.mkdir()
+    other.write_text("keep")
+    with pytest.raises(OSError, match="a, b.txt"):
+        write_dataset(spark.range(1), f"{tmp_path}/{target}")
+    assert other.read_text() == "keep"
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="xlsx"):
         write_dataset(spark.range(1), f"{tmp_path}/out", "xlsx")
