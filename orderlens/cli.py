@@ -62,7 +62,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if value_type is bool:
         command.add_argument(flag, action="store_true")
-    else:
-        command.add_argument(
-            flag, type=value_type, default=parameter.default, help="default: %(default)s"
-        )
+        return
+    many = "+" if typing.get_origin(parameter.annotation) is Sequence else None
+    command.add_argument(
+        flag, type=value_type, nargs=many, default=parameter.default, help="default: %(default)s"
+    )

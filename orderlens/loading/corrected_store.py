@@ -1,7 +1,5 @@
 """Stored orders and stored revenue figures that corrections are merged into."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from orderlens.sources.workspace import materialize
 
 _CORRECTIONS = TABLES["order_corrections"]
 _GROUP = ("month", "region")
+_FIGURES = ("clean_rows", "revenue")
 
 
 class CorrectedOrderStore:
@@ -71,13 +70,15 @@ class RevenueSummaryStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = schema_of(month=TEXT, region=TEXT, clean_rows=LONG, revenue=REVENUE)
+        self._original = BatchTable(spark, f"{folder}/monthly_revenue_as_published", schema)
         self._summary = BatchTable(spark, f"{folder}/monthly_revenue", schema, _GROUP)
 
     def initialize(self, raw: DataFrame) -> None:
         """Store the figures of the uncorrected orders, unless that has been done."""
         if self._summary.next_batch() == 0:
             entries = _entries(clean_orders(raw), sign=1)
-            self._summary.append(0, _add_up(entries))
+            self._original.append(0, entries.groupBy(*_GROUP).agg(*totals(_FIGURES)))
+            self._summary.append(0, self._original.read())
 
     def restate(self, raw: DataFrame, corrections: DataFrame) -> None:
         """Upsert the figures that differ once all of ``corrections`` apply; drop emptied groups.
@@ -87,13 +88,10 @@ class RevenueSummaryStore:
         """
         self.initialize(raw)
         changes = materialize(clean_changes(raw, corrections))
-        restated = reduce(
-            DataFrame.unionByName,
-            [
-                self._summary.read(before=1),
-                _entries(changed_rows(changes, "old"), sign=-1),
-                _entries(changed_rows(changes, "new"), sign=1),
-            ],
+        restated = (
+            self._original.read()
+            .unionByName(_entries(changed_rows(changes, "old"), sign=-1))
+            .unionByName(_entries(changed_rows(changes, "new"), sign=1))
         )
         moved = materialize(
             _compare(self.read(), restated)
@@ -110,7 +108,7 @@ class RevenueSummaryStore:
 
     def movements(self) -> DataFrame:
         """The figures as first published beside the current ones."""
-        return _compare(self._summary.read(before=1), self.read())
+        return _compare(self._original.read(), self.read())
 
 
 def _entries(clean: DataFrame, sign: int) -> DataFrame:
@@ -119,10 +117,6 @@ def _entries(clean: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_GROUP).agg(*totals(["clean_rows", "revenue"]))
-
-
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     old = old.withColumnsRenamed({"clean_rows": "old_rows", "revenue": "old_revenue"})
     new = new.withColumnsRenamed({"clean_rows": "new_rows", "revenue": "new_revenue"})

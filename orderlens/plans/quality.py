@@ -1,11 +1,14 @@
 """Jobs that audit, clean and investigate orders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.job import job, read_clean, read_raw
 from orderlens.quality import audit, diagnostics, duplicates, estimates, outliers, rules
 from orderlens.quality.audit import PASS_SCORE
+from orderlens.schema import REQUIRED_COLUMNS, TRANSACTION_KEY
 from orderlens.sources.conform import conform_orders, enrich
 from orderlens.sources.tables import read_table, table_path
 from orderlens.sources.warehouse import read_warehouse_orders
@@ -26,9 +29,15 @@ def row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def quality_summary(spark: SparkSession, data_dir: str, threshold: float = PASS_SCORE) -> DataFrame:
+def quality_summary(
+    spark: SparkSession,
+    data_dir: str,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    keys: Sequence[str] = TRANSACTION_KEY,
+    threshold: float = PASS_SCORE,
+) -> DataFrame:
     """Score the raw orders and say whether they pass."""
-    return audit.quality_summary(read_raw(spark, data_dir), threshold=threshold)
+    return audit.quality_summary(read_raw(spark, data_dir), required, keys, threshold)
 
 
 @job

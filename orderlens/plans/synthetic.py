@@ -1,15 +1,20 @@
 """Jobs that make test data: generated orders, samples and planted faults."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.operators import sampling
+from orderlens.operators.sampling import SampleSize
 from orderlens.plans.job import job, read_raw
 from orderlens.sources.conform import enrich
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
 from orderlens.sources.workspace import output_folder
 from orderlens.synthetic import faults, orders
+from orderlens.synthetic.faults import Fault
 
 
 @job
@@ -33,10 +38,18 @@ def generate_dirty_orders(
     output_dir: str | None = None,
     n: int | None = None,
     seed: int = DEFAULT_SEED,
+    fault_rates: Sequence[float] = tuple(fault.size.rate for fault in faults.STANDARD_FAULTS),
+    copy_rate: float = faults.DUPLICATES.rate,
 ) -> DataFrame:
-    """Store generated orders with the standard mix of missing values, bad values and copies."""
+    """Store generated orders with missing values, bad values and copies in known numbers."""
+    planted = [
+        replace(fault, size=SampleSize(rate=rate))
+        for fault, rate in zip(faults.STANDARD_FAULTS, fault_rates, strict=True)
+    ]
     price_list = read_table(spark, data_dir, "price_list")
-    dirty = faults.generate_dirty_orders(price_list, _size(spark, data_dir, n), seed)
+    dirty = faults.generate_dirty_orders(
+        price_list, _size(spark, data_dir, n), seed, planted, SampleSize(rate=copy_rate)
+    )
     return write_dataset(enrich(dirty), f"{output_folder(spark, output_dir)}/generated_orders")
 
 
@@ -67,21 +80,59 @@ def sample_rows_by_rate(
 
 
 @job
-def inject_nulls(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Blank customers, prices and regions in known shares of the raw orders, and flag them."""
-    return faults.inject_faults(read_raw(spark, data_dir), faults.MISSING_VALUES, seed)
+def inject_nulls(
+    spark: SparkSession,
+    data_dir: str,
+    column: str | None = None,
+    count: int | None = None,
+    rate: float | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Blank one column, or by default the three required ones, in known shares of the orders."""
+    chosen = _chosen_faults(faults.MISSING_VALUES, column, [None], count, rate)
+    return faults.inject_faults(read_raw(spark, data_dir), chosen, seed)
 
 
 @job
-def inject_values(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Put invalid quantities and prices in known shares of the raw orders, and flag them."""
-    return faults.inject_faults(read_raw(spark, data_dir), faults.INVALID_VALUES, seed)
+def inject_values(
+    spark: SparkSession,
+    data_dir: str,
+    column: str | None = None,
+    values: Sequence[str] = (),
+    count: int | None = None,
+    rate: float | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Put given values, or by default bad quantities and prices, in known shares of the orders."""
+    chosen = _chosen_faults(faults.INVALID_VALUES, column, values, count, rate)
+    return faults.inject_faults(read_raw(spark, data_dir), chosen, seed)
 
 
 @job
-def inject_duplicates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Append copies of a known share of the raw orders."""
-    return faults.inject_duplicates(read_raw(spark, data_dir), seed=seed)
+def inject_duplicates(
+    spark: SparkSession,
+    data_dir: str,
+    count: int | None = None,
+    rate: float | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Append copies of a known number or share of the orders, by default 3 in 100."""
+    size = faults.DUPLICATES if count is None and rate is None else SampleSize(count, rate)
+    return faults.inject_duplicates(read_raw(spark, data_dir), size, seed)
+
+
+def _chosen_faults(
+    standard: Sequence[Fault],
+    column: str | None,
+    values: Sequence,
+    count: int | None,
+    rate: float | None,
+) -> Sequence[Fault]:
+    if column is not None:
+        return [Fault(column, SampleSize(count, rate), values, flag=f"{column}_hit")]
+    if count is not None or rate is not None or any(values):
+        raise ValueError("Name the column to spoil")
+    return standard
 
 
 def _size(spark: SparkSession, data_dir: str, n: int | None) -> int:

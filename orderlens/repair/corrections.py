@@ -33,32 +33,7 @@ def clean_changes(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Every export column comes as ``old_<name>`` and ``new_<name>``, null where the row is not
     clean. An uncorrected row can appear too, if its twin was corrected.
-
-    Only transactions that a correction touches can change. One aggregate over those finds each
-    one's clean row before and after, so the table is never cleaned twice and compared.
     """
-    latest = materialize(latest_versions(corrections.where(is_applicable())))
-    upserts = usable_orders(latest.where(F.col("change_type") == UPSERT)).select(*RAW_ORDERS.names)
-    originals = usable_orders(raw).select(*RAW_ORDERS.names)
-    touched = originals.join(latest, "row_id", "left_semi").union(upserts)
-
-    versions = (
-        KeyFilter(materialize(touched.select(*TRANSACTION_KEY)), TRANSACTION_KEY)
-        .narrow(originals)
-        .join(latest.select("row_id", "change_type"), "row_id", "left")
-        .select(*RAW_ORDERS.names, F.lit(True).alias("old"), F.isnull("change_type").alias("new"))
-        .union(upserts.select("*", F.lit(False), F.lit(True)))
-    )
-    row = F.struct(*RAW_ORDERS.names)
-    survivors = {
-        side: F.min_by(row, F.when(F.col(side), F.col("row_id"))) for side in ("old", "new")
-    }
-    changed = (
-        versions.groupBy(*TRANSACTION_KEY)
-        .agg(*named(survivors))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-    )
-
     # A correction can move a row to another transaction, so its two sides are paired by row_id.
     sides = F.array(
         record(row_id="old.row_id", old="old", new=F.lit(None)),
@@ -66,7 +41,8 @@ def clean_changes(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     )
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("updated")
     return (
-        changed.select(F.inline(sides))
+        _changed_transactions(raw, corrections)
+        .select(F.inline(sides))
         .where(F.isnotnull("row_id"))
         .groupBy("row_id")
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
@@ -87,6 +63,45 @@ def apply_changes(export: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changed_rows(changes, "new"))
 
 
+def _changed_transactions(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The ``old`` and the ``new`` clean row of each transaction for which they differ.
+
+    Only transactions that a correction touches can change. One aggregate finds both rows, so the
+    table is never cleaned twice and compared.
+    """
+    latest = materialize(latest_versions(corrections.where(is_applicable())))
+    upserts = usable_orders(latest.where(F.col("change_type") == UPSERT)).select(*RAW_ORDERS.names)
+    originals = usable_orders(raw).select(*RAW_ORDERS.names)
+    touched = originals.join(latest, "row_id", "left_semi").union(upserts)
+
+    fate = F.when(F.isnull("change_type"), "stays").otherwise("goes").alias("fate")
+    versions = (
+        KeyFilter(materialize(touched.select(*TRANSACTION_KEY)), TRANSACTION_KEY)
+        .narrow(originals)
+        .join(latest.select("row_id", "change_type"), "row_id", "left")
+        .select(*RAW_ORDERS.names, fate)
+        .union(upserts.select("*", F.lit("comes")))
+    )
+    # row_id leads the details, so the least of them belongs to the first row.
+    details = [name for name in RAW_ORDERS.names if name not in TRANSACTION_KEY]
+    firsts = {
+        name: F.min(F.when(F.col("fate") == name, F.struct(*details)))
+        for name in ("stays", "goes", "comes")
+    }
+
+    def whole_row(first: Column) -> Column:
+        values = [first[name].alias(name) for name in details]
+        return F.when(first.isNotNull(), F.struct(*TRANSACTION_KEY, *values))
+
+    old, new = F.least("stays", "goes"), F.least("stays", "comes")
+    return (
+        versions.groupBy(*TRANSACTION_KEY)
+        .agg(*named(firsts))
+        .where(~old.eqNullSafe(new))
+        .select(whole_row(old).alias("old"), whole_row(new).alias("new"))
+    )
+
+
 def _exported(side: str) -> list[Column]:
     order = F.col(side)
     columns = {name: order[name] for name in ORDER_COLUMNS}

@@ -57,8 +57,9 @@ def stream_table(
     schema = read_table(spark, data_dir, name).schema
     # A file stream takes a plain path for a folder; a glob matches a single file as well.
     pattern = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default Spark silently skips a file dated more than a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -37,6 +37,7 @@ INVALID_VALUES = (
     Fault("quantity", SampleSize(rate=0.024), values=(-5, -1, 0), flag="quantity_hit"),
     Fault("unit_price", SampleSize(rate=0.016), values=(-99, -1), flag="price_hit"),
 )
+STANDARD_FAULTS = (*MISSING_VALUES, *INVALID_VALUES)
 DUPLICATES = SampleSize(rate=0.03)
 
 
@@ -92,7 +93,7 @@ def generate_dirty_orders(
     price_list: DataFrame,
     n: int = 500,
     seed: int = DEFAULT_SEED,
-    faults: Sequence[Fault] = (*MISSING_VALUES, *INVALID_VALUES),
+    faults: Sequence[Fault] = STANDARD_FAULTS,
     duplicates: SampleSize = DUPLICATES,
 ) -> DataFrame:
     """``n`` generated orders with the given faults, followed by copies, faults and all."""

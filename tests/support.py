@@ -56,7 +56,7 @@ def deliver(folder, name, rows):
     table.mkdir(parents=True, exist_ok=True)
     hidden = table / ".arriving"
     pq.write_table(as_arrow(name, rows), hidden)
-    hidden.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+    return hidden.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def query(data_dir, sql):

@@ -18,6 +18,18 @@ def test_a_job_takes_options_and_saves_its_result(spark, small_dir, tmp_path, ca
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
 
 
+def test_faults_can_be_chosen(spark, small_dir, tmp_path):
+    options = ["--column", "quantity", "--values", "-7777", "7777", "--count", "40"]
+    assert main(["inject_values", small_dir, *options, "--save", f"{tmp_path}/spoilt"]) == 0
+    spoilt = spark.read.parquet(f"{tmp_path}/spoilt")
+    assert spoilt.where("quantity_hit AND abs(quantity) = 7777").count() == 40
+
+    options = ["--n", "100", "--fault-rates", "0.5", "0", "0", "0", "0", "--copy-rate", "0"]
+    assert main(["generate_dirty_orders", small_dir, *options, "--output-dir", str(tmp_path)]) == 0
+    generated = spark.read.parquet(f"{tmp_path}/generated_orders")
+    assert (generated.count(), generated.dropna().count()) == (100, 50)
+
+
 def test_a_strict_audit_fails_the_command_but_stores_its_report(spark, small_dir, tmp_path, capsys):
     audit = ["quality_report", small_dir, "--output-dir", str(tmp_path), "--strict"]
     assert main([*audit, "--threshold", "99"]) == 1

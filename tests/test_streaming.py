@@ -1,6 +1,8 @@
 """Streams in shuffled batches, with a crash and restarts, against SQL over the same rows."""
 
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,6 +69,16 @@ def test_a_running_job_publishes_after_every_batch(spark, tmp_path):
         running.stop()
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    job = QualitySummaryJob(spark, f"{tmp_path}/out")
+    deliver(tmp_path, "raw_orders", [order(1)])
+    job.catch_up(stream_table(spark, str(tmp_path), "raw_orders"))
+
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(deliver(tmp_path, "raw_orders", [order(2)]), (a_year_ago, a_year_ago))
+    assert job.catch_up(stream_table(spark, str(tmp_path), "raw_orders")).first().total_records == 2
+
+
 def test_the_running_score_exists_before_the_first_batch(spark, tmp_path):
     assert tuples(QualitySummaryJob(spark, str(tmp_path)).result()) == [(0, 0, 0, 0, None, "FAIL")]
 
