@@ -53,6 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
+    if "rank" in result.columns:
+        result = result.orderBy("rank")
     result.show(show, truncate=60)
     return 0
 

@@ -8,7 +8,7 @@ from orderlens.quality.cleaning import usable_orders
 from orderlens.schema import LONG, ORDER_TYPES, RAW_ORDERS, TRANSACTION_KEY, schema_of
 from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.conform import enrich
-from orderlens.sources.workspace import cached
+from orderlens.workspace import cached
 
 
 class CleanOrderStore:

@@ -15,7 +15,7 @@ from orderlens.repair.corrections import (
 from orderlens.schema import LONG, RAW_ORDERS, REVENUE, TABLES, TEXT, schema_of
 from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.tables import empty_table
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _CORRECTIONS = TABLES["order_corrections"]
 _GROUP = ("month", "region")

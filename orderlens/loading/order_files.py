@@ -14,7 +14,7 @@ from orderlens.quality.rules import FAIL, PASS
 from orderlens.schema import LONG, ORDER_TYPES, TEXT, TRANSACTION_KEY, schema_of
 from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.csv_lines import LOADED, parse_order_lines, read_file_lines
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _FILE_ORDERS = schema_of(line_id=LONG, file_name=TEXT, **ORDER_TYPES)
 _BAD_LINES = schema_of(line_id=LONG, file_name=TEXT, line_text=TEXT, outcome=TEXT)

@@ -7,7 +7,7 @@ from orderlens.functions.columns import named, record
 from orderlens.functions.money import total
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.operators.ranking import with_rank
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _SIGNALS = ("price", "quantity", "discount")
 _PEERS = ("product", "customer_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import net_revenue
 from orderlens.models.classifier import fit_classifier, save_classifier, with_probability
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _NUMBERS = ("discount_level", "quantity_level", "price_level")
 _USUAL_MAX_DISCOUNT = 0.3

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.sources.datasets import write_dataset
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _CATEGORY_SLOTS = 1024
 

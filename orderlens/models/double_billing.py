@@ -10,7 +10,7 @@ from orderlens.operators.dedup import mark_duplicates
 from orderlens.operators.joins import GROUP_ROWS
 from orderlens.quality.duplicates import rows_sharing_an_order_id
 from orderlens.schema import PURCHASE_KEY
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _IDENTITY = ("row_id", "order_id")
 # An order ID on more rows than this is a placeholder rather than one order.

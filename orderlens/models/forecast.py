@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import total
 from orderlens.sales.summary import total_revenue
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _RECENT_DAYS = 28
 # A year in whole weeks, so that weekdays line up.

@@ -11,7 +11,7 @@ from orderlens.functions.columns import named
 from orderlens.operators.ranking import top_ranked
 from orderlens.sales.summary import total_revenue
 from orderlens.sales.trends import dated_orders
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _TRAITS = ("recency_days", "clean_rows", "revenue")
 # Centres are fitted on a grid whose cells are this many standard deviations wide.

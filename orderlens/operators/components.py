@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import record
 from orderlens.operators.joins import GROUP_ROWS, join_groups, lookup, summarize_groups
 from orderlens.schema import schema_of
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 # A few megabytes of edges: less than one ordinary shuffle partition.
 MAX_EDGES_PER_TASK = 200_000

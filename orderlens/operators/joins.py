@@ -6,10 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens import files
 from orderlens.functions.columns import key_hash, named
 from orderlens.session import broadcast_threshold, shuffle_partitions
-from orderlens.sources import files
-from orderlens.sources.workspace import write_scratch
+from orderlens.workspace import write_scratch
 
 GROUP_ROWS = "group_rows"
 MAX_HOT_GROUPS = 10_000

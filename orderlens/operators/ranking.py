@@ -9,7 +9,7 @@ from orderlens.functions.columns import ColumnOrName, named, record
 from orderlens.functions.money import total
 from orderlens.operators.joins import join_null_safe
 from orderlens.session import shuffle_partitions
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 
 def top_ranked(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:

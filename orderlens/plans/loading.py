@@ -9,7 +9,7 @@ from orderlens.plans.job import job, read_raw
 from orderlens.repair.corrections import clean_changes
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
-from orderlens.sources.workspace import output_folder
+from orderlens.workspace import output_folder
 
 
 @job

@@ -6,7 +6,7 @@ from orderlens.models import anomalies, cancellation, double_billing, forecast,
 from orderlens.plans.job import job, read_clean, read_raw
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
-from orderlens.sources.workspace import output_folder
+from orderlens.workspace import output_folder
 
 
 @job

@@ -8,7 +8,7 @@ from orderlens.plans.job import job, read_clean, read_raw
 from orderlens.publishing import exports, reports
 from orderlens.quality.audit import PASS_SCORE
 from orderlens.sources.tables import table_path
-from orderlens.sources.workspace import output_folder
+from orderlens.workspace import output_folder
 
 _log = logging.getLogger(__name__)
 

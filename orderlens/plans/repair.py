@@ -9,7 +9,7 @@ from orderlens.repair import accounts, invalid, missing, spelling
 from orderlens.schema import ORDER_COLUMNS
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
-from orderlens.sources.workspace import materialize, output_folder
+from orderlens.workspace import materialize, output_folder
 
 
 @job

@@ -8,7 +8,7 @@ from orderlens.sales import breakdowns, customers, estimates, summary, trends
 from orderlens.sales.summary import TOP_CUSTOMERS
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
-from orderlens.sources.workspace import output_folder
+from orderlens.workspace import output_folder
 
 
 @job

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.job import job
 from orderlens.sources.tables import stream_table
-from orderlens.sources.workspace import output_folder
 from orderlens.streaming.feed import DoubleBillingAlertsJob, IngestJob, LateOrdersJob
 from orderlens.streaming.quality import QualitySummaryJob, QualityWindowsJob
 from orderlens.streaming.sales import CleanOrdersJob, MonthlyRevenueJob, TopCustomersJob
+from orderlens.workspace import output_folder
 
 
 @job

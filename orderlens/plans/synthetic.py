@@ -12,9 +12,9 @@ from orderlens.plans.job import job, read_raw
 from orderlens.sources.conform import enrich
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
-from orderlens.sources.workspace import output_folder
 from orderlens.synthetic import faults, orders
 from orderlens.synthetic.faults import Fault
+from orderlens.workspace import output_folder
 
 
 @job

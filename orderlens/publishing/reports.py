@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens import files
 from orderlens.functions.money import decimals_as_doubles, net_revenue, total
 from orderlens.publishing.exports import export_clean, export_raw
 from orderlens.quality.audit import (
@@ -24,10 +25,9 @@ from orderlens.quality.rules import PASS
 from orderlens.sales import summary
 from orderlens.sales.breakdowns import revenue_breakdowns
 from orderlens.schema import LONG, RAW_ORDERS, REVENUE, TEXT, schema_of
-from orderlens.sources import files
 from orderlens.sources.datasets import read_dataset, require_format, write_dataset
 from orderlens.sources.tables import read_declared
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _STATUS_FILE, _RUNNING, _COMPLETE = "STATUS", "running", "complete"
 _CONTENTS = schema_of(section=TEXT, table_name=TEXT, row_count=LONG, revenue=REVENUE)

@@ -12,7 +12,7 @@ from orderlens.operators.sequence import with_previous
 from orderlens.quality.cleaning import clean_orders, drop_incomplete, usable_orders
 from orderlens.schema import PURCHASE_KEY, TRANSACTION_KEY
 from orderlens.sources.conform import with_revenue
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 # The same purchase within this many days is taken for one order entered twice.
 REENTRY_DAYS = 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import record
 from orderlens.quality.cleaning import drop_incomplete
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _INTEGER = "decimal(38,0)"
 

@@ -8,7 +8,7 @@ from orderlens.functions.text import fold_ascii
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.sales.summary import revenue_per_customer
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 # Shorter numbers are placeholders or extensions that unrelated customers share.
 MIN_PHONE_DIGITS = 8

@@ -9,7 +9,7 @@ from orderlens.functions.money import net_revenue
 from orderlens.operators.joins import KeyFilter, join_null_safe
 from orderlens.quality.cleaning import usable_orders
 from orderlens.schema import EXPORTED_ORDERS, ORDER_COLUMNS, RAW_ORDERS, TRANSACTION_KEY
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 

@@ -12,7 +12,7 @@ from orderlens.operators.dedup import keep_first
 from orderlens.operators.joins import KeyFilter
 from orderlens.quality.cleaning import clean_orders
 from orderlens.sources.conform import with_month
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _HALF_CENT = Decimal("0.005")
 
@@ -86,6 +86,7 @@ def revenue_after_returns(raw: DataFrame) -> DataFrame:
         .agg(*totals(["revenue", "returns", "unmatched_returns", "refunds"]))
         .where(F.isnotnull("month"))
         .withColumn("net_revenue", F.col("revenue") - F.col("refunds"))
+        .orderBy("month")
     )
 
 

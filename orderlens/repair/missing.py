@@ -12,7 +12,7 @@ from orderlens.operators.asof import as_of_join
 from orderlens.operators.joins import lookup
 from orderlens.quality.cleaning import keep_positive
 from orderlens.schema import REQUIRED_COLUMNS
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 
 @dataclass(frozen=True)

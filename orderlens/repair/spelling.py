@@ -9,7 +9,7 @@ from orderlens.functions.text import comparable_name, fold_ascii
 from orderlens.operators.fuzzy import edit_distance_join
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.quality.cleaning import drop_incomplete
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 
 def standardize_products(raw: DataFrame, price_list: DataFrame, max_distance: int = 2) -> DataFrame:

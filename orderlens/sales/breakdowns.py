@@ -9,7 +9,7 @@ from orderlens.functions.text import fold_ascii
 from orderlens.operators.ranking import with_running_totals
 from orderlens.sales.summary import TOP_CUSTOMERS, best_first, total_revenue, whole_revenue
 from orderlens.sources.tables import with_blank_row
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 _DIMENSIONS = ("month", "region", "product")
 _STATUSES = ("completed", "pending", "cancelled")

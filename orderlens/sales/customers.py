@@ -8,7 +8,7 @@ from orderlens.functions.money import percent, total, unrounded_percent
 from orderlens.operators.ranking import with_running_totals
 from orderlens.sales.summary import TOP_CUSTOMERS, best_first, total_revenue, whole_revenue
 from orderlens.sales.trends import dated_orders
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 
 def customer_revenue(clean: DataFrame) -> DataFrame:

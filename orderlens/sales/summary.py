@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.labels import count_label, date_range_label, money_label, percent_label
 from orderlens.functions.money import divide_half_even, percent, round_half_even, total
 from orderlens.operators.ranking import top_ranked
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 TOP_CUSTOMERS = 10
 

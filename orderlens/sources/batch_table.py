@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from orderlens import files
 from orderlens.operators.joins import KeyFilter, join_null_safe
 from orderlens.operators.pruning import covering_ranges
-from orderlens.sources import files
 from orderlens.sources.tables import empty_table
-from orderlens.sources.workspace import cached
+from orderlens.workspace import cached
 
 ADDED, REMOVED = 1, -1
 

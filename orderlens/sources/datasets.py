@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.sources import files
+from orderlens import files
 
 FORMATS = ("parquet", "csv")
 

@@ -7,15 +7,15 @@ from orderlens.sources.tables import read_table
 
 
 def read_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One order record per line item. A broken reference or a NaN leaves a null behind.
+    """One order record per line item. A dangling key or a NaN leaves a null behind.
 
     Customers and orders are resolved before they meet the much larger line item table. No join
     shares its key with the step after it, which leaves adaptive execution free to split the
     partition of a dominant order, customer or part.
     """
 
-    def follow(rows: DataFrame, reference: str, target: DataFrame, key: str) -> DataFrame:
-        return rows.join(target, F.col(reference) == F.col(key), "left")
+    def follow(rows: DataFrame, foreign_key: str, target: DataFrame, key: str) -> DataFrame:
+        return rows.join(target, F.col(foreign_key) == F.col(key), "left")
 
     lineitem, orders, customer, nation, region, part = (
         read_table(spark, data_dir, name)

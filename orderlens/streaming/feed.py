@@ -23,8 +23,8 @@ from orderlens.schema import (
     schema_of,
 )
 from orderlens.sources.conform import blank_unreadable_amounts
-from orderlens.sources.workspace import cached
 from orderlens.streaming.job import FeedJob
+from orderlens.workspace import cached
 
 _FEED_ORDER_TYPES = {**FEED_TYPES, "order_date": DATE, "revenue": DOUBLE}
 

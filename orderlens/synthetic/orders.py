@@ -10,7 +10,7 @@ from orderlens.functions.money import round_half_even
 from orderlens.functions.text import format_id
 from orderlens.operators.ranking import with_rank
 from orderlens.schema import DISCOUNT, PRICE, RAW_ORDERS, TABLES
-from orderlens.sources.workspace import materialize
+from orderlens.workspace import materialize
 
 # The values that generated orders are drawn from.
 REGIONS = ("Central", "East", "North", "South", "West")

@@ -1,5 +1,6 @@
 """Where jobs keep intermediate results: the shared folder named by ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources import files
+from orderlens import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +25,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a fresh place in the shared folder if the caller named none."""
-    return output_dir or f"{shared_folder(spark)}/orderlens-output-{uuid.uuid4().hex}"
+    if not output_dir:
+        output_dir = f"{shared_folder(spark)}/orderlens-output-{uuid.uuid4().hex}"
+        logging.getLogger(__name__).info("Writing to %s", output_dir)
+    return output_dir
 
 
 def write_scratch(df: DataFrame) -> str:

@@ -240,7 +240,7 @@ def _rule(rng, number, column, comparison, threshold, allowed):
 
 
 def _warehouse(rng):
-    def reference(count):
+    def foreign_key(count):
         return rng.choice([*range(count + 1), None])
 
     return {
@@ -249,13 +249,13 @@ def _warehouse(rng):
         ],
         "nation": [{"n_nationkey": key, "n_regionkey": key % 4} for key in range(6)],
         "customer": [
-            {"c_custkey": key, "c_name": rng.choice(CUSTOMERS), "c_nationkey": reference(6)}
+            {"c_custkey": key, "c_name": rng.choice(CUSTOMERS), "c_nationkey": foreign_key(6)}
             for key in range(12)
         ],
         "orders": [
             {
                 "o_orderkey": key,
-                "o_custkey": reference(12),
+                "o_custkey": foreign_key(12),
                 "o_orderdate": rng.choice([datetime(2023, 12, 31, 23), datetime(2024, 1, 1), None]),
             }
             for key in range(20)
@@ -267,7 +267,7 @@ def _warehouse(rng):
         "lineitem": [
             {
                 "l_orderkey": rng.randrange(22),
-                "l_partkey": reference(8),
+                "l_partkey": foreign_key(8),
                 "l_quantity": rng.choice([1.0, 1.0, 1.4, 0.0, math.nan, None]),
             }
             for _ in range(400)

@@ -16,7 +16,7 @@ from orderlens.sources.conform import conform_orders
 from orderlens.sources.csv_lines import parse_order_lines, read_file_lines
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import MissingColumnsError, read_table, stream_table
-from orderlens.sources.workspace import materialize, shared_folder
+from orderlens.workspace import materialize, shared_folder
 from tests.support import frame, order, tuples, unordered
 
 ODD_CHARACTERS = 'a,"\\\n\r \t#\0é\ufeff\u2028\U0001f5b1'
