@@ -1,6 +1,7 @@
 """Segmenting customers by how recently, how often and how much they buy."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from orderlens.functions.columns import named
 from orderlens.operators.ranking import top_ranked
 from orderlens.sales.summary import total_revenue
 from orderlens.sales.trends import dated_orders
+from orderlens.session import side_by_side
 from orderlens.workspace import materialize
 
 _TRAITS = ("recency_days", "clean_rows", "revenue")
@@ -87,6 +89,8 @@ def _with_cluster(customers: DataFrame, clusters: int) -> DataFrame:
     kmeans = KMeans(
         k=clusters, tol=_SETTLED, weightCol="count", featuresCol="point", predictionCol="cluster"
     )
-    fits = [kmeans.setSeed(seed).fit(grid.withColumn("point", point)) for seed in _SEEDS]
+    points = grid.withColumn("point", point)
+    starts = {seed: partial(kmeans.copy({kmeans.seed: seed}).fit, points) for seed in _SEEDS}
+    fits = side_by_side(customers.sparkSession, starts).values()
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(customers.withColumn("point", point)).drop("point")

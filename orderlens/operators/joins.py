@@ -78,24 +78,24 @@ def lookup(
 class KeyFilter:
     """Cuts large tables down to the keys of ``wanted``, which should be cheap to read again.
 
-    If there are few enough keys, their hashes are broadcast and the large table is only scanned.
-    Rows of another key can then slip through, but always all of them together.
+    The filter ``is_cheap`` if there are few enough keys to broadcast their hashes, so that a large
+    table is only scanned. Rows of another key can then slip through, but always all together.
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str]):
         self._wanted = wanted.select(*keys)
         self._keys = keys
-        self._few = wanted.count() * _HASH_BYTES <= broadcast_threshold(wanted.sparkSession)
+        self.is_cheap = wanted.count() * _HASH_BYTES <= broadcast_threshold(wanted.sparkSession)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the rows of other keys if that takes no shuffle, and otherwise keep them all."""
-        if not self._few:
+        if not self.is_cheap:
             return rows
         hashes = self._wanted.select(key_hash(self._keys).alias("_wanted"))
         return rows.join(F.broadcast(hashes), key_hash(self._keys) == F.col("_wanted"), "semi")
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Drop the rows of other keys, with a shuffle if need be."""
-        if self._few:
+        if self.is_cheap:
             return self.narrow(rows)
         return join_null_safe(rows, self._wanted.distinct(), self._keys, "semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from orderlens.quality.cleaning import clean_orders, rejected_orders
+from orderlens.session import side_by_side
 from orderlens.sources.conform import enrich, select_export_columns
 from orderlens.sources.datasets import write_dataset
 
@@ -24,8 +25,13 @@ def export_clean(clean: DataFrame, path: str, file_format: str = "parquet") -> D
 
 def export_quarantine(raw: DataFrame, path: str) -> DataFrame:
     """Write the rows that cleaning removes, split by reason, and check that none went missing."""
-    quarantined = write_dataset(rejected_orders(raw), path, split_by=["reason"])
-    received, kept, rejected = raw.count(), clean_orders(raw).count(), quarantined.count()
+    steps = {
+        "quarantined": lambda: write_dataset(rejected_orders(raw), path, split_by=["reason"]),
+        "kept": clean_orders(raw).count,
+        "received": raw.count,
+    }
+    quarantined, kept, received = side_by_side(raw.sparkSession, steps).values()
+    rejected = quarantined.count()
     if kept + rejected != received:
         raise RuntimeError(
             f"{kept} clean and {rejected} quarantined rows do not add up to {received} raw rows"

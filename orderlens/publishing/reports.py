@@ -1,12 +1,9 @@
 """Stored reports: the audit alone, the sales view alone, or everything together."""
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +22,7 @@ from orderlens.quality.rules import PASS
 from orderlens.sales import summary
 from orderlens.sales.breakdowns import revenue_breakdowns
 from orderlens.schema import LONG, RAW_ORDERS, REVENUE, TEXT, schema_of
+from orderlens.session import side_by_side
 from orderlens.sources.datasets import read_dataset, require_format, write_dataset
 from orderlens.sources.tables import read_declared
 from orderlens.workspace import materialize
@@ -32,14 +30,15 @@ from orderlens.workspace import materialize
 _STATUS_FILE, _RUNNING, _COMPLETE = "STATUS", "running", "complete"
 _CONTENTS = schema_of(section=TEXT, table_name=TEXT, row_count=LONG, revenue=REVENUE)
 
-# The tables that summarise the clean orders, by section and name.
+# Where the two exports and the summaries of the clean orders go.
+_RAW, _CLEAN = "raw/raw_data", "clean/clean_data"
 _SUMMARIES = {
-    ("quality", "clean_summary"): summary.clean_summary,
-    ("sales", "sales_kpis"): summary.sales_kpis,
-    ("sales", "monthly_revenue"): summary.monthly_revenue,
-    ("sales", "top_customers"): summary.top_customers,
-    ("sales", "region_performance"): summary.region_performance,
-    ("sales", "product_performance"): summary.product_performance,
+    "quality/clean_summary": summary.clean_summary,
+    "sales/sales_kpis": summary.sales_kpis,
+    "sales/monthly_revenue": summary.monthly_revenue,
+    "sales/top_customers": summary.top_customers,
+    "sales/region_performance": summary.region_performance,
+    "sales/product_performance": summary.product_performance,
 }
 
 
@@ -91,7 +90,7 @@ def publish_report(raw: DataFrame, folder: str, file_format: str = "parquet") ->
     spark = raw.sparkSession
     files.write_text(spark, f"{folder}/{_STATUS_FILE}", _RUNNING)
     tables = _write_tables(raw, folder, file_format)
-    contents = [_describe(table, section, name) for (section, name), table in tables.items()]
+    contents = [_describe(place, table) for place, table in tables.items()]
     write_dataset(reduce(DataFrame.union, contents), f"{folder}/contents")
     files.write_text(spark, f"{folder}/{_STATUS_FILE}", _COMPLETE)
     return report_contents(spark, folder)
@@ -105,34 +104,36 @@ def report_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, f"{folder}/contents", _CONTENTS)
 
 
-def _write_tables(
-    raw: DataFrame, folder: str, file_format: str
-) -> dict[tuple[str, str], DataFrame]:
-    """Write all tables side by side, as most are too small to keep a cluster busy alone."""
+def _write_tables(raw: DataFrame, folder: str, file_format: str) -> dict[str, DataFrame]:
+    """Write every table and return it as read back, by its place in the report."""
+    spark = raw.sparkSession
+
+    def write(place: str, table: DataFrame) -> DataFrame:
+        return write_dataset(decimals_as_doubles(table), f"{folder}/{place}", file_format)
+
+    def write_raw() -> dict[str, DataFrame]:
+        return {_RAW: export_raw(raw, f"{folder}/{_RAW}", file_format)}
+
+    def write_audit() -> dict[str, DataFrame]:
+        tables = audit_tables(materialize(audit_metrics(raw)))
+        placed = {f"quality/{name}": table for name, table in tables.items()}
+        return side_by_side(spark, {at: partial(write, at, table) for at, table in placed.items()})
 
-    def write(section: str, name: str, build: Callable[..., DataFrame], *inputs) -> DataFrame:
-        table = decimals_as_doubles(build(*inputs))
-        return write_dataset(table, f"{folder}/{section}/{name}", file_format)
+    def write_clean() -> dict[str, DataFrame]:
+        clean = export_clean(clean_orders(raw), f"{folder}/{_CLEAN}", file_format)
 
-    with ThreadPoolExecutor(max_workers=len(_SUMMARIES)) as pool:
+        def write_summary(place: str) -> DataFrame:
+            return write(place, _SUMMARIES[place](clean))
 
-        def start(work: Callable[..., DataFrame], *arguments) -> Future:
-            return pool.submit(inheritable_thread_target(raw.sparkSession)(work), *arguments)
+        summaries = side_by_side(spark, {at: partial(write_summary, at) for at in _SUMMARIES})
+        return {**summaries, _CLEAN: clean}
 
-        clean = start(export_clean, clean_orders(raw), f"{folder}/clean/clean_data", file_format)
-        writes = {
-            ("raw", "raw_data"): start(export_raw, raw, f"{folder}/raw/raw_data", file_format),
-            ("clean", "clean_data"): clean,
-        }
-        audit = audit_tables(materialize(audit_metrics(raw)))
-        for name in audit:
-            writes["quality", name] = start(write, "quality", name, audit.get, name)
-        for (section, name), summarize in _SUMMARIES.items():
-            writes[section, name] = start(write, section, name, summarize, clean.result())
-        return {key: written.result() for key, written in writes.items()}
+    parts = side_by_side(spark, {"raw": write_raw, "audit": write_audit, "clean": write_clean})
+    return parts["raw"] | parts["audit"] | parts["clean"]
 
 
-def _describe(table: DataFrame, section: str, name: str) -> DataFrame:
-    revenue = total(net_revenue()) if section in ("raw", "clean") else F.lit(None)
+def _describe(place: str, table: DataFrame) -> DataFrame:
+    section, name = place.split("/")
+    revenue = total(net_revenue()) if place in (_RAW, _CLEAN) else F.lit(None)
     figures = table.agg(F.lit(section), F.lit(name), F.count("*"), revenue.cast(REVENUE))
     return figures.toDF(*_CONTENTS.names)

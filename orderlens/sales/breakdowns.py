@@ -61,7 +61,8 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
 
     A cube with a distinct count would shuffle every order eight times. Instead, each customer is
     counted at just one of their cells within every group. Those counts add up like any other
-    measure, so the cube itself runs over cells, not orders.
+    measure, so the cube itself runs over cells, not orders. However much a customer orders, their
+    window holds at most one row per cell.
     """
     additive = _additive_measures()
     visits = clean.groupBy("customer_id", *_DIMENSIONS).agg(*named(additive))

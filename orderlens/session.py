@@ -1,9 +1,16 @@
-"""The Spark session, and the settings that operators adapt to."""
+"""The Spark session, the settings that operators adapt to, and running actions side by side."""
 
 import re
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str) -> SparkSession:
     """Start or reuse a session. Master and settings come from ``spark-submit`` or its defaults."""
@@ -20,3 +27,15 @@ def broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def side_by_side(
+    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
+    """Run independent actions at once, so that one's small stages leave no executor idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
+    return {name: action.result() for name, action in running.items()}
