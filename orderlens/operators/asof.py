@@ -27,13 +27,13 @@ def as_of_join(
         .groupBy(*key_and_day)
         .agg(F.max_by(entry, tie_break).alias("_entry"))
     )
-    questions = summarize_groups(rows.dropna(subset=key_and_day), key_and_day)
+    questions = summarize_groups(rows, key_and_day)
 
     up_to_day = Window.partitionBy(*keys).orderBy(day)
     answers = (
         entries.unionByName(questions, allowMissingColumns=True)
         .withColumn("_entry", F.last("_entry", ignorenulls=True).over(up_to_day))
-        .where(F.isnotnull(GROUP_ROWS) & F.isnotnull("_entry"))
+        .where(F.isnotnull(GROUP_ROWS))
         .select(*key_and_day, GROUP_ROWS, "_entry.*")
     )
     return join_groups(rows, answers, key_and_day).drop(GROUP_ROWS)

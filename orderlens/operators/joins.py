@@ -12,7 +12,7 @@ from orderlens.session import broadcast_threshold, shuffle_partitions
 from orderlens.workspace import write_scratch
 
 GROUP_ROWS = "group_rows"
-MAX_HOT_GROUPS = 10_000
+MAX_HOT_GROUPS = 50_000
 _HASH_BYTES = 8
 
 
@@ -39,10 +39,11 @@ def join_groups(
 ) -> DataFrame:
     """Give each row the columns of its group, as a window would, but without gathering a group.
 
-    ``groups`` derives from ``summarize_groups`` over the same rows. It is stored first so that its
-    size is known, and Spark broadcasts it if it is small. Otherwise only the largest groups are
-    broadcast, a few per shuffle partition, and their rows are scattered by ``spread_by``, a column
-    that varies within a group. Any other group is smaller than one task's fair share.
+    ``groups`` derives from ``summarize_groups`` over the same rows, and only small groups may have
+    been filtered out. It is stored first so that its size is known, and Spark broadcasts it if it
+    is small. Otherwise only the groups that exceed a quarter of one task's fair share of the rows
+    are broadcast, and there cannot be many of those. Their rows are scattered by ``spread_by``, a
+    column that varies within a group, while all other rows are shuffled by their key.
     """
     spark = rows.sparkSession
     path = write_scratch(groups)
@@ -51,8 +52,9 @@ def join_groups(
         return join_null_safe(rows, groups, keys, how)
 
     values = F.struct(*[name for name in groups.columns if name not in keys])
-    hot_count = min(4 * shuffle_partitions(spark), MAX_HOT_GROUPS)
-    hot = groups.orderBy(F.desc(GROUP_ROWS)).limit(hot_count).select(*keys, values.alias("_hot"))
+    most_hot = min(4 * shuffle_partitions(spark), MAX_HOT_GROUPS)
+    is_hot = F.col(GROUP_ROWS) > groups.select(F.sum(GROUP_ROWS) / most_hot).scalar()
+    hot = groups.where(is_hot).select(*keys, values.alias("_hot"))
     rest = groups.select(key_hash(keys).alias("_route"), *keys, values.alias("_rest"))
 
     route = F.when(F.isnull("_hot"), key_hash(keys)).otherwise(F.xxhash64(spread_by))
@@ -71,7 +73,7 @@ def lookup(
 
     ``rows`` is read twice, so materialize it first if it is costly to compute.
     """
-    answers = summarize_groups(rows, keys).join(table, list(keys))
+    answers = summarize_groups(rows, keys).join(table, list(keys), "left")
     return join_groups(rows, answers, keys, spread_by=spread_by).drop(GROUP_ROWS)
 
 

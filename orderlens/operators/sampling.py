@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import record
 from orderlens.functions.draws import DEFAULT_SEED, draw, ticket
 
-# Up to this many rows, or tickets, are sorted in one place.
+# Up to this sample size, every task may simply pass on its own best rows.
+MAX_TOP_ROWS = 100
+# Once a search is down to this many tickets, they are fetched and sorted.
 MAX_SORTED = 10_000
 # Each counting pass narrows the search for a ticket by this many bits.
 _BITS_PER_PASS = 10
@@ -50,7 +52,7 @@ def sample_rows(
 ) -> DataFrame:
     """Exactly ``k`` distinct rows, or all if there are fewer. Every row is equally likely."""
     size = SampleSize(count=k)
-    if k <= MAX_SORTED:
+    if k <= MAX_TOP_ROWS:
         return df.orderBy(ticket(row_id, seed, "sample")).limit(k)
     return df.where(choose_exactly(df, {"sample": size}, seed, row_id)["sample"])
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.draws import DEFAULT_SEED, draw
 from orderlens.operators.joins import join_null_safe
 from orderlens.session import shuffle_partitions
 
@@ -20,12 +21,15 @@ def with_previous(
     randomly picked rows serve as cuts, so a group gets cuts in proportion to its size. A cut row
     ends one slice and is echoed at the start of the next, where it only acts as a predecessor.
 
-    ``order`` must have no ties within a key. ``rows`` is read twice.
+    ``order`` must have no ties within a key. ``rows`` should be cheap to read again.
     """
     position = F.struct(*order)
     cut_count = min(8 * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+    lot = draw(F.xxhash64(*order), DEFAULT_SEED, "cut")
     cuts = (
-        rows.orderBy(F.xxhash64(*order), *order)
+        # Without this filter, every task would send its own full set of cuts to the final one.
+        rows.where(lot * rows.count() < 2 * cut_count)
+        .orderBy(lot, *order)
         .limit(cut_count)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))

@@ -47,6 +47,6 @@ def _shared_contacts(crm_accounts: DataFrame) -> DataFrame:
     contacts = crm_accounts.select(
         "record_id", F.col("customer_id").alias("node"), F.explode(contact).alias("contact")
     ).dropna()
-    owners = summarize_groups(contacts, ["contact"], neighbour=F.min("node"), last=F.max("node"))
-    shared = owners.where(F.col("neighbour") != F.col("last")).drop("last")
+    owners = summarize_groups(contacts, ["contact"], neighbour=F.min("node"))
+    shared = owners.where(F.col(GROUP_ROWS) > 1)
     return join_groups(contacts, shared, ["contact"], "inner", spread_by="record_id")

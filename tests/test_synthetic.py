@@ -4,12 +4,14 @@ import math
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderlens.functions.draws import ticket
+from orderlens.functions.money import decimals_as_doubles
 from orderlens.operators import sampling
 from orderlens.operators.sampling import SampleSize, choose_exactly, sample_by_rate, sample_rows
 from orderlens.plans import synthetic
@@ -98,6 +100,32 @@ def test_test_prices_spread_evenly_around_the_list_price(spark, small_dir):
     assert_uniform(((factors - 0.9) // 0.05).clip(0, 3), range(4))
 
 
+def test_only_an_exactly_listed_product_gets_a_price(spark, awkward, awkward_dir):
+    listed = {row["product"]: float(row["list_price"]) for row in awkward["price_list"]}
+    priced = synthetic.price_orders(spark, awkward_dir)
+    assert sorted(tuples(priced.drop("new_price"))) == sorted(
+        (row["row_id"], row["product"], listed.get(row["product"])) for row in awkward["raw_orders"]
+    )
+    assert priced.where("abs(new_price - list_price) > 0.1 * list_price + 0.005").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, untouched, rows",
+    [
+        (synthetic.sample_rows, "true", 15),
+        (partial(synthetic.sample_rows_by_rate, rate=1), "true", 700),
+        (synthetic.inject_nulls, "NOT (customer_hit OR price_hit OR region_hit)", 700),
+        (synthetic.inject_values, "NOT (quantity_hit OR price_hit)", 700),
+        (synthetic.inject_duplicates, "copy_of IS NULL", 721),
+    ],
+)
+def test_awkward_rows_pass_through_unchanged(spark, awkward_dir, job, untouched, rows):
+    original = decimals_as_doubles(read_table(spark, awkward_dir, "raw_orders"))
+    result = job(spark, awkward_dir)
+    assert result.count() == rows
+    assert result.where(untouched).select(*original.columns).exceptAll(original).isEmpty()
+
+
 def test_strict_pricing_names_the_unlisted_product(spark):
     orders = frame(spark, [order(1), order(2, product="mouse")])
     with pytest.raises(PySparkException, match="No list price for product 'mouse'"):
@@ -151,7 +179,8 @@ def test_the_search_for_an_exact_count_equals_sorting(spark, monkeypatch):
     for name, chosen in choose_exactly(ids, sizes, seed=5).items():
         lowest_tickets = ids.orderBy(ticket("row_id", 5, name)).limit(sizes[name].count)
         assert unordered(ids.where(chosen)) == unordered(lowest_tickets)
-    assert sample_rows(ids, 100).count() == 100
+    assert set(tuples(sample_rows(ids, 15))) < set(tuples(sample_rows(ids, 500)))
+    assert sample_rows(ids, 500).count() == 500
 
 
 def test_samples_are_fair(spark, raw):
