@@ -33,9 +33,11 @@ class OrderFileStore:
     def load(self, source: DataFrame | str) -> None:
         """Load the new files of a folder of CSV files, or of a table of their lines."""
         batch = self._files.next_batch()
-        parsed = materialize(parse_order_lines(_new_lines(self._spark, source, self._files)))
-        self._orders.append(batch, parsed.where(F.col("outcome") == LOADED))
-        self._quarantine.append(batch, parsed.where(F.col("outcome") != LOADED))
+        is_bad = F.col("outcome") != LOADED
+        parsed = parse_order_lines(_new_lines(self._spark, source, self._files))
+        parsed = materialize(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
+        self._orders.append(batch, parsed.where(~is_bad))
+        self._quarantine.append(batch, parsed.where(is_bad))
         self._files.append(batch, parsed.select("file_name").distinct())
 
     def orders(self) -> DataFrame:

@@ -120,13 +120,15 @@ def _write_tables(raw: DataFrame, folder: str, file_format: str) -> dict[str, Da
         return side_by_side(spark, {at: partial(write, at, table) for at, table in placed.items()})
 
     def write_clean() -> dict[str, DataFrame]:
-        clean = export_clean(clean_orders(raw), f"{folder}/{_CLEAN}", file_format)
+        exported = export_clean(clean_orders(raw), f"{folder}/{_CLEAN}", file_format)
+        # Each summary needs a few columns, which only Parquet can supply without reading the rest.
+        clean = exported if file_format == "parquet" else materialize(exported)
 
         def write_summary(place: str) -> DataFrame:
             return write(place, _SUMMARIES[place](clean))
 
         summaries = side_by_side(spark, {at: partial(write_summary, at) for at in _SUMMARIES})
-        return {**summaries, _CLEAN: clean}
+        return {**summaries, _CLEAN: exported}
 
     parts = side_by_side(spark, {"raw": write_raw, "audit": write_audit, "clean": write_clean})
     return parts["raw"] | parts["audit"] | parts["clean"]

@@ -26,7 +26,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny tables the time goes into planning and compiling, which these three cut.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
