@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import named
 from orderlens.functions.money import net_revenue, totals
 from orderlens.functions.predicates import rejection_reason
+from orderlens.operators.joins import KeyFilter
 from orderlens.operators.sequence import with_previous
 from orderlens.quality.cleaning import drop_incomplete, usable_orders
 from orderlens.sales.trends import dated_orders
@@ -153,14 +154,14 @@ class DoubleBillingAlertsJob(FeedJob):
         return self._alerts.read()
 
     def _neighbours(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Stored messages for the same bills, read only from around the time of the new ones."""
+        """The stored messages that new ones can follow or precede: those from around that time."""
         reach = F.lit(self._within)
         bounds = arrived.agg(
             (F.min("sent_at") - reach).cast("string"), (F.max("sent_at") + reach).cast("string")
         ).first()
         nearby = F.col("sent_at").between(*[F.lit(bound).cast(TIMESTAMP) for bound in bounds])
         stored = self._received.read(before=batch_id).where(nearby).select(*self._MESSAGE)
-        return stored.join(arrived.select(*self._BILL).distinct(), list(self._BILL), "left_semi")
+        return KeyFilter(arrived, self._BILL).narrow(stored)
 
 
 def _accepted_orders(messages: DataFrame) -> DataFrame:
