@@ -7,9 +7,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import side_by_side
 from orderlens.sources.datasets import write_dataset
 from orderlens.workspace import materialize
 
@@ -66,21 +67,28 @@ def with_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def save_classifier(model: PipelineModel, tested: DataFrame, folder: str) -> None:
     """Store the model, and beside it how well its ``probability`` matched held-out ``label``s."""
-    model.write().overwrite().save(f"{folder}/model")
+    steps = {
+        "model": lambda: model.write().overwrite().save(f"{folder}/model"),
+        "quality": lambda: write_dataset(measure_quality(tested), f"{folder}/quality"),
+    }
+    side_by_side(tested.sparkSession, steps)
+
+
+def measure_quality(tested: DataFrame) -> DataFrame:
+    """One row: the area under the ROC curve, and the mean probability beside the true share."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="count")
     outcomes = materialize(tested.groupBy("probability", "label").count())
 
-    def mean(column: str):
+    def mean(column: str) -> Column:
         return F.sum(F.col(column) * F.col("count")) / F.sum("count")
 
     has_both_labels = F.min("label") < F.max("label")
-    quality = outcomes.agg(
+    return outcomes.agg(
         F.zeroifnull(F.sum("count")).alias("test_rows"),
         F.when(has_both_labels, evaluator.evaluate(outcomes)).alias("area_under_roc"),
         mean("probability").alias("mean_probability"),
         mean("label").alias("positive_share"),
     )
-    write_dataset(quality, f"{folder}/quality")
 
 
 def load_classifier(folder: str) -> PipelineModel:

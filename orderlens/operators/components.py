@@ -8,7 +8,7 @@ of the graph's size, also on long chains.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import record
@@ -52,7 +52,7 @@ def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, depth: int) -> DataFrame:
-    def candidate(end: str):
+    def candidate(end: str) -> Column:
         return record(priority=F.xxhash64(F.lit(depth), end), node=end)
 
     both_ways = edges.union(edges.select("neighbour", "node"))

@@ -30,7 +30,7 @@ def repair_customers(raw: DataFrame, crm_orders: DataFrame) -> DataFrame:
         .when(F.col("candidates") > 1, "ambiguous")
         .otherwise("filled")
     )
-    return _find_customers(raw.where(F.isnull("customer_id")), crm_orders).select(
+    return lookup(raw.where(F.isnull("customer_id")), _buyers(crm_orders), ["order_id"]).select(
         "row_id",
         "order_id",
         F.zeroifnull("candidates").alias("candidates"),
@@ -70,7 +70,8 @@ def repair_orders(
     Only incomplete rows go through the lookups; all others pass straight from scan to output.
     """
     gaps = {f"lacked_{name}": F.isnull(name) for name in REQUIRED_COLUMNS}
-    rows = _find_customers(raw.where(is_missing()).withColumns(gaps), crm_orders)
+    rows = raw.where(is_missing()).withColumns(gaps)
+    rows = lookup(rows, _buyers(crm_orders).drop("candidates"), ["order_id"])
     rows = rows.withColumn("customer_id", F.coalesce("customer_id", "found_customer_id"))
     rows = lookup(materialize(rows), median_prices(raw), ["product"])
     rows = rows.withColumn("unit_price", F.coalesce("unit_price", "median_price"))
@@ -128,13 +129,13 @@ def with_postal_region(df: DataFrame, postal_zones: DataFrame, region: str) -> D
     return df
 
 
-def _find_customers(orders: DataFrame, crm_orders: DataFrame) -> DataFrame:
-    buyers = crm_orders.select("order_id", "customer_id").dropna().distinct()
-    candidates = buyers.groupBy("order_id").agg(
-        F.count("*").alias("candidates"),
-        F.when(F.count("*") == 1, F.min("customer_id")).alias("found_customer_id"),
+def _buyers(crm_orders: DataFrame) -> DataFrame:
+    """Per order ID, how many customers are named for it, and the customer if there is just one."""
+    first, last = F.min("customer_id"), F.max("customer_id")
+    return crm_orders.groupBy("order_id").agg(
+        F.count_distinct("customer_id").alias("candidates"),
+        F.when(first == last, first).alias("found_customer_id"),
     )
-    return lookup(orders, candidates, ["order_id"])
 
 
 def _find_regions(orders: DataFrame, crm_accounts: DataFrame, postal_zones: DataFrame) -> DataFrame:
