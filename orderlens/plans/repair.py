@@ -99,6 +99,16 @@ def standardize_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.standardize_products(read_raw(spark, data_dir), price_list)
 
 
+@job
+def standardize_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the orders with misspelt products, customers, regions and statuses put right."""
+    price_list = read_table(spark, data_dir, "price_list")
+    orders = spelling.standardize_orders(read_raw(spark, data_dir), price_list)
+    return write_dataset(orders, f"{output_folder(spark, output_dir)}/standardized_orders")
+
+
 @job
 def merge_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the accounts that belong to one firm and credit their revenue to it."""

@@ -83,7 +83,8 @@ def fault_spikes(raw: DataFrame, trailing_days: int = 28, deviations: float = 4)
 def score_reconciliation(raw: DataFrame) -> DataFrame:
     """Row counts per combination of faults, and what each adds to the error of the estimate.
 
-    The ``gap`` column adds up to the true clean count minus the audit's clean estimate.
+    The ``gap`` column adds up to the true clean count minus the audit's clean estimate. No row is
+    flagged: a few counts per transaction tell how many of its rows are of each kind.
     """
     first_usable = F.min(F.when(is_usable(), F.col("row_id")))
     transactions = raw.groupBy(*TRANSACTION_KEY).agg(

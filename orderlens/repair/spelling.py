@@ -11,6 +11,9 @@ from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.quality.cleaning import drop_incomplete
 from orderlens.workspace import materialize
 
+# Columns in which only case and padding are safe to ignore: a different letter is another value.
+_LABELS = ("customer_id", "region", "status")
+
 
 def standardize_products(raw: DataFrame, price_list: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each unlisted product name with the nearest listed one within ``max_distance`` edits.
@@ -33,9 +36,7 @@ def standardize_products(raw: DataFrame, price_list: DataFrame, max_distance: in
     )
 
 
-def spelling_variants(
-    raw: DataFrame, columns: Sequence[str] = ("customer_id", "region", "status")
-) -> DataFrame:
+def spelling_variants(raw: DataFrame, columns: Sequence[str] = _LABELS) -> DataFrame:
     """Values that differ from a more common one only in ASCII case or outer spaces.
 
     No master list is needed: the ``usual_spelling`` is the most frequent, the least on a tie.
@@ -55,3 +56,24 @@ def spelling_variants(
         .where(F.col("variant") != F.col("usual_spelling"))
         .select("column_name", "variant", "records", "usual_spelling")
     )
+
+
+def standardize_orders(raw: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Every order, with its product as listed and its other names in their usual spelling.
+
+    Revenue then no longer splits by spelling, and cleaning finds copies that differed only in it.
+    """
+    variants = materialize(spelling_variants(raw))
+    replacements = {
+        name: variants.where(F.col("column_name") == name).select("variant", "usual_spelling")
+        for name in _LABELS
+    }
+    products = standardize_products(raw, price_list)
+    replacements["product"] = products.select("product", "matched_product")
+
+    orders = raw
+    for name, pairs in replacements.items():
+        values = summarize_groups(raw, [name]).join(pairs.toDF(name, "replacement"), name, "left")
+        orders = join_groups(orders, values, [name])
+        orders = orders.withColumn(name, F.coalesce("replacement", name)).select(*raw.columns)
+    return orders

@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import pytest
 
+from orderlens.functions.money import decimals_as_doubles
 from orderlens.plans import repair
 from orderlens.quality.cleaning import clean_orders
 from orderlens.quality.diagnostics import fault_spikes
@@ -78,6 +79,21 @@ def test_misspelt_products_get_the_nearest_listed_name(spark, request, folder):
     assert sorted(tuples(repair.standardize_products(spark, data_dir))) == sorted(expected)
 
 
+def test_standardized_orders_change_in_spelling_only(spark, awkward, awkward_dir, as_if_large):
+    variants = repair.spelling_variants(spark, awkward_dir).collect()
+    replacements = {(row.column_name, row.variant): row.usual_spelling for row in variants}
+    for row in repair.standardize_products(spark, awkward_dir).dropna().collect():
+        replacements["product", row.product] = row.matched_product
+    assert (replacements["product", "Mose"], replacements["customer_id", "c1"]) == ("Mouse", "C1")
+
+    respelt = [
+        {name: replacements.get((name, value), value) for name, value in row.items()}
+        for row in awkward["raw_orders"]
+    ]
+    expected = decimals_as_doubles(frame(spark, respelt))
+    assert unordered(repair.standardize_orders(spark, awkward_dir)) == unordered(expected)
+
+
 def test_a_chain_of_alternating_links_is_one_cluster(spark):
     chain = [order(n, order_id=f"O{n // 2}", quantity=(n + 1) // 2) for n in range(200)]
     bystander = order(999, quantity=5, order_date=date(2024, 1, 19))
