@@ -25,15 +25,14 @@ class Repair:
 
 def repair_customers(raw: DataFrame, crm_orders: DataFrame) -> DataFrame:
     """For each order without a customer: the customer system's, if it names exactly one."""
+    candidates = F.zeroifnull("candidates")
     outcome = (
-        F.when(F.isnull("candidates"), "not_found")
-        .when(F.col("candidates") > 1, "ambiguous")
-        .otherwise("filled")
+        F.when(candidates == 0, "not_found").when(candidates == 1, "filled").otherwise("ambiguous")
     )
     return lookup(raw.where(F.isnull("customer_id")), _buyers(crm_orders), ["order_id"]).select(
         "row_id",
         "order_id",
-        F.zeroifnull("candidates").alias("candidates"),
+        candidates.alias("candidates"),
         F.col("found_customer_id").alias("customer_id"),
         outcome.alias("outcome"),
     )
