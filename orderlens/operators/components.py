@@ -1,79 +1,78 @@
 """Connected components of a graph of any size and diameter.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). Every node joins the member of its neighbourhood with the lowest random
-priority, and the merged nodes form a smaller graph. The number of passes grows with the logarithm
-of the graph's size, also on long chains.
+analysis", ICDE 2020). Every node joins the member of its neighbourhood with the lowest priority,
+and the merged nodes form a smaller graph, until no edge is left. The number of passes grows with
+the logarithm of the graph's size, also on long chains.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import record
 from orderlens.operators.joins import GROUP_ROWS, join_groups, lookup, summarize_groups
-from orderlens.schema import schema_of
-from orderlens.workspace import materialize
+from orderlens.workspace import materialize, release, scratch_scope
 
-# A few megabytes of edges: less than one ordinary shuffle partition.
-MAX_EDGES_PER_TASK = 200_000
+_ENDS = ("node", "neighbour")
+# A star collapses in two passes with the same priorities, so they are redrawn only that often. The
+# first priorities are the nodes themselves, which lets the least node lead its component.
+_PASSES_PER_DRAW = 2
 
 
-def connected_components(edges: DataFrame, task_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` that has an edge to another with its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` that has an edge to another with the least node of its ``component``.
 
     ``edges`` has the columns ``node`` and ``neighbour``; direction and repeats do not matter. The
-    label is an arbitrary member of the component. The graph is contracted until at most
-    ``task_edges`` edges are left, and one task finishes those.
+    result is stored, and the scratch data of the passes is gone when it is returned.
     """
-    return _components(edges, task_edges, depth=0)
+    with scratch_scope(edges.sparkSession) as keep:
+        graph = _stored_graph(edges)
+        if graph.isEmpty():
+            return graph.toDF("node", "component").limit(0)
+        return keep(_contract(graph, depth=0))
 
 
-def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
-    ends = ("node", "neighbour")
-    edges = materialize(
+def _stored_graph(edges: DataFrame) -> DataFrame:
+    return materialize(
         edges.where(F.col("node") != F.col("neighbour"))
-        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+        .select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("neighbour"))
         .distinct()
     )
-    if edges.count() <= task_edges:
-        return _finish_in_one_task(edges)
 
-    leaders = materialize(_choose_leaders(edges, depth))
-    edges = edges.withColumn("edge", F.xxhash64(*ends))
-    for end in ends:
-        led = join_groups(edges, leaders.withColumnRenamed("node", end), [end], spread_by="edge")
-        edges = led.withColumn(end, F.col("leader")).select(*ends, "edge")
 
-    merged = _components(edges, task_edges, depth + 1).withColumnRenamed("node", "leader")
-    labelled = lookup(leaders.drop(GROUP_ROWS), merged, ["leader"], spread_by="node")
-    return labelled.select("node", F.coalesce("component", "leader").alias("component"))
+def _contract(graph: DataFrame, depth: int) -> DataFrame:
+    leaders = materialize(_choose_leaders(graph, draw=depth // _PASSES_PER_DRAW))
+    smaller = _stored_graph(_between_leaders(graph, leaders))
+    release(graph)
 
+    labels = leaders.select("node", F.col("leader").alias("component"))
+    if not smaller.isEmpty():
+        merged = _contract(smaller, depth + 1).toDF("component", "merged")
+        labels = lookup(labels, merged, ["component"], spread_by="node")
+        labels = labels.select("node", F.coalesce("merged", "component").alias("component"))
+    return _named_after_least(labels) if depth == _PASSES_PER_DRAW else labels
 
-def _choose_leaders(edges: DataFrame, depth: int) -> DataFrame:
+
+def _choose_leaders(graph: DataFrame, draw: int) -> DataFrame:
     def candidate(end: str) -> Column:
-        return record(priority=F.xxhash64(F.lit(depth), end), node=end)
+        return record(priority=F.xxhash64(F.lit(draw), end), node=end) if draw else F.col(end)
 
-    both_ways = edges.union(edges.select("neighbour", "node"))
+    both_ways = graph.union(graph.select("neighbour", "node"))
     best = summarize_groups(both_ways, ["node"], best=F.min(candidate("neighbour")))
-    leader = F.least("best", candidate("node"))["node"]
-    return best.select("node", GROUP_ROWS, leader.alias("leader"))
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(table: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays(table["node"].chunks + table["neighbour"].chunks)
-        nodes = ends.dictionary_encode()
-        left, right = np.split(nodes.indices.to_numpy(), 2)
-        root = np.arange(len(nodes.dictionary))
-        while (root[left] != root[right]).any():
-            low, high = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
-
-    node_type = edges.schema["node"].dataType
-    labels = schema_of(node=node_type, component=node_type)
-    return edges.groupBy(F.lit("remainder")).applyInArrow(label, labels)
+    leader = F.least("best", candidate("node"))
+    return best.select("node", GROUP_ROWS, (leader["node"] if draw else leader).alias("leader"))
+
+
+def _between_leaders(graph: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace one end of each edge by its leader and turn the edge round, twice."""
+    edges = graph.withColumn("edge", F.xxhash64(*_ENDS))
+    for _ in _ENDS:
+        led = join_groups(edges, leaders, ["node"], spread_by="edge")
+        edges = led.select("neighbour", "leader", "edge").toDF(*_ENDS, "edge")
+    return edges
+
+
+def _named_after_least(labels: DataFrame) -> DataFrame:
+    least = summarize_groups(labels, ["component"], least=F.min("node"))
+    named = join_groups(labels, least, ["component"], spread_by="node")
+    return named.select("node", F.col("least").alias("component"))

@@ -6,10 +6,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens import files
 from orderlens.functions.columns import key_hash, named
 from orderlens.session import broadcast_threshold, shuffle_partitions
-from orderlens.workspace import write_scratch
+from orderlens.workspace import materialize, stored_bytes
 
 GROUP_ROWS = "group_rows"
 MAX_HOT_GROUPS = 50_000
@@ -46,9 +45,8 @@ def join_groups(
     column that varies within a group, while all other rows are shuffled by their key.
     """
     spark = rows.sparkSession
-    path = write_scratch(groups)
-    groups = spark.read.schema(groups.schema).parquet(path)
-    if files.size_in_bytes(spark, path) <= broadcast_threshold(spark):
+    groups = materialize(groups)
+    if stored_bytes(groups) <= broadcast_threshold(spark):
         return join_null_safe(rows, groups, keys, how)
 
     values = F.struct(*[name for name in groups.columns if name not in keys])

@@ -1,26 +1,35 @@
 """Where jobs keep intermediate results: the shared folder named by ``spark.checkpoint.dir``."""
 
 import logging
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import files
 
+_scope: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    A session without ``spark.checkpoint.dir`` uses its warehouse folder, unless that lies on one
+    machine of a cluster.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -31,21 +40,47 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir
 
 
-def write_scratch(df: DataFrame) -> str:
-    """Write ``df`` as Parquet to a new folder that lasts as long as the application."""
-    folder = f"{shared_folder(df.sparkSession)}/orderlens-scratch-{uuid.uuid4().hex}"
-    files.make_temporary_folder(df.sparkSession, folder)
-    df.write.parquet(f"{folder}/rows")
-    return f"{folder}/rows"
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts as long as the current ``scratch_scope`` or application."""
+    folder = f"{shared_folder(spark)}/orderlens-scratch-{uuid.uuid4().hex}"
+    files.make_own_folder(spark, folder, temporary=True)
+    _scope.get([]).append(folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from a stored copy.
+    """Compute ``df`` once and continue from a stored copy, unless it is one already.
 
     The copy cuts the lineage and survives the loss of any executor. Later steps read only the
     columns they need from it, and Spark knows its true size when it picks a join.
     """
-    return df.sparkSession.read.schema(df.schema).parquet(write_scratch(df))
+    return df if df in _folder_of_copy else _store(df)
+
+
+def stored_bytes(copy: DataFrame) -> int:
+    """The size of what ``materialize`` returned."""
+    return files.size_in_bytes(copy.sparkSession, _folder_of_copy[copy])
+
+
+def release(copy: DataFrame) -> None:
+    """Remove what ``materialize`` returned, once nothing will read it again."""
+    files.remove_own_folder(copy.sparkSession, _folder_of_copy.pop(copy))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders and copies made inside the block when it ends.
+
+    The block is given a function that stores a result which is to outlive it.
+    """
+    outside, folders = copy_context(), []
+    token = _scope.set(folders)
+    try:
+        yield partial(outside.run, _store)
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            files.remove_own_folder(spark, folder)
 
 
 @contextmanager
@@ -60,3 +95,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _store(df: DataFrame) -> DataFrame:
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(f"{folder}/rows")
+    copy = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _folder_of_copy[copy] = folder
+    return copy

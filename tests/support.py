@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from orderlens import files
 from orderlens.functions.money import decimals_as_doubles
 from orderlens.schema import TABLES
+from orderlens.workspace import shared_folder
 
 
 def order(row_id, **changes):
@@ -97,6 +99,10 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scratch_folders(spark):
+    return {name for name in files.list_names(spark, shared_folder(spark)) if "scratch" in name}
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

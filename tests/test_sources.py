@@ -6,8 +6,6 @@ import math
 import random
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
@@ -16,7 +14,6 @@ from orderlens.sources.conform import conform_orders
 from orderlens.sources.csv_lines import parse_order_lines, read_file_lines
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import MissingColumnsError, read_table, stream_table
-from orderlens.workspace import materialize, shared_folder
 from tests.support import frame, order, tuples, unordered
 
 ODD_CHARACTERS = 'a,"\\\n\r \t#\0é\ufeff\u2028\U0001f5b1'
@@ -139,16 +136,3 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
     assert sorted(tuples(read_file_lines(spark, str(tmp_path)))) == [
         (n, name, f"line {n}") for n in range(1, 1001) for name in names
     ]
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    stored = materialize(spark.range(3)).inputFiles()
-    assert stored and all(Path(shared_folder(spark)).name in path for path in stored)
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work"}, sparkContext=context)
-    assert shared_folder(named) == "hdfs:///work"
