@@ -7,7 +7,6 @@ characters, and each Python worker remembers the ids of the words that it has me
 import os
 import string
 import zlib
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from itertools import pairwise, product
@@ -15,16 +14,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlens import files
-from orderlens.llm.batches import as_bytes, flatten
+from orderlens.llm.batches import as_strings, flatten
 
-# These two keep a worker's memory of words to some tens of megabytes.
-_REMEMBERED_WORDS = 340_000
-_REMEMBERED_BYTES = 32
+# A worker remembers words of up to so many bytes, over a million of them, in an Arrow table.
+_LONGEST_REMEMBERED = 32
+_MEMORY_BYTES = 48 * 1024**2
+_MAX_CHUNKS = 256
 _WORDS_AT_ONCE = 2_000
+_IDS = pa.list_(pa.int32())
 
 _BLANK, _NEWLINE, _VISIBLE, _LETTER, _STOP = 1, 2, 4, 8, 16
 _BYTE_KINDS = np.zeros(256, np.uint8)
@@ -52,7 +54,7 @@ class WordwiseEncoder:
     ):
         self._word_starts = word_starts
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": _IDS}).empty_table()
 
     def encode(self, texts: Sequence[bytes], end_id: int | None = None) -> pa.ListArray:
         """The ids of each text, followed by ``end_id`` if there is one."""
@@ -67,30 +69,31 @@ class WordwiseEncoder:
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers)
         words = words.dictionary_encode()
-        packed = pa.array(self._packed_ids(as_bytes(words.dictionary)), pa.large_binary())
-        _, offsets, content = packed.take(words.indices).buffers()
+        ids, id_bounds = flatten(self._ids_of(words.dictionary).take(words.indices))
 
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(word_bounds, text_bounds)] // 4
-        ids = np.frombuffer(content or b"", np.int32, bounds[-1])
+        bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)]
         if end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return pa.ListArray.from_arrays(bounds, ids)
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        packed = list(map(known.get, words))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        # Common words are met early, so the latest arrivals make room.
-        for _ in range(min(len(known), len(known) + len(new) - _REMEMBERED_WORDS)):
-            known.popitem()
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            places = new[first : first + _WORDS_AT_ONCE]
-            encoded = self._encode_words([words[at].decode(errors="replace") for at in places])
-            for at, ids in zip(places, encoded):
-                packed[at] = array("i", ids).tobytes()
-                if len(words[at]) <= _REMEMBERED_BYTES:
-                    known[words[at]] = packed[at]
-        return packed
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from memory where possible."""
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, met["word"].combine_chunks())))
+        lots = (new[first : first + _WORDS_AT_ONCE] for first in range(0, len(new), _WORDS_AT_ONCE))
+        ids = [pa.array(self._encode_words(as_strings(lot)), _IDS) for lot in lots]
+        fresh = pa.table({"word": new, "ids": pa.chunked_array(ids, _IDS)})
+        self._remember(fresh.filter(pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)))
+
+        both = pa.concat_tables([met, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"].combine_chunks()))
+
+    def _remember(self, fresh: pa.Table) -> None:
+        known = pa.concat_tables([self._known, fresh])
+        if known.nbytes > _MEMORY_BYTES:
+            # Common words are met early, so the latest arrivals make room.
+            known = known[: len(known) * 3 // 4]
+        self._known = known.combine_chunks() if known["word"].num_chunks > _MAX_CHUNKS else known
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
