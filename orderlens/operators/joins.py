@@ -1,6 +1,7 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from orderlens.workspace import materialize, stored_bytes
 
 GROUP_ROWS = "group_rows"
 MAX_HOT_GROUPS = 50_000
-_HASH_BYTES = 8
+# A Bloom filter has up to 2**22 words of 64 bits, and a key sets four bits in one of them.
+_WORD_BITS, _BITS_PER_KEY = 22, 4
 
 
 def join_null_safe(
@@ -76,26 +78,27 @@ def lookup(
 
 
 class KeyFilter:
-    """Cuts large tables down to the keys of ``wanted``, which should be cheap to read again.
+    """Cuts a large table down to the keys of ``wanted`` while scanning it, with no shuffle.
 
-    The filter ``is_cheap`` if there are few enough keys to broadcast their hashes, so that a large
-    table is only scanned. Rows of another key can then slip through, but always all together.
+    This is a Bloom filter of which only the words in use are built and broadcast, so its size
+    follows the number of distinct keys up to a fixed bound. Rows of another key can slip through,
+    but always all together: one key in 200 at 16 million wanted ones, and hardly any at a million.
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str]):
-        self._wanted = wanted.select(*keys)
-        self._keys = keys
-        self.is_cheap = wanted.count() * _HASH_BYTES <= broadcast_threshold(wanted.sparkSession)
+        hashed = key_hash(keys)
+        word = F.shiftrightunsigned(hashed, 64 - _WORD_BITS)
+        places = [F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY)]
+        one = F.lit(1).cast("long")
+        bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._words = F.broadcast(words)
+        self._may_hold = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows of other keys if that takes no shuffle, and otherwise keep them all."""
-        if not self.is_cheap:
-            return rows
-        hashes = self._wanted.select(key_hash(self._keys).alias("_wanted"))
-        return rows.join(F.broadcast(hashes), key_hash(self._keys) == F.col("_wanted"), "semi")
-
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows of other keys, with a shuffle if need be."""
-        if self.is_cheap:
-            return self.narrow(rows)
-        return join_null_safe(rows, self._wanted.distinct(), self._keys, "semi")
+        """All rows of the wanted keys, and few others."""
+        return rows.join(self._words, self._may_hold, "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``narrow`` leaves out."""
+        return rows.join(self._words, self._may_hold, "anti")

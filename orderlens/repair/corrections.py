@@ -66,16 +66,14 @@ def apply_changes(export: DataFrame, changes: DataFrame) -> DataFrame:
 def _changed_transactions(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """The ``old`` and the ``new`` clean row of each transaction for which they differ.
 
-    One aggregate finds both rows, so the table is never cleaned twice and compared. If there are
-    few corrections, only the transactions that they touch are shuffled at all.
+    One aggregate finds both rows, so the table is never cleaned twice and compared. Only the
+    transactions that corrections touch are shuffled at all.
     """
     latest = materialize(latest_versions(corrections.where(is_applicable())))
     upserts = usable_orders(latest.where(F.col("change_type") == UPSERT)).select(*RAW_ORDERS.names)
     originals = usable_orders(raw).select(*RAW_ORDERS.names)
-    corrected = KeyFilter(latest, ["row_id"])
-    if corrected.is_cheap:
-        touched = materialize(corrected.narrow(originals).union(upserts).select(*TRANSACTION_KEY))
-        originals = KeyFilter(touched, TRANSACTION_KEY).narrow(originals)
+    touched = KeyFilter(latest, ["row_id"]).narrow(originals).union(upserts)
+    originals = KeyFilter(touched, TRANSACTION_KEY).narrow(originals)
 
     fate = F.when(F.isnull("change_type"), "stays").otherwise("goes").alias("fate")
     versions = (

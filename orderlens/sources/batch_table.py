@@ -9,6 +9,9 @@ Each numbered batch writes one folder with the rows it adds and the stored rows
 A folder counts once Spark has put its ``_SUCCESS`` marker there, so readers see all of a batch or
 none of it. A batch only looks at the folders before it and overwrites its own, so repeating it
 after a stop is harmless. A table has one writer at a time.
+
+A folder that a larger one has superseded is kept for one more batch, for readers and replays. Then
+the process that wrote it removes it. Those of earlier processes stay, but are never read.
 """
 
 import re
@@ -62,7 +65,7 @@ class BatchTable:
         return spans[-1].last + 1 if spans else 0
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given batch."""
+        """The current rows, or the rows as they stood before the given, recent batch."""
         return self._surviving_rows(self._spans(before))
 
     def changes(self, batch_id: int) -> DataFrame:
@@ -117,7 +120,8 @@ class BatchTable:
     def _matching(self, rows: DataFrame, before: int) -> DataFrame:
         """The rows stored before a batch that share a key with ``rows``, and rarely some others.
 
-        Files are sorted by the first key, so a large table is read only near those keys.
+        Files are sorted by the first key, so a large table is read only near those keys. However
+        scattered the keys are, only the matching rows go on to any shuffle.
         """
         spans = self._spans(before)
         if not spans:
@@ -125,20 +129,27 @@ class BatchTable:
         size = sum(files.size_in_bytes(self._spark, self._folder(span)) for span in spans)
         nearby = covering_ranges(rows, self._keys[0]) if size > FULL_SCAN_BYTES else F.lit(True)
         wanted = KeyFilter(rows, self._keys)
-        return self._surviving_rows(spans, lambda stored: wanted.restrict(stored.where(nearby)))
+        return self._surviving_rows(spans, lambda stored: wanted.narrow(stored.where(nearby)))
 
     def _spans(self, before: int | None = None) -> list[_Span]:
         """The fewest complete folders that cover the batches so far, oldest first."""
-        names = map(_FOLDER_NAME.fullmatch, files.list_names(self._spark, self._path))
-        found = [_Span(int(name[1]), int(name[2])) for name in names if name]
         chosen = []
-        for span in sorted(found, key=lambda span: (span.first, -span.last)):
+        for span in sorted(self._listed_spans(), key=lambda span: (span.first, -span.last)):
             covered = bool(chosen) and span.first <= chosen[-1].last
             too_late = before is not None and span.last >= before
             if not (covered or too_late) and self._has(span, "_SUCCESS"):
                 chosen.append(span)
         return chosen
 
+    def _listed_spans(self) -> list[_Span]:
+        names = map(_FOLDER_NAME.fullmatch, files.list_names(self._spark, self._path))
+        return [_Span(int(name[1]), int(name[2])) for name in names if name]
+
+    def _remove_superseded(self, before: int) -> None:
+        for span in set(self._listed_spans()) - set(self._spans(before)):
+            if span.last < before:
+                files.remove_own_folder(self._spark, self._folder(span))
+
     def _fold(self, before: int) -> None:
         while len(tail := self._spans(before)[-FOLD_AFTER:]) == FOLD_AFTER:
             if tail[0].batches >= FOLD_AFTER * tail[-1].batches:
@@ -170,11 +181,14 @@ class BatchTable:
         rows = added.select(*columns, F.lit(ADDED).alias("sign"))
         if removed is not None:
             rows = rows.union(removed.select(*columns, F.lit(REMOVED)))
+        if not files.exists(self._spark, self._folder(span)):
+            files.make_own_folder(self._spark, self._folder(span))
         rows.sortWithinPartitions("sign", *self._keys[:1]).write.save(
             self._folder(span), "parquet", "overwrite", "sign", partitionOverwriteMode="static"
         )
         if not self._has(span, "_SUCCESS"):
             raise RuntimeError("Stored tables need the output committer to write _SUCCESS markers")
+        self._remove_superseded(before=span.last - 1)
 
     def _folder(self, span: _Span) -> str:
         return f"{self._path}/batches-{span.first}-{span.last}"

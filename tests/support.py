@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with SQL."""
 
+import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -99,6 +100,29 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _task_totals(spark, action, metric):
+    """A metric summed over all stages that an action runs, from the application's own records."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
+
+
+def shuffled_rows(spark, action):
+    return _task_totals(spark, action, "shuffleWriteRecords")
+
+
+def scanned_rows(spark, action):
+    return _task_totals(spark, action, "inputRecords")
+
+
 def scratch_folders(spark):
     return {name for name in files.list_names(spark, shared_folder(spark)) if "scratch" in name}
 

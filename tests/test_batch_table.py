@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.schema import LONG, TEXT, schema_of
 from orderlens.sources import batch_table
 from orderlens.sources.batch_table import BatchTable
-from tests.support import physical_plan, unordered
+from tests.support import physical_plan, shuffled_rows, tuples, unordered
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
 
@@ -36,11 +36,31 @@ def test_upserts_deletes_and_folding_keep_every_state(table, rows, tmp_path, mon
     for batch in range(9):
         values = {key: rng.randrange(4) for key in rng.sample([None, "", *"abcde"], 4)}
         table.upsert(batch, rows(values), delete_where=F.col("value") == 0)
+        assert unordered(table.read(before=batch)) == sorted(states[-1].items(), key=repr)
         states.append({key: value for key, value in {**states[-1], **values}.items() if value})
 
-    assert (tmp_path / "batches-0-7").is_dir()
-    for batch, state in enumerate(states):
-        assert unordered(table.read(before=batch)) == sorted(state.items(), key=repr)
+    assert (tmp_path / "batches-0-7").is_dir() and not (tmp_path / "batches-0-1").exists()
+    assert unordered(table.read()) == sorted(states[-1].items(), key=repr)
+
+
+@pytest.mark.parametrize("change, batches, most", [("append", 100, 18), ("replace", 6, 3)])
+def test_many_batches_leave_few_folders(table, rows, tmp_path, change, batches, most):
+    for batch in range(batches):
+        getattr(table, change)(batch, rows({"key": batch}).coalesce(1))
+        assert len(list(tmp_path.iterdir())) <= most
+    expected = range(batches) if change == "append" else [batches - 1]
+    assert sorted(row.value for row in table.read().collect()) == list(expected)
+
+
+def test_a_merge_with_scattered_keys_does_not_shuffle_the_table(spark, table, as_if_large):
+    def numbered(step):
+        return spark.range(0, 200_000, step).select(F.hex("id"), F.lit(step)).toDF("key", "value")
+
+    table.append(0, numbered(1))
+    table.upsert(1, numbered(1999))
+    assert shuffled_rows(spark, lambda: table.upsert(2, numbered(1000))) < 2000
+    values = dict(tuples(table.read().groupBy("value").count()))
+    assert values == {1: 199_700, 1999: 100, 1000: 200}
 
 
 def test_repeating_a_batch_changes_nothing(table, rows):
