@@ -7,9 +7,10 @@ import logging
 import pkgutil
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from orderlens import plans
+from orderlens.loading.order_files import ChangedFilesError
 from orderlens.plans.job import JOBS, Job
 from orderlens.publishing.reports import LowQualityError
 from orderlens.session import build_session
@@ -19,15 +20,16 @@ from orderlens.sources.tables import MissingColumnsError
 def all_jobs() -> dict[str, Job]:
     """Every ready-made job by name."""
     for module in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
-        importlib.import_module(module.name)
+        if not module.name.endswith("_sql"):
+            importlib.import_module(module.name)
     return dict(sorted(JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser("orderlens", description="Audit, clean and summarise orders.")
+    parser = argparse.ArgumentParser("orderlens", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, run in all_jobs().items():
+    for name, run in jobs.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
@@ -37,17 +39,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print the start of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one job, by default on orders, and print the start of its result. Returns the status."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, show, save = (options.pop(key) for key in ("job", "show", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
 
     spark = build_session(f"orderlens {name}")
     try:
-        result = JOBS[name](spark, **options)
-    except (LowQualityError, MissingColumnsError) as error:
+        result = jobs[name](spark, **options)
+    except (ChangedFilesError, LowQualityError, MissingColumnsError) as error:
         print(f"orderlens: {error}", file=sys.stderr)
         return 1
     if save:

@@ -1,9 +1,12 @@
 """Loading depots' order files, each exactly once.
 
-A file is known by its name. Both loaders list the files they have handled in a table that is
-written last, and a load that stopped before that has not happened.
+A file is known by its path and its content. Both loaders list the files they have handled in a
+ledger that is written last, and a load that stopped before that has not happened.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,94 +16,151 @@ from orderlens.quality.audit import AUDIT_COUNTS, PASS_SCORE, SCORE_TYPES, with_
 from orderlens.quality.rules import FAIL, PASS
 from orderlens.schema import LONG, ORDER_TYPES, TEXT, TRANSACTION_KEY, schema_of
 from orderlens.sources.batch_table import BatchTable
-from orderlens.sources.csv_lines import LOADED, parse_order_lines, read_file_lines
-from orderlens.workspace import materialize
+from orderlens.sources.csv_lines import FILE, LOADED, list_files, parse_order_lines, read_file_lines
+from orderlens.workspace import materialize, scratch_scope
+
+_SOURCE = {"file_path": TEXT, "file_name": TEXT}
+_FILE_ORDERS = schema_of(line_id=LONG, **_SOURCE, **ORDER_TYPES)
+_BAD_LINES = schema_of(line_id=LONG, **_SOURCE, line_text=TEXT, outcome=TEXT)
+_VERDICTS = schema_of(**_SOURCE, unreadable_lines=LONG, **SCORE_TYPES)
+_HANDLED_FILES = schema_of(**_SOURCE, stamp=TEXT, checksum=TEXT)
+
 
-_FILE_ORDERS = schema_of(line_id=LONG, file_name=TEXT, **ORDER_TYPES)
-_BAD_LINES = schema_of(line_id=LONG, file_name=TEXT, line_text=TEXT, outcome=TEXT)
-_VERDICTS = schema_of(file_name=TEXT, unreadable_lines=LONG, **SCORE_TYPES)
+class ChangedFilesError(RuntimeError):
+    """Files that were handled before have other lines now. All other files have been handled."""
+
+
+class _Ledger:
+    """The files that a loader has handled."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._files = BatchTable(spark, path, _HANDLED_FILES)
+
+    def next_batch(self) -> int:
+        return self._files.next_batch()
+
+    @contextmanager
+    def new_lines(self, source: DataFrame | str) -> Iterator[DataFrame]:
+        """Give the block the lines of the new files, and enter those files once it has succeeded.
+
+        A file with the lines and the path or name of a handled one is passed over. A handled path
+        with other lines is refused, since its old orders could only be doubled or left stale.
+        """
+        with scratch_scope(self._spark):
+            handled = self._files.read()
+            lines = self._unread_lines(source, handled)
+            found = materialize(_compare_files(lines, handled))
+            is_changed = F.col("known_path") & ~F.col("known_lines")
+            is_new = ~F.col("known_path") & ~F.col("known_lines")
+            yield lines.join(found.where(is_new), "file_path", "semi").drop("stamp")
+
+            entries = found.where(~is_changed).select(*handled.columns).subtract(handled)
+            self._files.append(self.next_batch(), entries)
+            if changed := found.where(is_changed).orderBy("file_path").take(10):
+                paths = ", ".join(row.file_path for row in changed)
+                raise ChangedFilesError(
+                    f"Refused files that changed after they were handled, such as {paths}."
+                    " Restore them, and deliver new lines in a new file."
+                )
+
+    def _unread_lines(self, source: DataFrame | str, handled: DataFrame) -> DataFrame:
+        if not isinstance(source, str):
+            return source.withColumns({"file_path": F.col("file_name"), "stamp": F.lit("")})
+        unread = list_files(self._spark, source).join(handled, ["file_path", "stamp"], "anti")
+        # Spark holds the listing of any folder that it reads in this process as well.
+        paths = [row.file_path for row in unread.collect()]
+        return read_file_lines(self._spark, source, only=paths)
 
 
 class OrderFileStore:
     """The typed orders of all files loaded so far, and the lines that could not be read."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self._orders = BatchTable(spark, f"{folder}/file_orders", _FILE_ORDERS)
         self._quarantine = BatchTable(spark, f"{folder}/quarantined_lines", _BAD_LINES)
-        self._files = BatchTable(spark, f"{folder}/loaded_files", schema_of(file_name=TEXT))
+        self._ledger = _Ledger(spark, f"{folder}/loaded_files")
 
     def load(self, source: DataFrame | str) -> None:
         """Load the new files of a folder of CSV files, or of a table of their lines."""
-        batch = self._files.next_batch()
+        batch = self._ledger.next_batch()
         is_bad = F.col("outcome") != LOADED
-        parsed = parse_order_lines(_new_lines(self._spark, source, self._files))
-        parsed = materialize(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
-        self._orders.append(batch, parsed.where(~is_bad))
-        self._quarantine.append(batch, parsed.where(is_bad))
-        self._files.append(batch, parsed.select("file_name").distinct())
+        with self._ledger.new_lines(source) as lines:
+            parsed = parse_order_lines(lines)
+            parsed = materialize(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
+            self._orders.append(batch, parsed.where(~is_bad))
+            self._quarantine.append(batch, parsed.where(is_bad))
 
     def orders(self) -> DataFrame:
         """The typed order table."""
-        return self._orders.read(before=self._files.next_batch())
+        return self._orders.read(before=self._ledger.next_batch())
 
     def quarantined(self) -> DataFrame:
         """Each unreadable line with its file, its original text and the reason as ``outcome``."""
-        return self._quarantine.read(before=self._files.next_batch())
+        return self._quarantine.read(before=self._ledger.next_batch())
 
     def outcomes(self) -> DataFrame:
         """Every line of both tables with its ``outcome``; only loaded lines have order values."""
-        loaded = self.orders().select(
-            "line_id", "file_name", F.lit(LOADED).alias("outcome"), *ORDER_TYPES
-        )
-        return loaded.unionByName(self.quarantined().drop("line_text"), allowMissingColumns=True)
+        loaded = self.orders().withColumn("outcome", F.lit(LOADED))
+        lines = loaded.unionByName(self.quarantined(), allowMissingColumns=True)
+        return lines.select("line_id", "file_name", "outcome", *ORDER_TYPES)
 
 
 class FileQualityGate:
     """Audits each file on its own and admits or holds all of its records."""
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = PASS_SCORE):
-        self._spark = spark
         self._threshold = threshold
         self._admitted = BatchTable(spark, f"{folder}/admitted_orders", _FILE_ORDERS)
         self._held = BatchTable(spark, f"{folder}/held_orders", _FILE_ORDERS)
         self._verdicts = BatchTable(spark, f"{folder}/file_verdicts", _VERDICTS)
+        self._ledger = _Ledger(spark, f"{folder}/judged_files")
 
     def inspect(self, source: DataFrame | str) -> None:
         """Judge the new files of a folder of CSV files, or of a table of their lines."""
-        batch = self._verdicts.next_batch()
-        lines = _new_lines(self._spark, source, self._verdicts)
-        parsed = materialize(parse_order_lines(lines).drop("line_text"))
-        verdicts = materialize(with_score(_audit_files(lines, parsed), self._threshold))
+        batch = self._ledger.next_batch()
+        with self._ledger.new_lines(source) as lines:
+            parsed = materialize(parse_order_lines(lines).drop("line_text"))
+            verdicts = materialize(with_score(_audit_files(lines, parsed), self._threshold))
 
-        records = parsed.where(F.col("outcome") == LOADED)
-        for table, status in ((self._admitted, PASS), (self._held, FAIL)):
-            judged = verdicts.where(F.col("status") == status)
-            table.append(batch, records.join(judged, "file_name", "left_semi"))
-        self._verdicts.append(batch, verdicts)
+            records = parsed.where(F.col("outcome") == LOADED)
+            for table, status in ((self._admitted, PASS), (self._held, FAIL)):
+                judged = verdicts.where(F.col("status") == status)
+                table.append(batch, records.join(judged, "file_path", "left_semi"))
+            self._verdicts.append(batch, verdicts)
 
     def verdicts(self) -> DataFrame:
         """Each file's counts, score and status. A file without records fails."""
-        return self._verdicts.read()
+        return self._verdicts.read(before=self._ledger.next_batch()).drop("file_path")
 
     def admitted(self) -> DataFrame:
         """The records of the files that passed."""
-        return self._admitted.read(before=self._verdicts.next_batch())
+        return self._admitted.read(before=self._ledger.next_batch())
 
     def held(self) -> DataFrame:
         """The records of the files that failed."""
-        return self._held.read(before=self._verdicts.next_batch())
+        return self._held.read(before=self._ledger.next_batch())
 
 
-def _new_lines(spark: SparkSession, source: DataFrame | str, handled: BatchTable) -> DataFrame:
-    lines = read_file_lines(spark, source) if isinstance(source, str) else source
-    return lines.join(handled.read(), "file_name", "left_anti")
+def _compare_files(lines: DataFrame, handled: DataFrame) -> DataFrame:
+    """One row per file with its ``checksum``, and whether its path and its lines are known."""
+    line_hash = F.xxhash64(F.coalesce("line_text", F.lit(""))).cast("decimal(28,0)")
+    found = lines.groupBy(*FILE).agg(F.sum(line_hash).cast(TEXT).alias("checksum"))
+    matches = {
+        "known_path": ["file_path"],
+        "same_file": ["file_path", "checksum"],
+        "same_name": ["file_name", "checksum"],
+    }
+    for flag, keys in matches.items():
+        known = handled.select(*keys, F.lit(True).alias(flag)).distinct()
+        found = found.join(known, keys, "left")
+    return found.fillna(False).withColumn("known_lines", F.col("same_file") | F.col("same_name"))
 
 
 def _audit_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     is_record = F.col("outcome") == LOADED
     transactions = F.count_distinct(F.when(is_record, F.struct(*TRANSACTION_KEY)))
-    counts = parsed.groupBy("file_name").agg(
+    counts = parsed.groupBy(*_SOURCE).agg(
         F.count_if(~is_record).alias("unreadable_lines"),
         F.count_if(is_record).alias("total_records"),
         F.count_if(is_record & is_missing()).alias("missing_rows"),
@@ -109,7 +169,7 @@ def _audit_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     # A file of nothing but headers and empty lines gets a verdict too.
     return (
-        counts.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
-        .groupBy("file_name")
+        counts.unionByName(lines.select(*_SOURCE).distinct(), allowMissingColumns=True)
+        .groupBy(*_SOURCE)
         .agg(*totals(["unreadable_lines", *AUDIT_COUNTS]))
     )

@@ -1,15 +1,24 @@
 """Reading depots' CSV order files line by line, so that a bad line spoils no other."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens import files
 from orderlens.functions.columns import any_of, named
 from orderlens.operators.ranking import with_running_totals
-from orderlens.schema import DATE, DISCOUNT, LONG, ORDER_TYPES, PRICE, TEXT
+from orderlens.schema import DATE, DISCOUNT, LONG, ORDER_TYPES, PRICE, TEXT, schema_of
 from orderlens.sources.datasets import CSV_DIALECT
+from orderlens.sources.tables import empty_table
 
 LOADED = "loaded"
+# The columns that say which file a line is from.
+FILE = ("file_path", "file_name", "stamp")
 
+_LINES = schema_of(**dict.fromkeys(FILE, TEXT), line_id=LONG, line_text=TEXT)
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _HEADER = r"(?i)\Aorder_id,"
 # Spark's CSV parser forgives stray quotes and short records, so the shape is checked first.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -25,18 +34,37 @@ _SPELLINGS = {
 }
 
 
-def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files in a folder, with ``line_id`` counting from 1 in each file."""
-    lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILE`` columns of every file under a folder, without reading any.
+
+    ``file_name`` is the path inside the folder, and ``stamp`` changes with a file's size or date.
+    As always in Spark, empty files and names that start with a dot or underscore do not count.
+    """
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.select(*_file_columns(spark, folder))
+
+
+def read_file_lines(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None
+) -> DataFrame:
+    """The lines of all files under a folder, or of those whose ``file_path`` is in ``only``.
+
+    Files may be compressed. Their extension does not matter otherwise, so that none is passed over
+    in silence. ``line_id`` counts from 1 in each file.
+    """
+    if only is not None and not only:
+        return empty_table(spark, _LINES)
+    paths = [folder] if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(
+        *_file_columns(spark, folder),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
     numbered = with_running_totals(
-        lines, ["block", "position"], {"line_id": F.lit(1)}, within=["file_name"]
+        lines, ["block", "position"], {"line_id": F.lit(1)}, within=["file_path"]
     )
-    return numbered.select("line_id", "file_name", "line_text")
+    return numbered.select(*_LINES.names)
 
 
 def is_record_line() -> Column:
@@ -68,6 +96,15 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("outcome", outcome).select(*lines.columns, "outcome", *named(values))
 
 
+def _file_columns(spark: SparkSession, folder: str) -> list[Column]:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    prefix = f"{files.absolute(spark, folder).rstrip('/')}/"
+    inside = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    name = F.coalesce(inside, F.substring_index(path, "/", -1))
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return named(dict(zip(FILE, [path, name, F.concat_ws("@", "_metadata.file_size", modified)])))
+
+
 def _field(name: str) -> Column:
     text = F.col("fields")[name]
     return F.nullif(text, F.lit("NaN")) if ORDER_TYPES[name] in (PRICE, DISCOUNT) else text

@@ -130,9 +130,10 @@ def test_each_line_gets_its_own_outcome(spark):
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure, as_if_large):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    names = ["a b+c%20.csv", "é.CSV"]
-    for name in [*names, "notes.txt"]:
+    names = ["a b+c%20.csv", "orders.txt", "é.CSV"]
+    for name in names:
         (tmp_path / name).write_bytes(b"".join(b"line %d\r\n" % n for n in range(1, 1001)))
-    assert sorted(tuples(read_file_lines(spark, str(tmp_path)))) == [
+    lines = read_file_lines(spark, str(tmp_path))
+    assert sorted(tuples(lines, "line_id", "file_name", "line_text")) == [
         (n, name, f"line {n}") for n in range(1, 1001) for name in names
     ]
