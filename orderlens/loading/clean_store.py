@@ -28,7 +28,8 @@ class CleanOrderStore:
         """Merge one batch of raw orders, touching only the transactions that it holds."""
         batch = self._loaded.next_batch()
         usable = usable_orders(raw).select(*RAW_ORDERS.names, F.lit(1).alias("times_seen"))
-        with cached(self._loaded.unseen(usable, before=batch)) as fresh:
+        unseen = self._loaded.unseen(usable, before=batch).dropDuplicates(["row_id"])
+        with cached(unseen) as fresh:
             if not fresh.isEmpty():
                 self._clean.merge(batch, fresh, _combine)
                 self._loaded.append(batch, fresh)

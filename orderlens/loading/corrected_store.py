@@ -15,7 +15,7 @@ from orderlens.repair.corrections import (
 from orderlens.schema import LONG, RAW_ORDERS, REVENUE, TABLES, TEXT, schema_of
 from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.tables import empty_table
-from orderlens.workspace import materialize
+from orderlens.workspace import materialize, scratch_scope
 
 _CORRECTIONS = TABLES["order_corrections"]
 _GROUP = ("month", "region")
@@ -26,7 +26,7 @@ class CorrectedOrderStore:
     """A copy of the order table. Corrections may come in any order, in any batches, and twice.
 
     Each row remembers the correction that set it, and a deleted row stays behind as a hidden
-    marker, so an older correction that arrives late changes nothing.
+    marker, so neither an older correction nor the original order changes it by arriving late.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,22 +35,20 @@ class CorrectedOrderStore:
             spark, f"{folder}/quarantined_corrections", _CORRECTIONS, ["correction_id"]
         )
 
-    def initialize(self, raw: DataFrame) -> None:
-        """Store the uncorrected orders, unless that has been done."""
-        if self._orders.next_batch() == 0:
-            no_corrections = empty_table(raw.sparkSession, _CORRECTIONS)
-            self._orders.append(0, no_corrections.unionByName(raw, allowMissingColumns=True))
+    def add_orders(self, raw: DataFrame) -> None:
+        """Store, as uncorrected, the orders whose ``row_id`` the table does not know yet."""
+        batch = self._orders.next_batch()
+        no_corrections = empty_table(raw.sparkSession, _CORRECTIONS)
+        versions = no_corrections.unionByName(raw, allowMissingColumns=True)
+        self._orders.append(batch, self._orders.unseen(versions, before=batch))
 
     def apply(self, corrections: DataFrame) -> None:
         """Merge upserts and deletes, and quarantine corrections of any other type."""
-        batch = self._orders.next_batch()
-        if batch == 0:
-            raise RuntimeError("Initialize the store before applying corrections")
         corrections = corrections.select(*_CORRECTIONS.names)
         unknown = corrections.where(~is_applicable())
         self._quarantine.insert_new(self._quarantine.next_batch(), unknown)
         self._orders.merge(
-            batch,
+            self._orders.next_batch(),
             corrections.where(is_applicable()),
             lambda stored, newer: latest_versions(stored.unionByName(newer)),
         )
@@ -70,47 +68,48 @@ class RevenueSummaryStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = schema_of(month=TEXT, region=TEXT, clean_rows=LONG, revenue=REVENUE)
-        self._original = BatchTable(spark, f"{folder}/monthly_revenue_as_published", schema)
+        self._original = BatchTable(spark, f"{folder}/monthly_revenue_as_published", schema, _GROUP)
         self._summary = BatchTable(spark, f"{folder}/monthly_revenue", schema, _GROUP)
 
-    def initialize(self, raw: DataFrame) -> None:
-        """Store the figures of the uncorrected orders, unless that has been done."""
-        if self._summary.next_batch() == 0:
-            entries = _entries(clean_orders(raw), sign=1)
-            self._original.append(0, entries.groupBy(*_GROUP).agg(*totals(_FIGURES)))
-            self._summary.append(0, self._original.read())
-
     def restate(self, raw: DataFrame, corrections: DataFrame) -> None:
         """Upsert the figures that differ once all of ``corrections`` apply; drop emptied groups.
 
-        The figures are the original ones plus the effect of the whole correction log, never the
-        current ones plus an increment. Applying the same log again therefore writes nothing.
+        The figures are those of ``raw`` as it is now plus the effect of the whole correction log
+        on it, never the current ones plus an increment. So orders that have come since the last
+        run count, and applying the same log to the same orders again writes nothing.
         """
-        self.initialize(raw)
-        changes = materialize(clean_changes(raw, corrections))
-        restated = (
-            self._original.read()
-            .unionByName(_entries(changed_rows(changes, "old"), sign=-1))
-            .unionByName(_entries(changed_rows(changes, "new"), sign=1))
-        )
-        moved = materialize(
-            _compare(self.read(), restated)
-            .where((F.col("new_rows") != F.col("old_rows")) | (F.col("revenue_change") != 0))
-            .withColumnsRenamed({"new_rows": "clean_rows", "new_revenue": "revenue"})
-        )
-        if not moved.isEmpty():
-            emptied = F.col("clean_rows") == 0
-            self._summary.upsert(self._summary.next_batch(), moved, delete_where=emptied)
+        with scratch_scope(raw.sparkSession):
+            _bring_up_to_date(self._original, _entries(clean_orders(raw), sign=1))
+            if self._summary.next_batch() == 0:
+                self._summary.append(0, self._original.read())
+
+            changes = materialize(clean_changes(raw, corrections))
+            restated = (
+                self._original.read()
+                .unionByName(_entries(changed_rows(changes, "old"), sign=-1))
+                .unionByName(_entries(changed_rows(changes, "new"), sign=1))
+            )
+            _bring_up_to_date(self._summary, restated)
 
     def read(self) -> DataFrame:
         """The current figures."""
         return self._summary.read()
 
     def movements(self) -> DataFrame:
-        """The figures as first published beside the current ones."""
+        """The figures of the uncorrected orders beside the current ones."""
         return _compare(self._original.read(), self.read())
 
 
+def _bring_up_to_date(figures: BatchTable, entries: DataFrame) -> None:
+    moved = materialize(
+        _compare(figures.read(), entries)
+        .where((F.col("new_rows") != F.col("old_rows")) | (F.col("revenue_change") != 0))
+        .withColumnsRenamed({"new_rows": "clean_rows", "new_revenue": "revenue"})
+    )
+    if not moved.isEmpty():
+        figures.upsert(figures.next_batch(), moved, delete_where=F.col("clean_rows") == 0)
+
+
 def _entries(clean: DataFrame, sign: int) -> DataFrame:
     return clean.where(F.isnotnull("order_date")).select(
         *_GROUP, F.lit(sign).alias("clean_rows"), (sign * F.col("revenue")).alias("revenue")

@@ -48,7 +48,7 @@ def merge_corrections(
 ) -> DataFrame:
     """Apply fixes, additions and removals to a stored copy of the order table."""
     store = CorrectedOrderStore(spark, output_folder(spark, output_dir))
-    store.initialize(read_raw(spark, data_dir))
+    store.add_orders(read_raw(spark, data_dir))
     store.apply(read_table(spark, data_dir, "order_corrections"))
     return store.read()
 

@@ -1,18 +1,29 @@
 """Loads that are split up, repeated, reordered or stopped must end like one plain load."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
 
+from orderlens.loading import order_files
 from orderlens.loading.clean_store import CleanOrderStore
 from orderlens.loading.corrected_store import CorrectedOrderStore, RevenueSummaryStore
-from orderlens.loading.order_files import FileQualityGate, OrderFileStore
+from orderlens.loading.order_files import ChangedFilesError, FileQualityGate, OrderFileStore
 from orderlens.plans import loading, loading_sql
 from orderlens.quality.cleaning import clean_orders
 from orderlens.repair.corrections import apply_changes
 from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.conform import select_export_columns
-from tests.support import Stopped, assert_matches_sql, frame, order, stop_at_call, tuples, unordered
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    frame,
+    order,
+    stop_at_call,
+    tuples,
+    unordered,
+    write_tables,
+)
 
 
 def stored_files(folder):
@@ -43,19 +54,36 @@ def test_clean_store_absorbs_overlaps_repeats_and_stops(
     assert_matches_sql(stored, awkward_dir, loading_sql.LOAD_CLEAN_ORDERS)
 
 
+def test_a_row_that_comes_twice_in_one_batch_is_seen_once(spark, tmp_path):
+    store = CleanOrderStore(spark, str(tmp_path))
+    store.load(frame(spark, [order(1), order(1), order(2, order_id="O1")]))
+    assert tuples(store.read(), "row_id", "times_seen") == [(1, 2)]
+
+
+def test_orders_that_came_since_the_last_run_count(spark, tmp_path):
+    delete = dict(correction_id=1, row_id=2, issued_at=datetime(2025, 1, 1), change_type="delete")
+    grown = [order(1), order(2, unit_price=500), order(3, unit_price=70)]
+    for raw, corrections in ((grown[:1], []), (grown, [delete])):
+        data_dir = write_tables(tmp_path, {"raw_orders": raw, "order_corrections": corrections})
+        merged = loading.merge_corrections(spark, data_dir, f"{tmp_path}/out")
+        restated = loading.restate_monthly_revenue(spark, data_dir, f"{tmp_path}/out")
+    assert sorted(tuples(merged, "row_id", "unit_price")) == [(1, 10), (3, 70)]
+    assert tuples(restated) == [("2024-01", "North", 3, 2, 580, 80, -500)]
+
+
 def test_corrections_may_come_in_any_order_and_twice(
     spark, awkward, awkward_dir, tmp_path, monkeypatch
 ):
     newest_first = sorted(awkward["order_corrections"], key=lambda c: c["issued_at"], reverse=True)
     batches = [newest_first[:120], newest_first[120:250], newest_first[250:], newest_first[::2]]
     store = CorrectedOrderStore(spark, str(tmp_path))
-    store.initialize(frame(spark, awkward["raw_orders"]))
+    store.add_orders(frame(spark, awkward["raw_orders"]))
 
     stop_at_call(monkeypatch, BatchTable, "merge", call=1)
     with pytest.raises(Stopped):
         store.apply(frame(spark, batches[1], "order_corrections"))
     for batch in batches:
-        store.initialize(frame(spark, awkward["raw_orders"]))
+        store.add_orders(frame(spark, awkward["raw_orders"]))
         store.apply(frame(spark, batch, "order_corrections"))
 
     assert_matches_sql(store.read(), awkward_dir, loading_sql.MERGE_CORRECTIONS)
@@ -67,7 +95,7 @@ def test_corrections_may_come_in_any_order_and_twice(
 def test_the_change_set_turns_the_old_export_into_the_new(spark, awkward, awkward_dir, tmp_path):
     raw = frame(spark, awkward["raw_orders"])
     store = CorrectedOrderStore(spark, str(tmp_path))
-    store.initialize(raw)
+    store.add_orders(raw)
     store.apply(frame(spark, awkward["order_corrections"], "order_corrections"))
     old, new = (select_export_columns(clean_orders(orders)) for orders in (raw, store.read()))
 
@@ -150,3 +178,49 @@ def test_a_folder_of_csv_files_is_loaded(spark, tmp_path):
         ("second.csv", 2, "bad_shape", None),
         ("second.csv", 4, "loaded", 1.5),
     ]
+
+
+@pytest.mark.parametrize(
+    "loader, load, stored",
+    [
+        (OrderFileStore, OrderFileStore.load, OrderFileStore.orders),
+        (FileQualityGate, FileQualityGate.inspect, FileQualityGate.admitted),
+    ],
+)
+def test_every_file_is_handled_once_or_refused(spark, tmp_path, monkeypatch, loader, load, stored):
+    def write(name, *order_ids):
+        text = "".join(f"{order_id},,C1,Mouse,North,2,1.50,,\n" for order_id in order_ids).encode()
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+
+    def read_and_note(spark, folder, only):
+        files_read.append(sorted(path.rpartition("/")[2] for path in only))
+        return read_file_lines(spark, folder, only)
+
+    files_read, read_file_lines = [], order_files.read_file_lines
+    monkeypatch.setattr(order_files, "read_file_lines", read_and_note)
+    store = loader(spark, f"{tmp_path}/out")
+
+    write("d1/orders.csv", "A")
+    write("d1/packed [1].csv.gz", "B")
+    write("d1/depot=2/orders.csv", "C")
+    load(store, f"{tmp_path}/d1")
+
+    write("d2/orders.csv", "D")
+    write("d2/depot=2/orders.csv", "C")
+    load(store, f"{tmp_path}/d2")
+    load(store, f"{tmp_path}/d2")
+
+    write("d1/orders.csv", "A", "grown")
+    write("d1/later.txt", "E")
+    with pytest.raises(ChangedFilesError, match="d1/orders.csv"):
+        load(store, f"{tmp_path}/d1")
+
+    assert files_read[2:] == [[], ["later.txt", "orders.csv"]]
+    assert sorted(tuples(stored(store), "order_id", "file_name")) == [
+        ("A", "orders.csv"),
+        ("B", "packed [1].csv.gz"),
+        ("C", "depot=2/orders.csv"),
+        ("D", "orders.csv"),
+        ("E", "later.txt"),
+    ]
