@@ -81,8 +81,10 @@ def resubmitted_orders(raw: DataFrame, within_days: int = REENTRY_DAYS) -> DataF
     Clean rows of one purchase all have different order IDs, so only the direct predecessor has
     to be looked at.
     """
-    comparable = drop_incomplete(usable_orders(raw), ["order_id", "order_date", "product"])
-    clean = materialize(keep_first(comparable.drop("region", "status")))
+    comparable = drop_incomplete(usable_orders(raw), ["order_id", "product"])
+    # Copies can differ in their date, so undated rows may go only once the first is chosen.
+    firsts = keep_first(comparable.drop("region", "status"))
+    clean = materialize(drop_incomplete(firsts, ["order_date"]))
     arrival = ["order_date", "row_id"]
     return (
         with_previous(clean, PURCHASE_KEY, order=arrival, columns=arrival)

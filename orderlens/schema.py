@@ -16,6 +16,8 @@ DISCOUNT = T.DecimalType(3, 2)
 REVENUE = T.DecimalType(38, 4)
 PERCENT = T.DecimalType(38, 1)
 
+# The statuses that an order can have.
+STATUSES = ("Cancelled", "Completed", "Pending")
 # An order is incomplete without any of these.
 REQUIRED_COLUMNS = ("customer_id", "unit_price", "region")
 # A clean order has both above zero.
@@ -67,7 +69,13 @@ TABLES = {
     ),
     "crm_orders": schema_of(order_id=TEXT, customer_id=TEXT),
     "crm_accounts": schema_of(
-        record_id=LONG, customer_id=TEXT, valid_from=DATE, email=TEXT, phone=TEXT, postal_code=TEXT
+        record_id=LONG,
+        customer_id=TEXT,
+        valid_from=DATE,
+        account_name=TEXT,
+        email=TEXT,
+        phone=TEXT,
+        postal_code=TEXT,
     ),
     "billing_reviews": schema_of(
         review_id=LONG, row_id=LONG, reviewed_at=TIMESTAMP, double_billed=INT

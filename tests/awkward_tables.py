@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from orderlens.schema import ORDER_COLUMNS
+from tests import support
 
 LONG_NAME = 'Panel 32", "wide"\\\r\n' * 300
 PRODUCTS = ["Mouse", "Mouse", "Mouse", "Café Lamp", "Cafe\u0301 Lamp", "Hub, 7-port", "mouse "]
@@ -25,6 +26,13 @@ DISCOUNTS = ["0", "0", "0.25", "0.30", "0.50", "1", "1.50", "-0.10", None]
 DAYS = [date(2024, 6, 24) + timedelta(n) for n in (0, 0, 1, 3, 6, 7, 10, 14, 27, 28, 34, 99, 105)]
 DAYS += [date(2023, 6, 30), date(2023, 12, 31), date(2024, 2, 29), date(1999, 1, 1), None]
 
+# A transaction whose clean row has no date, its dated copy, and the same purchase a day later.
+UNDATED_FIRST_ROW = [
+    support.order(3001, order_id="A", customer_id="C99", order_date=None),
+    support.order(3002, order_id="A", customer_id="C99", order_date=date(2024, 1, 15)),
+    support.order(3003, order_id="B", customer_id="C99", order_date=date(2024, 1, 16)),
+]
+
 BROKEN_LINES = [
     None,
     "",
@@ -133,7 +141,8 @@ def _orders(rng, count):
 
 def _raw_orders(rng):
     row_ids = rng.sample(range(-50, 3000), 700)
-    return [{"row_id": row_id, **order} for row_id, order in zip(row_ids, _orders(rng, 700))]
+    drawn = [{"row_id": row_id, **order} for row_id, order in zip(row_ids, _orders(rng, 700))]
+    return [*drawn, *UNDATED_FIRST_ROW]
 
 
 def _with_redeliveries(rng, rows):
@@ -211,6 +220,7 @@ def _account(rng, record_id):
         "record_id": record_id,
         "customer_id": rng.choice([rng.choice(CUSTOMERS) or "", f"K{rng.randrange(200)}"]),
         "valid_from": rng.choice(DAYS),
+        "account_name": f"Firm {number}" if number % 5 else None,
         "email": rng.choice(emails),
         "phone": rng.choice(phones),
         "postal_code": rng.choice(["12345", " 12399 ", "12", "1", "\t12345", "90000", "555", None]),
