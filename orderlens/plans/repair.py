@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from orderlens.plans.job import job, read_clean, read_raw
 from orderlens.quality.audit import audit_counts, with_score
 from orderlens.repair import accounts, invalid, missing, spelling
-from orderlens.schema import ORDER_COLUMNS
+from orderlens.schema import ORDER_COLUMNS, STATUSES
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import read_table
-from orderlens.workspace import materialize, output_folder
+from orderlens.workspace import materialize, output_folder, scratch_scope
 
 
 @job
@@ -89,7 +89,7 @@ def review_zero_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List re-cased or padded customers, regions and statuses with their usual spelling."""
-    return spelling.spelling_variants(read_raw(spark, data_dir))
+    return spelling.spelling_variants(read_raw(spark, data_dir), _master_lists(spark, data_dir))
 
 
 @job
@@ -105,8 +105,10 @@ def standardize_orders(
 ) -> DataFrame:
     """Store the orders with misspelt products, customers, regions and statuses put right."""
     price_list = read_table(spark, data_dir, "price_list")
-    orders = spelling.standardize_orders(read_raw(spark, data_dir), price_list)
-    return write_dataset(orders, f"{output_folder(spark, output_dir)}/standardized_orders")
+    masters = _master_lists(spark, data_dir)
+    with scratch_scope(spark):
+        orders = spelling.standardize_orders(read_raw(spark, data_dir), price_list, masters)
+        return write_dataset(orders, f"{output_folder(spark, output_dir)}/standardized_orders")
 
 
 @job
@@ -114,3 +116,11 @@ def merge_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the accounts that belong to one firm and credit their revenue to it."""
     crm_accounts = read_table(spark, data_dir, "crm_accounts")
     return accounts.merge_customer_accounts(crm_accounts, read_clean(spark, data_dir))
+
+
+def _master_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "customer_id": read_table(spark, data_dir, "crm_accounts"),
+        "region": read_table(spark, data_dir, "postal_zones"),
+        "status": spark.range(1).select(F.explode(F.lit(list(STATUSES))).alias("status")),
+    }

@@ -12,6 +12,7 @@ from orderlens.plans.shared_sql import (
     rounded_ratio,
     total,
 )
+from orderlens.schema import STATUSES
 
 _BUYERS = """buyers AS (
     SELECT order_id, count(DISTINCT customer_id) AS candidates,
@@ -111,11 +112,17 @@ SELECT * EXCLUDE order_date REPLACE (refund::DOUBLE AS refund) FROM matched
 """
 
 REVENUE_AFTER_RETURNS = f"""
-WITH {CLEAN}, {_MATCHED_RETURNS}
+WITH {CLEAN}, {_MATCHED_RETURNS},
+capped AS (
+    SELECT m.*, least(returned_units, greatest(0, s.quantity + returned_units - sum(returned_units)
+            OVER (PARTITION BY sale_row_id ORDER BY m.order_date, m.row_id)))::BIGINT
+        * s.unit_price * (1 - s.discount) AS granted
+    FROM matched AS m LEFT JOIN clean AS s ON s.row_id = sale_row_id)
 SELECT {MONTH} AS month, {total()}::DOUBLE AS revenue, count(row_id) AS "returns",
-    count(row_id) - count(sale_row_id) AS unmatched_returns, {total("refund")}::DOUBLE AS refunds,
-    ({total()} - {total("refund")})::DOUBLE AS net_revenue
-FROM (SELECT order_date, revenue FROM clean UNION ALL BY NAME FROM matched)
+    count(row_id) - count(sale_row_id) AS unmatched_returns, {total("granted")}::DOUBLE AS refunds,
+    {total("refund - granted")}::DOUBLE AS excess_refunds,
+    ({total()} - {total("granted")})::DOUBLE AS net_revenue
+FROM (SELECT order_date, revenue FROM clean UNION ALL BY NAME FROM capped)
 WHERE order_date IS NOT NULL GROUP BY ALL
 """
 
@@ -124,22 +131,32 @@ WITH {CLEAN},
 zeros AS (
     SELECT * FROM raw_orders WHERE quantity = 0
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY row_id) = 1)
-SELECT z.row_id, z.customer_id, z.product, p.row_id AS purchase_row_id,
-    (z.order_date - p.order_date)::INT AS days_after,
-    CASE WHEN z.customer_id IS NULL OR z.order_date IS NULL THEN 'unknown'
-        WHEN days_after <= 7 THEN 'giveaway' ELSE 'error' END AS verdict
-FROM zeros AS z LEFT JOIN clean AS p
-    ON p.customer_id = z.customer_id AND p.order_date <= z.order_date
-QUALIFY row_number() OVER (PARTITION BY z.row_id ORDER BY p.order_date DESC, p.row_id DESC) = 1
+SELECT z.row_id, order_id, customer_id, z.product,
+    CASE WHEN p.product = z.product THEN 'entered_again'
+        WHEN z.unit_price = 0 OR z.discount = 1 THEN 'free_of_charge'
+        WHEN p.row_id IS NOT NULL THEN 'with_a_purchase' END AS evidence,
+    p.row_id AS evidence_row_id,
+    CASE WHEN evidence = 'entered_again' THEN 'error' WHEN evidence IS NULL THEN 'unknown'
+        ELSE 'giveaway' END AS verdict
+FROM zeros AS z LEFT JOIN clean AS p USING (order_id, customer_id, order_date)
+QUALIFY row_number() OVER (
+    PARTITION BY z.row_id ORDER BY (p.product = z.product) IS NOT TRUE, p.row_id) = 1
 """
 
+_TIDY = r"trim(regexp_replace(variant, '[\x20\x09-\x0D\x{A0}]+', ' ', 'g'), ' ')"
 SPELLING_VARIANTS = f"""
-SELECT column_name, variant, count(*) AS records,
-    first_value(variant) OVER (
-        PARTITION BY column_name, {_folded("variant")} ORDER BY count(*) DESC, variant)
-        AS usual_spelling
-FROM raw_orders UNPIVOT (variant FOR column_name IN (customer_id, region, status))
-GROUP BY column_name, variant QUALIFY variant <> usual_spelling
+WITH spellings AS (
+    SELECT column_name, variant, count(row_id) AS records, bool_or(row_id IS NULL) AS listed
+    FROM (SELECT column_name, variant, row_id
+          FROM raw_orders UNPIVOT (variant FOR column_name IN (customer_id, region, status))
+          UNION ALL SELECT 'customer_id', customer_id, NULL FROM crm_accounts
+          UNION ALL SELECT 'region', region, NULL FROM postal_zones
+          UNION ALL SELECT 'status', unnest({list(STATUSES)}), NULL)
+    GROUP BY ALL)
+SELECT column_name, variant, records, first_value(variant) OVER (
+        PARTITION BY column_name, lower({_TIDY})
+        ORDER BY NOT listed, variant <> {_TIDY}, records DESC, variant) AS usual_spelling
+FROM spellings QUALIFY variant <> usual_spelling AND NOT listed
 """
 
 MERGE_CUSTOMER_ACCOUNTS = f"""

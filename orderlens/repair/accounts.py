@@ -24,14 +24,12 @@ def merge_customer_accounts(crm_accounts: DataFrame, clean: DataFrame) -> DataFr
     customers = materialize(
         crm_accounts.select("customer_id")
         .distinct()
-        .join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .join(components.toDF("customer_id", "firm_id"), "customer_id", "left")
         .join(revenue_per_customer(clean), "customer_id", "left")
-        .withColumn("component", F.coalesce("component", "customer_id"))
+        .withColumn("firm_id", F.coalesce("firm_id", "customer_id"))
     )
-    firms = summarize_groups(
-        customers, ["component"], firm_id=F.min("customer_id"), firm_revenue=total("revenue")
-    )
-    return join_groups(customers, firms, ["component"], spread_by="customer_id").select(
+    firms = summarize_groups(customers, ["firm_id"], firm_revenue=total("revenue"))
+    return join_groups(customers, firms, ["firm_id"], spread_by="customer_id").select(
         "customer_id", "firm_id", F.col(GROUP_ROWS).alias("accounts"), "firm_revenue"
     )
 

@@ -2,39 +2,46 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import net_revenue, totals
-from orderlens.functions.predicates import is_missing
 from orderlens.operators.asof import as_of_join
 from orderlens.operators.dedup import keep_first
-from orderlens.operators.joins import KeyFilter
+from orderlens.operators.joins import KeyFilter, lookup
 from orderlens.quality.cleaning import clean_orders
 from orderlens.sources.conform import with_month
 from orderlens.workspace import materialize
 
+PRICE_TOLERANCE = Decimal("0.1")
+
 _HALF_CENT = Decimal("0.005")
+_SALE = ("sale_row_id", "sale_order_date", "sale_quantity", "sale_unit_price", "sale_discount")
 
 
-def correct_prices(
-    raw: DataFrame, price_list: DataFrame, tolerance: Decimal = Decimal("0.1")
-) -> DataFrame:
-    """Orders priced at zero or less or too far from the list, and the effect of repricing them.
+def price_finding(tolerance: Decimal = PRICE_TOLERANCE) -> Column:
+    """What is wrong with ``unit_price`` beside its ``list_price``, or null if nothing is.
 
     Half a cent is allowed beyond the tolerance, because prices are rounded to cents.
     """
     price, listed = F.col("unit_price"), F.col("list_price")
-    finding = (
+    return (
         F.when(price <= 0, "non_positive")
         .when(price < listed * (1 - tolerance) - _HALF_CENT, "below_list")
         .when(price > listed * (1 + tolerance) + _HALF_CENT, "above_list")
     )
+
+
+def correct_prices(
+    raw: DataFrame, price_list: DataFrame, tolerance: Decimal = PRICE_TOLERANCE
+) -> DataFrame:
+    """Orders priced at zero or less or too far from the list, and the effect of repricing them."""
+    price, listed = F.col("unit_price"), F.col("list_price")
     priced = raw.join(price_list, "product").select(
         "row_id",
         "product",
         price,
-        finding.alias("finding"),
+        price_finding(tolerance).alias("finding"),
         listed.alias("corrected_price"),
         net_revenue(unit_price=listed - price).alias("revenue_change"),
     )
@@ -47,18 +54,8 @@ def match_returns(raw: DataFrame) -> DataFrame:
     A return is a transaction with a negative quantity. It is refunded at the sale's own price and
     discount. The return's order columns are kept.
     """
-    bought = ["customer_id", "product"]
-    returns = materialize(keep_first(raw.where(F.col("quantity") < 0)))
-    sales = clean_orders(KeyFilter(returns, bought).narrow(raw)).select(
-        *bought,
-        "order_date",
-        *[
-            F.col(name).alias(f"sale_{name}")
-            for name in ("row_id", "order_date", "quantity", "unit_price", "discount")
-        ],
-    )
     units = F.try_subtract(F.lit(0), "quantity")
-    return as_of_join(returns, sales, bought, "order_date", tie_break="sale_row_id").select(
+    return _returns_with_sales(raw).select(
         *raw.columns,
         units.alias("returned_units"),
         "sale_row_id",
@@ -71,51 +68,75 @@ def match_returns(raw: DataFrame) -> DataFrame:
 def revenue_after_returns(raw: DataFrame) -> DataFrame:
     """Each month's clean revenue less the refunds of the returns dated in that month.
 
-    A return without a sale to price it by is counted as unmatched and refunds nothing.
+    All returns of a sale together are refunded no more units than it had, the earliest first. What
+    they claim beyond that is shown as ``excess_refunds`` and stays out of ``net_revenue``. A return
+    without a sale to price it by is counted as unmatched and refunds nothing.
     """
-    sales = clean_orders(raw).select("month", "revenue")
-    returns = with_month(match_returns(raw)).select(
-        "month",
-        F.lit(1).alias("returns"),
-        F.isnull("sale_row_id").cast("int").alias("unmatched_returns"),
-        F.col("refund").alias("refunds"),
+    claims = (
+        with_month(_returns_with_sales(raw))
+        .groupBy("month", *_SALE)
+        .agg(
+            F.count("*").alias("returns"),
+            F.count_if(F.isnull("sale_row_id")).alias("unmatched_returns"),
+            F.sum(-F.col("quantity").cast("decimal(20,0)")).alias("units"),
+        )
+    )
+    claimed_so_far = F.sum("units").over(Window.partitionBy("sale_row_id").orderBy("month"))
+    excess = F.least("units", F.greatest(claimed_so_far - F.col("sale_quantity"), F.lit(0)))
+    units = {"refunds": F.col("units") - excess, "excess_refunds": excess}
+    returns = claims.withColumns(
+        {name: net_revenue(n, "sale_unit_price", "sale_discount") for name, n in units.items()}
     )
     return (
-        sales.unionByName(returns, allowMissingColumns=True)
+        returns.unionByName(clean_orders(raw).select("month", "revenue"), allowMissingColumns=True)
         .groupBy("month")
-        .agg(*totals(["revenue", "returns", "unmatched_returns", "refunds"]))
+        .agg(*totals(["revenue", "returns", "unmatched_returns", *units]))
         .where(F.isnotnull("month"))
         .withColumn("net_revenue", F.col("revenue") - F.col("refunds"))
         .orderBy("month")
     )
 
 
-def review_zero_quantities(raw: DataFrame, within_days: int = 7) -> DataFrame:
-    """Tell likely giveaways from likely errors among the transactions with a quantity of zero.
+def review_zero_quantities(raw: DataFrame) -> DataFrame:
+    """Tell giveaways from errors among the transactions with a quantity of zero, by their own bill.
+
+    A bill is the rows with one order ID, customer and day. The first ``evidence`` that applies
+    gives the ``verdict``:
 
-    A giveaway goes to someone who has just bought something: the ``verdict`` is ``giveaway`` if
-    the customer has a clean order on the same day or up to ``within_days`` before it, ``unknown``
-    without a customer or date to check, and otherwise ``error``.
+    - ``entered_again``: the bill has a clean row of the same product, so the zero was an ``error``.
+    - ``free_of_charge``: the price is zero or the discount complete, as for a ``giveaway``.
+    - ``with_a_purchase``: the bill has a clean row of another product, so it is a ``giveaway``.
+
+    Anything else stays ``unknown`` for a person to check. That the customer has bought at other
+    times says nothing. ``evidence_row_id`` is the first such clean row, if there is one.
     """
-    empty_orders = materialize(keep_first(raw.where(F.col("quantity") == 0)))
-    purchases = clean_orders(KeyFilter(empty_orders, ["customer_id"]).narrow(raw)).select(
-        "customer_id",
-        "order_date",
-        F.col("row_id").alias("purchase_row_id"),
-        F.col("order_date").alias("purchase_date"),
-    )
-    days_after = F.datediff("order_date", "purchase_date")
-    verdict = (
-        F.when(is_missing(["customer_id", "order_date"]), "unknown")
-        .when(days_after <= within_days, "giveaway")
-        .otherwise("error")
+    bill = ["order_id", "customer_id", "order_date"]
+    zeros = materialize(keep_first(raw.where(F.col("quantity") == 0)))
+    paid = materialize(clean_orders(KeyFilter(zeros, bill[:2]).narrow(raw)))
+    for name, keys in {"same_product": [*bill, "product"], "any_product": bill}.items():
+        zeros = lookup(zeros, paid.groupBy(*keys).agg(F.min("row_id").alias(name)), keys)
+
+    evidence = (
+        F.when(F.isnotnull("same_product"), "entered_again")
+        .when((F.col("unit_price") == 0) | (F.col("discount") == 1), "free_of_charge")
+        .when(F.isnotnull("any_product"), "with_a_purchase")
     )
-    matched = as_of_join(empty_orders, purchases, ["customer_id"], "order_date", "purchase_row_id")
-    return matched.select(
+    verdict = F.when(evidence.isNull(), "unknown").when(F.isnotnull("same_product"), "error")
+    return zeros.select(
         "row_id",
+        "order_id",
         "customer_id",
         "product",
-        "purchase_row_id",
-        days_after.alias("days_after"),
-        verdict.alias("verdict"),
+        evidence.alias("evidence"),
+        F.coalesce("same_product", "any_product").alias("evidence_row_id"),
+        verdict.otherwise("giveaway").alias("verdict"),
+    )
+
+
+def _returns_with_sales(raw: DataFrame) -> DataFrame:
+    bought = ["customer_id", "product"]
+    returns = materialize(keep_first(raw.where(F.col("quantity") < 0)))
+    sales = clean_orders(KeyFilter(returns, bought).narrow(raw)).select(
+        *bought, "order_date", *[F.col(name.removeprefix("sale_")).alias(name) for name in _SALE]
     )
+    return as_of_join(returns, sales, bought, "order_date", tie_break="sale_row_id")

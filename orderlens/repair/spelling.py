@@ -1,79 +1,116 @@
 """Bringing together names that are spelt in more than one way."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import comparable_name, fold_ascii
+from orderlens.functions.money import total
+from orderlens.functions.text import comparable_name
 from orderlens.operators.fuzzy import edit_distance_join
-from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
-from orderlens.quality.cleaning import drop_incomplete
+from orderlens.operators.joins import GROUP_ROWS, KeyFilter, join_groups, summarize_groups
 from orderlens.workspace import materialize
 
-# Columns in which only case and padding are safe to ignore: a different letter is another value.
+MAX_DISTANCE = 2
+
+# Columns in which only case and spacing are safe to ignore: a different letter is another value.
 _LABELS = ("customer_id", "region", "status")
+_VALUE = ["column_name", "variant"]
 
 
-def standardize_products(raw: DataFrame, price_list: DataFrame, max_distance: int = 2) -> DataFrame:
+def standardize_products(
+    raw: DataFrame, price_list: DataFrame, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Each unlisted product name with the nearest listed one within ``max_distance`` edits.
 
     Case, spacing and Unicode form are ignored, and a tie goes to the least listed name.
     """
-    names = drop_incomplete(raw, ["product"]).groupBy("product").agg(F.count("*").alias("records"))
-    unlisted = names.join(price_list, "product", "left_anti")
-    unlisted = materialize(unlisted.withColumn("name", comparable_name("product")))
-    listed = price_list.select(
-        F.col("product").alias("matched_product"), comparable_name("product").alias("listed_name")
-    )
-    nearest = (
-        edit_distance_join(unlisted, listed, "name", "listed_name", max_distance)
-        .groupBy("product")
-        .agg(F.min(F.struct("distance", "matched_product")).alias("match"))
-    )
-    return unlisted.join(nearest, "product", "left").select(
-        "product", "records", "match.matched_product", "match.distance"
-    )
+    return _match_products(_count_values(raw, ["product"]), price_list, max_distance)
 
 
-def spelling_variants(raw: DataFrame, columns: Sequence[str] = _LABELS) -> DataFrame:
-    """Values that differ from a more common one only in ASCII case or outer spaces.
+def spelling_variants(raw: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+    """Customers, regions and statuses that differ from their usual spelling in case or spacing.
 
-    No master list is needed: the ``usual_spelling`` is the most frequent, the least on a tie.
+    ``masters`` maps any of those columns to a table that lists its right values under the same
+    name. A listed value is never a variant. The ``usual_spelling`` is a listed one if possible,
+    then one without stray white space, then the most frequent, then the least.
     """
+    return _find_variants(_count_values(raw, _LABELS), masters)
+
+
+def standardize_orders(
+    raw: DataFrame, price_list: DataFrame, masters: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Every order, with its product as listed and its other names in their usual spelling.
+
+    Revenue then no longer splits by spelling, and cleaning finds copies that differed only in it.
+    The orders are scanned three times: to count values, for the few with a misspelt customer, and
+    for all others, which so bypass the one lookup that grows with the table.
+    """
+    counts = materialize(_count_values(raw, [*_LABELS, "product"]))
+    labels = _find_variants(counts.where(F.col("column_name") != "product"), masters)
+    products = _match_products(counts, price_list, MAX_DISTANCE).dropna()
+    changes = materialize(
+        labels.union(products.select(F.lit("product"), "product", "records", "matched_product"))
+    )
+
+    def table_for(name: str, values: DataFrame) -> DataFrame:
+        own = values.where(F.col("column_name") == name)
+        return own.select("variant", "records", "usual_spelling").toDF(name, GROUP_ROWS, "respelt")
+
+    def respell(orders: DataFrame, name: str, values: DataFrame) -> DataFrame:
+        joined = join_groups(orders, table_for(name, values), [name])
+        return joined.withColumn(name, F.coalesce("respelt", name)).select(*raw.columns)
+
+    misspelt = KeyFilter(table_for("customer_id", changes), ["customer_id"])
+    orders = misspelt.others(raw).union(respell(misspelt.narrow(raw), "customer_id", changes))
+    # These columns have few values. With all of them in the lookup, a dominant one is noticed.
+    every_value = counts.join(changes.drop("records"), _VALUE, "left")
+    for name in ("product", "region", "status"):
+        orders = respell(orders, name, every_value)
+    return orders
+
+
+def _count_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = raw.unpivot([], list(columns), *_VALUE)
+    return values.groupBy(*_VALUE).agg(F.count("*").alias("records"))
+
+
+def _find_variants(counts: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+    for name, master in masters.items():
+        listed = master.select(F.lit(name), name).toDF(*_VALUE)
+        counts = counts.unionByName(listed, allowMissingColumns=True)
+    tidy = F.trim(F.regexp_replace("variant", r"[\s\u00a0]+", " "))
     spellings = materialize(
-        raw.unpivot([], list(columns), "column_name", "variant")
-        .dropna()
-        .groupBy("column_name", "variant")
-        .agg(F.count("*").alias("records"))
-        .withColumn("folded", fold_ascii("variant"))
+        counts.where(F.isnotnull("variant"))
+        .groupBy(*_VALUE)
+        .agg(total("records").alias("records"), F.bool_or(F.isnull("records")).alias("listed"))
+        .withColumns({"untidy": F.col("variant") != tidy, "folded": F.lower(tidy)})
     )
     same_name = ["column_name", "folded"]
-    most_frequent = F.min_by("variant", F.struct(-F.col("records"), "variant"))
-    names = summarize_groups(spellings, same_name, usual_spelling=most_frequent)
+    preference = F.struct(~F.col("listed"), "untidy", -F.col("records"), "variant")
+    names = summarize_groups(spellings, same_name, usual_spelling=F.min(preference)["variant"])
     return (
         join_groups(spellings, names.where(F.col(GROUP_ROWS) > 1), same_name, "inner", "variant")
-        .where(F.col("variant") != F.col("usual_spelling"))
-        .select("column_name", "variant", "records", "usual_spelling")
+        .where((F.col("variant") != F.col("usual_spelling")) & ~F.col("listed"))
+        .select(*_VALUE, "records", "usual_spelling")
     )
 
 
-def standardize_orders(raw: DataFrame, price_list: DataFrame) -> DataFrame:
-    """Every order, with its product as listed and its other names in their usual spelling.
-
-    Revenue then no longer splits by spelling, and cleaning finds copies that differed only in it.
-    """
-    variants = materialize(spelling_variants(raw))
-    replacements = {
-        name: variants.where(F.col("column_name") == name).select("variant", "usual_spelling")
-        for name in _LABELS
-    }
-    products = standardize_products(raw, price_list)
-    replacements["product"] = products.select("product", "matched_product")
-
-    orders = raw
-    for name, pairs in replacements.items():
-        values = summarize_groups(raw, [name]).join(pairs.toDF(name, "replacement"), name, "left")
-        orders = join_groups(orders, values, [name])
-        orders = orders.withColumn(name, F.coalesce("replacement", name)).select(*raw.columns)
-    return orders
+def _match_products(counts: DataFrame, price_list: DataFrame, max_distance: int) -> DataFrame:
+    names = counts.where(F.col("column_name") == "product").dropna()
+    unlisted = names.select(F.col("variant").alias("product"), "records").join(
+        price_list, "product", "left_anti"
+    )
+    unlisted = materialize(unlisted.withColumn("name", comparable_name("product")))
+    listed = price_list.select(
+        F.col("product").alias("matched_product"), comparable_name("product").alias("listed_name")
+    )
+    nearest = (
+        edit_distance_join(unlisted, listed, "name", "listed_name", max_distance)
+        .groupBy("product")
+        .agg(F.min(F.struct("distance", "matched_product")).alias("match"))
+    )
+    return unlisted.join(nearest, "product", "left").select(
+        "product", "records", "match.matched_product", "match.distance"
+    )

@@ -13,10 +13,23 @@ from orderlens.functions.money import decimals_as_doubles
 from orderlens.plans import repair
 from orderlens.quality.cleaning import clean_orders
 from orderlens.quality.diagnostics import fault_spikes
-from orderlens.quality.duplicates import duplicate_clusters
+from orderlens.quality.duplicates import duplicate_clusters, resubmitted_orders
 from orderlens.quality.outliers import price_outliers
+from orderlens.repair.accounts import merge_customer_accounts
+from orderlens.repair.invalid import revenue_after_returns, review_zero_quantities
+from orderlens.repair.spelling import standardize_orders
 from orderlens.schema import REQUIRED_COLUMNS
-from tests.support import edit_distance, frame, order, query, tuples, unordered
+from tests.awkward_tables import UNDATED_FIRST_ROW
+from tests.support import (
+    edit_distance,
+    frame,
+    order,
+    query,
+    scanned_rows,
+    tuples,
+    unordered,
+    write_tables,
+)
 
 
 def clip(prices):
@@ -94,6 +107,63 @@ def test_standardized_orders_change_in_spelling_only(spark, awkward, awkward_dir
     assert unordered(repair.standardize_orders(spark, awkward_dir)) == unordered(expected)
 
 
+def test_a_listed_or_tidy_spelling_is_never_replaced_by_a_commoner_one(spark):
+    respelt = {
+        "CU-1": "CU-1",
+        " CU-1": "CU-1",
+        "cu-2": "CU-2",
+        "CU-3": "CU-3",
+        "cu-3": "cu-3",
+        "New  Firm\t": "New Firm",
+        "New Firm\u00a0": "New Firm",
+        "New Firm": "New Firm",
+    }
+    customers = [*respelt, *["cu-2", "New  Firm\t"] * 3]
+    raw = frame(spark, [order(n, customer_id=name) for n, name in enumerate(customers)])
+    listed = [{"customer_id": name} for name in ("CU-1", "CU-2", "CU-3", "cu-3")]
+    masters = {"customer_id": frame(spark, listed, "crm_accounts")}
+    orders = standardize_orders(raw, frame(spark, [], "price_list"), masters).orderBy("row_id")
+    assert [row.customer_id for row in orders.collect()] == [respelt[name] for name in customers]
+
+
+def test_standardizing_scans_the_orders_three_times(spark, tmp_path):
+    orders = [order(n, customer_id="C1" if n else "c1") for n in range(20_000)]
+    masters = dict.fromkeys(["price_list", "crm_accounts", "postal_zones"], [])
+    data_dir = write_tables(tmp_path, {"raw_orders": orders, **masters})
+    scanned = scanned_rows(spark, lambda: repair.standardize_orders(spark, data_dir))
+    assert 20_000 <= scanned < 61_000
+
+
+def test_a_dated_copy_of_an_undated_order_is_no_earlier_purchase(spark):
+    assert resubmitted_orders(frame(spark, UNDATED_FIRST_ROW)).isEmpty()
+
+
+def test_a_sale_is_refunded_no_more_than_it_earned(spark):
+    february = date(2024, 2, 1)
+    sale = order(1, quantity=3)
+    returns = [order(2, quantity=-2), order(3, quantity=-5, order_date=february)]
+    unmatched = order(4, quantity=-1, customer_id="C2", order_date=february)
+    assert tuples(revenue_after_returns(frame(spark, [sale, *returns, unmatched]))) == [
+        ("2024-01", 30, 1, 0, 20, 0, 10),
+        ("2024-02", 0, 2, 1, 10, 40, -10),
+    ]
+
+
+def test_zero_quantities_are_judged_by_their_bill_and_not_by_how_often_someone_buys(spark):
+    every_day = [order(n, order_date=date(2024, 1, n)) for n in range(1, 29)]
+    planted = [
+        (order(101, order_id="O15"), "error"),
+        (order(102, order_id="O15", product="Mouse pad"), "giveaway"),
+        (order(103, unit_price=0), "giveaway"),
+        (order(104, discount=1), "giveaway"),
+        (order(105), "unknown"),
+        (order(106, order_id="O14", product="Mouse pad"), "unknown"),
+    ]
+    raw = frame(spark, [*every_day, *({**row, "quantity": 0} for row, _ in planted)])
+    verdicts = dict(tuples(review_zero_quantities(raw), "row_id", "verdict"))
+    assert verdicts == {row["row_id"]: verdict for row, verdict in planted}
+
+
 def test_a_chain_of_alternating_links_is_one_cluster(spark):
     chain = [order(n, order_id=f"O{n // 2}", quantity=(n + 1) // 2) for n in range(200)]
     bystander = order(999, quantity=5, order_date=date(2024, 1, 19))
@@ -101,6 +171,17 @@ def test_a_chain_of_alternating_links_is_one_cluster(spark):
     assert sorted(tuples(clusters)) == [(n, 0, 200, 100) for n in range(200)]
 
 
+def test_a_chain_of_shared_contacts_is_one_firm(spark):
+    # The contacts are made up.
+    accounts = [
+        dict(record_id=n, customer_id=f"K{n:02}", email=f"{n // 2}@x", phone=f"{(n + 1) // 2:08}")
+        for n in range(60)
+    ]
+    clean = clean_orders(frame(spark, [order(1, customer_id="K59")]))
+    firms = merge_customer_accounts(frame(spark, accounts, "crm_accounts"), clean)
+    assert sorted(tuples(firms)) == [(f"K{n:02}", "K00", 60, 10) for n in range(60)]
+
+
 def test_an_outage_shows_as_a_spike(spark):
     first, outage = date(2024, 1, 1), date(2024, 1, 21)
     days = [first + timedelta(n // 100) for n in range(3000)]
