@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.job import job, read_clean, read_raw
-from orderlens.quality import audit, diagnostics, duplicates, estimates, outliers, rules
+from orderlens.quality import (
+    audit,
+    diagnostics,
+    drift,
+    duplicates,
+    estimates,
+    outliers,
+    reconciliation,
+    stored_rules,
+)
 from orderlens.quality.audit import PASS_SCORE
 from orderlens.schema import REQUIRED_COLUMNS, TRANSACTION_KEY
 from orderlens.sources.conform import conform_orders, enrich
@@ -62,7 +71,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the orders against the rule table, so that rules can change without a release."""
     rule_table = read_table(spark, data_dir, "quality_rules")
-    return rules.evaluate_stored_rules(read_raw(spark, data_dir), rule_table)
+    return stored_rules.evaluate_stored_rules(read_raw(spark, data_dir), rule_table)
 
 
 @job
@@ -102,6 +111,12 @@ def fault_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.fault_spikes(read_raw(spark, data_dir))
 
 
+@job
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each column's values shift from month to month, which no rule can see."""
+    return drift.distribution_drift(read_raw(spark, data_dir))
+
+
 @job
 def cleaning_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each month's raw revenue with its clean revenue, fault by fault."""
@@ -125,6 +140,13 @@ def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unknown_references(read_raw(spark, data_dir), masters)
 
 
+@job
+def reconcile_crm_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each order's buyers with the customer system's, and show the revenue in dispute."""
+    crm_orders = read_table(spark, data_dir, "crm_orders")
+    return reconciliation.reconcile_crm_orders(read_raw(spark, data_dir), crm_orders)
+
+
 @job
 def double_billing_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order IDs still billed more than once after cleaning, with the money at stake."""

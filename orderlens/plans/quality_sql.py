@@ -301,3 +301,56 @@ FROM outliers JOIN (
     SELECT product, avg(unit_price) AS typical_price
     FROM clean ANTI JOIN outliers USING (row_id) GROUP BY product) USING (product)
 """
+
+RECONCILE_CRM_ORDERS = f"""
+WITH {CLEAN},
+theirs AS (SELECT order_id, list_distinct(list(customer_id)) AS named FROM crm_orders GROUP BY ALL),
+ours AS (
+    SELECT order_id, list_distinct(list(customer_id)) AS buyers, {total()} AS earned,
+        {total("if(len(named) > 0 AND NOT list_contains(named, customer_id), revenue, 0)")}
+            AS disputed
+    FROM clean LEFT JOIN theirs USING (order_id) GROUP BY ALL)
+SELECT order_id,
+    CASE WHEN order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+            THEN 'not_received'
+        WHEN buyers IS NULL THEN 'cleaned_away'
+        WHEN coalesce(len(named), 0) = 0 THEN 'unconfirmed'
+        WHEN list_sort(buyers) = list_sort(named) THEN 'agreed'
+        WHEN NOT list_has_any(buyers, named) THEN 'conflict' ELSE 'partial' END AS outcome,
+    coalesce(len(buyers), 0) AS order_customers, coalesce(len(named), 0) AS crm_customers,
+    coalesce(earned, 0)::DOUBLE AS revenue, coalesce(disputed, 0)::DOUBLE AS disputed_revenue
+FROM ours FULL JOIN theirs USING (order_id) WHERE order_id IS NOT NULL
+"""
+
+_DRIFTING_CELLS = " UNION ALL ".join(
+    f"""SELECT date_trunc('month', order_date) AS first_day, '{name}' AS column_name,
+        {name}::VARCHAR AS shown,
+        {name if name in _NUMBER_COLUMNS else "NULL"}::DECIMAL(22, 2) AS number
+    FROM raw_orders WHERE order_date IS NOT NULL"""
+    for name in ("customer_id", "product", "region", "status", "quantity", "unit_price", "discount")
+)
+
+DISTRIBUTION_DRIFT = f"""
+WITH cells AS ({_DRIFTING_CELLS}),
+counts AS (
+    SELECT months.first_day, column_name, shown, number,
+        count(shown) FILTER (cells.first_day = months.first_day) AS now,
+        count(shown) FILTER (cells.first_day < months.first_day) AS earlier
+    FROM (SELECT DISTINCT first_day FROM cells) AS months
+    JOIN cells ON cells.first_day IN (months.first_day, months.first_day - INTERVAL 1 MONTH)
+    GROUP BY ALL),
+gaps AS (
+    SELECT *, sum(now) OVER series AS month_rows, sum(earlier) OVER series AS previous_rows,
+        abs(if(number IS NULL, now, sum(now) OVER below) * previous_rows
+            - if(number IS NULL, earlier, sum(earlier) OVER below) * month_rows) AS gap
+    FROM counts
+    WINDOW series AS (PARTITION BY first_day, column_name),
+        below AS (PARTITION BY first_day, column_name ORDER BY number))
+SELECT strftime(first_day, '%Y-%m') AS month, column_name, month_rows::BIGINT AS month_rows,
+    previous_rows::BIGINT AS previous_rows,
+    if(count(number) = 0, sum(gap) / 2, max(gap)) / nullif(month_rows * previous_rows, 0)
+        AS distance,
+    first(shown ORDER BY gap DESC, number, shown)
+        FILTER (shown IS NOT NULL AND month_rows * previous_rows > 0) AS top_value
+FROM gaps GROUP BY first_day, column_name, gaps.month_rows, gaps.previous_rows
+"""

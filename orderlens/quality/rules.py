@@ -1,24 +1,16 @@
-"""Quality checks as values: the built-in ones, the caller's own, and those kept in a table."""
+"""Quality checks as values: the built-in ones and the caller's own."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
 
 from orderlens.functions.columns import named, record
 from orderlens.functions.money import percent
 from orderlens.schema import REQUIRED_COLUMNS
 
-PASS, WARN, FAIL, ERROR = "PASS", "WARN", "FAIL", "ERROR"
-
-# Rules are compiled into one query, so a rule table is configuration and has to be of that size.
-MAX_STORED_RULES = 5_000
-
-_STATUS_BY_SEVERITY = {"HIGH": FAIL, "MEDIUM": WARN}
-_NUMERIC_COMPARISONS = {"lt": operator.lt, "le": operator.le, "eq": operator.eq, "gt": operator.gt}
+PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
 # What the absence of each required column harms.
 IMPACTS = {
@@ -54,20 +46,22 @@ class Check:
     passes_when_clear: bool = False
 
     def status(self, violations: Column) -> Column:
-        """The status for this many violations; ERROR if they could not be counted."""
-        return (
-            F.when(violations.isNull(), ERROR)
-            .when((violations == 0) & F.lit(self.passes_when_clear), PASS)
-            .otherwise(_STATUS_BY_SEVERITY.get(self.severity, PASS))
-        )
+        """The status for this many violations."""
+        is_clear = (violations == 0) & F.lit(self.passes_when_clear)
+        return F.when(is_clear, PASS).otherwise(severity_status(F.lit(self.severity)))
 
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A check that each row passes or fails by itself. Without a predicate it reports ERROR."""
+    """A check that each row passes or fails by itself."""
 
     check: Check
-    violated: Column | None
+    violated: Column
+
+
+def severity_status(severity: Column) -> Column:
+    """FAIL for HIGH, WARN for MEDIUM, and PASS for anything else."""
+    return F.when(severity == "HIGH", FAIL).when(severity == "MEDIUM", WARN).otherwise(PASS)
 
 
 def missing_value_rules(required: Sequence[str] = REQUIRED_COLUMNS) -> list[Rule]:
@@ -93,10 +87,7 @@ def validity_rules() -> list[Rule]:
 
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One report line per rule, from a single pass over any table, however many rules there are."""
-    counts = {
-        f"rule_{index}": F.lit(None) if rule.violated is None else F.count_if(rule.violated)
-        for index, rule in enumerate(rules)
-    }
+    counts = {f"rule_{index}": F.count_if(rule.violated) for index, rule in enumerate(rules)}
     totals = df.agg(F.count("*").alias("total_records"), *named(counts))
     return report_checks(totals, [(rule.check, name) for rule, name in zip(rules, counts)])
 
@@ -122,34 +113,3 @@ def report_checks(totals: DataFrame, checks: Sequence[tuple[Check, str]]) -> Dat
     return totals.select("total_records", F.inline(lines)).select(
         "rule", "violations", pct, "severity", "status", "impact", "action"
     )
-
-
-def evaluate_stored_rules(df: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """Evaluate the rules of a ``quality_rules`` table. One that does not fit ``df`` is an ERROR."""
-    stored = rule_table.take(MAX_STORED_RULES + 1)
-    if len(stored) > MAX_STORED_RULES:
-        raise ValueError(f"Evaluate at most {MAX_STORED_RULES} rules at a time")
-    rules = [
-        Rule(Check(row.rule_name, row.severity, row.advice, row.impact), _predicate(row, df.schema))
-        for row in stored
-    ]
-    return evaluate_rules(df, rules).withColumnsRenamed({"rule": "rule_name", "action": "advice"})
-
-
-def _predicate(rule: Row, schema: StructType) -> Column | None:
-    """The test that a stored rule describes, or None if it cannot apply to this schema."""
-    if rule.column_name not in schema.names:
-        return None
-    column, data_type = F.col(rule.column_name), schema[rule.column_name].dataType
-    if rule.comparison == "is_null":
-        return column.isNull()
-    if isinstance(data_type, NumericType):
-        if rule.comparison in _NUMERIC_COMPARISONS and rule.threshold is not None:
-            return _NUMERIC_COMPARISONS[rule.comparison](column, F.lit(rule.threshold))
-    elif isinstance(data_type, StringType):
-        if rule.comparison == "longer_than" and rule.threshold is not None:
-            return F.length(column) > F.lit(rule.threshold)
-        if rule.comparison == "not_in" and rule.allowed_values is not None:
-            allowed = [value for value in rule.allowed_values if value is not None]
-            return column.isNotNull() & ~column.isin(allowed)
-    return None
