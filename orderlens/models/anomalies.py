@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named, record
 from orderlens.functions.money import total
-from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
+from orderlens.operators.joins import join_groups, summarize_groups
 from orderlens.operators.ranking import with_rank
+from orderlens.quality.stored_rules import rows_passing
+from orderlens.repair.invalid import price_finding
 from orderlens.workspace import materialize
 
+_IDENTITY = ("row_id", "order_id", "customer_id", "product")
 _SIGNALS = ("price", "quantity", "discount")
 _PEERS = ("product", "customer_id")
 # Every group is treated as if it had this many more orders, typical of the whole table. That
@@ -16,45 +19,44 @@ _PEERS = ("product", "customer_id")
 _PRIOR_ORDERS = 10
 
 
+def without_known_faults(
+    clean: DataFrame, price_list: DataFrame, rule_table: DataFrame
+) -> DataFrame:
+    """The orders that no check objects to: listed, priced near the list, and within every rule."""
+    listed = clean.join(price_list, "product").where(price_finding().isNull())
+    return rows_passing(listed.select(*clean.columns), rule_table)
+
+
 def order_anomaly_scores(clean: DataFrame, price_list: DataFrame) -> DataFrame:
-    """Score and rank every clean order, the most unusual first, and name the main ``reason``.
+    """Score and rank the given clean orders, the most unusual first, and name the main ``reason``.
 
-    Three signals are judged: price relative to the list, quantity and discount. Each gets its
-    distance, in standard deviations, from the product's other orders and from the customer's, and
-    the smaller of the two counts. A wholesaler's bulk order is so not flagged, nor is a product
-    that always sells at a rebate. The score is the length of the three distances together.
+    Three signals are judged: price relative to the list, quantity and discount. Each is first put
+    in standard deviations from the product's other orders, and that figure in turn is compared
+    with the customer's other orders. So neither a wholesaler's bulk order nor a product that
+    always sells at a rebate is flagged, while a steady customer's break with habit is, even within
+    the usual range. The score is the length of the three distances together.
     """
     signals = {
         "price": F.log(F.try_divide(F.col("unit_price").cast("double"), "list_price")),
         "quantity": F.log("quantity"),
         "discount": F.col("discount").cast("double"),
     }
-    # In whole thousandths the sums below are exact, so scores do not depend on partitioning.
-    in_thousandths = {name: F.rint(1000 * signal) for name, signal in signals.items()}
-    orders = materialize(
-        clean.join(price_list, "product", "left").select(
-            "row_id", "order_id", "customer_id", "product", *named(in_thousandths)
-        )
-    )
-    overall = orders.agg(*named({name: _moments(name) for name in _SIGNALS})).first()
-
-    compared = orders
+    compared = clean.join(price_list, "product", "left")
     for peers in _PEERS:
-        moments = {f"{name}_by_{peers}": _moments(name) for name in _SIGNALS}
-        groups = summarize_groups(orders, [peers], **moments)
-        compared = join_groups(compared, groups, [peers]).drop(GROUP_ROWS)
+        # In whole thousandths the sums below are exact, so scores do not depend on partitioning.
+        in_thousandths = {name: F.rint(1000 * signal) for name, signal in signals.items()}
+        orders = materialize(compared.select(*_IDENTITY, *named(in_thousandths)))
+        moments = {f"{name}_moments": _moments(name) for name in _SIGNALS}
+        overall = orders.agg(*named(moments)).first()
+        compared = join_groups(orders, summarize_groups(orders, [peers], **moments), [peers])
+        signals = {name: _deviation(name, overall[f"{name}_moments"]) for name in _SIGNALS}
 
-    deviations = {
-        f"{name}_deviation": F.zeroifnull(
-            F.least(*[_deviation(name, peers, overall[name]) for peers in _PEERS])
-        )
-        for name in _SIGNALS
-    }
+    deviations = {f"{name}_deviation": F.zeroifnull(F.abs(z)) for name, z in signals.items()}
     score = F.sqrt(sum(F.col(name) ** 2 for name in deviations))
     strongest = F.greatest(
         *[record(size=f"{name}_deviation", reason=F.lit(f"unusual_{name}")) for name in _SIGNALS]
     )
-    scored = compared.select("row_id", "order_id", "customer_id", "product", *named(deviations))
+    scored = compared.select(*_IDENTITY, *named(deviations))
     scored = scored.withColumns({"anomaly_score": score, "reason": strongest["reason"]})
     return with_rank(scored, [F.desc("anomaly_score"), "row_id"])
 
@@ -64,11 +66,11 @@ def _moments(signal: str) -> Column:
     return record(n=F.count(value), sum=total(value), squares=total(value * value))
 
 
-def _deviation(signal: str, peers: str, overall: Row) -> Column:
-    """How far the signal is from the mean of the other orders in its group, in their deviations."""
-    value, group = F.col(signal), F.col(f"{signal}_by_{peers}")
+def _deviation(signal: str, overall: Row) -> Column:
+    """How far the signal is above the mean of its group's other orders, in their deviations."""
+    value, group = F.col(signal), F.col(f"{signal}_moments")
     prior_weight = _PRIOR_ORDERS / max(overall.n, 1)
     others = group["n"] - 1 + _PRIOR_ORDERS
     mean = (group["sum"] - value + prior_weight * overall.sum) / others
     mean_square = (group["squares"] - value * value + prior_weight * overall.squares) / others
-    return F.abs(value - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(1.0)))
+    return (value - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(1.0)))

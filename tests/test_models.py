@@ -15,7 +15,7 @@ from orderlens.plans.shared_sql import CLEAN, total
 from orderlens.quality.cleaning import clean_orders
 from orderlens.sources.tables import read_table
 from orderlens.synthetic.orders import demo_price_list
-from tests.support import assert_matches_sql, frame, order, query, tuples, unordered
+from tests.support import assert_matches_sql, frame, order, query, tuples, unordered, write_tables
 
 SCORED_ORDERS = f"""
 WITH {CLEAN} SELECT row_id, if(status = 'Pending', 'pending', 'test') AS data_split,
@@ -184,7 +184,33 @@ def test_planted_anomalies_rank_first_but_habits_do_not(spark):
     }
 
 
+def test_faults_that_no_check_finds_rank_first_and_known_ones_not_at_all(spark, tmp_path):
+    rng = random.Random(2)
+
+    def usual(row_id, **changes):
+        values = dict(quantity=rng.randint(1, 10), unit_price=rng.randint(91, 109))
+        values.update(customer_id=f"C{row_id % 20}", discount=rng.randint(0, 30) / 100)
+        return order(row_id, **{**values, **changes})
+
+    orders = [usual(n) for n in range(10, 1500)]
+    orders += [usual(n, customer_id="One at a time", quantity=1) for n in range(1500, 1700)]
+    orders += [usual(n, product="Never reduced", discount=0) for n in range(1700, 1900)]
+    orders += [usual(0, customer_id="One at a time", quantity=10)]
+    orders += [usual(1, product="Never reduced", discount=0.3)]
+    known = [usual(2, unit_price=1000), usual(3, quantity=500), usual(4, product="Mose")]
+    tables = {
+        "raw_orders": orders + known,
+        "price_list": [dict(product=name, list_price=100) for name in ("Mouse", "Never reduced")],
+        "quality_rules": [dict(column_name="quantity", comparison="gt", threshold=10)],
+    }
+    ranked = models.order_anomaly_scores(spark, write_tables(tmp_path, tables)).orderBy("rank")
+    reasons = tuples(ranked, "row_id", "reason")
+    assert dict(reasons[:2]) == {0: "unusual_quantity", 1: "unusual_discount"}
+    assert sorted(dict(reasons)) == sorted(row["row_id"] for row in orders)
+
+
 def test_every_clean_order_gets_an_anomaly_rank(spark, awkward_dir, as_if_large):
-    ranked = models.order_anomaly_scores(spark, awkward_dir).orderBy("rank").toPandas()
-    assert list(ranked["rank"]) == list(range(1, read_clean(spark, awkward_dir).count() + 1))
+    clean, price_list = read_clean(spark, awkward_dir), read_table(spark, awkward_dir, "price_list")
+    ranked = anomalies.order_anomaly_scores(clean, price_list).orderBy("rank").toPandas()
+    assert list(ranked["rank"]) == list(range(1, clean.count() + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing and np.isfinite(ranked.anomaly_score).all()
