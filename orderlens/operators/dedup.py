@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.schema import TRANSACTION_KEY
 
 
@@ -37,9 +38,9 @@ def mark_duplicates(
 ) -> DataFrame:
     """Flag every row that is not the first of its key.
 
-    The first rows are joined back on the unique ``order_by`` column, not on the key, so the
-    copies of one key never meet in a single task.
+    Only the keys that repeat are joined back, and the copies of a dominant one stay spread out.
     """
-    firsts = df.groupBy(*keys).agg(F.min(order_by).alias("_first")).select("_first")
-    matched = df.join(firsts, F.col(order_by) == F.col("_first"), "left")
-    return matched.withColumn(flag, F.isnull("_first")).drop("_first")
+    groups = summarize_groups(df, keys, _first=F.min(order_by))
+    matched = join_groups(df, groups.where(F.col(GROUP_ROWS) > 1), keys, spread_by=order_by)
+    is_later = (F.col(order_by) > F.col("_first")).eqNullSafe(True)
+    return matched.withColumn(flag, is_later).drop(GROUP_ROWS, "_first")

@@ -1,6 +1,7 @@
 """Ranks and running totals that never sort a whole table in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,21 +26,20 @@ def with_rank(df: DataFrame, order: Sequence[ColumnOrName], name: str = "rank")
     """Number all rows from 1 in ``order``, with a single shuffle.
 
     The rows are sorted into slices, and a row's rank is its place in its slice plus the sizes of
-    the slices before it. Only those sizes, one row per slice, are gathered and broadcast.
+    the slices before it. Only those sizes, one row per slice, are gathered.
     """
     sliced = materialize(
         df.orderBy(*order).withColumns(
             {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
-    last_rank = F.sum("rows").over(Window.orderBy("_slice"))
-    shifts = slices.select("_slice", (last_rank - F.col("last")).alias("_shift"))
-    return (
-        sliced.join(F.broadcast(shifts), "_slice")
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
-    )
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.max("_place")).collect())
+    last_ranks = accumulate(rows for _, rows, _ in slices)
+    shifts = {number: rank - last for (number, _, last), rank in zip(slices, last_ranks)}
+    by_slice = [f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1)]
+    # As one text, the list costs a single call into the JVM however long it is.
+    shift = F.expr(f"array({', '.join(by_slice)})[_slice]")
+    return sliced.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
 
 
 def with_running_totals(

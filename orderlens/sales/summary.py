@@ -1,16 +1,16 @@
 """The sales view: headline figures and revenue by month, customer, region and product.
 
-Every function takes clean orders. An order is a row, whatever its status or order ID. Money is
+The tables rest on clean orders. An order is a row, whatever its status or order ID. Money is
 rounded to whole units only after ordering and shares, and ties go to the smaller key.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import ColumnOrName, named, record
 from orderlens.functions.labels import count_label, date_range_label, money_label, percent_label
-from orderlens.functions.money import divide_half_even, percent, round_half_even, total
+from orderlens.functions.money import divide_half_even, percent, round_half_even, total, totals
 from orderlens.operators.ranking import top_ranked
-from orderlens.workspace import materialize
 
 TOP_CUSTOMERS = 10
 
@@ -40,46 +40,55 @@ def by_revenue(groups: DataFrame, key: str) -> DataFrame:
     return groups.orderBy(*best_first(key))
 
 
-def with_share(groups: DataFrame) -> DataFrame:
-    """Add ``share_pct``, each group's percent of the revenue of all the groups."""
-    everything = groups.select(total("revenue")).scalar()
+def with_share(groups: DataFrame, everything: DataFrame | None = None) -> DataFrame:
+    """Add ``share_pct``, a group's percent of the revenue of ``everything``, or of all groups."""
+    # Naming every column keeps the subquery's plan equal to the groups', so they share a shuffle.
+    sums = record(revenue=total("revenue"), unpruned=F.max(F.xxhash64("*")))
+    whole = (groups if everything is None else everything).select(sums).scalar()
     return (
-        groups.withColumn("_everything", everything)
-        .withColumn("share_pct", percent("revenue", "_everything"))
-        .drop("_everything")
+        groups.withColumn("_whole", whole["revenue"])
+        .withColumn("share_pct", percent("revenue", "_whole"))
+        .drop("_whole")
     )
 
 
-def clean_summary(clean: DataFrame) -> DataFrame:
-    """One row: size, revenue, average order, distinct customers and date range."""
-    return clean.agg(
+def sales_totals(clean: DataFrame, *keys: str) -> DataFrame:
+    """Counts, sums and dates per group, which add up to those of any coarser grouping."""
+    return clean.groupBy(*keys).agg(
+        total_revenue(),
         F.count("*").alias("clean_rows"),
-        round_half_even(total("revenue")).alias("total_revenue"),
-        average_order().alias("avg_order_value"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count("order_id").alias("orders"),
+        F.count("revenue").alias("valued_rows"),
+        F.sum("quantity").alias("units"),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
-    ).withColumn("date_range", date_range_label("first_date", "last_date"))
+    )
+
+
+def summaries_of_customers(customers: DataFrame) -> dict[str, DataFrame]:
+    """Two of the tables below by name, from the ``sales_totals`` per customer."""
+    return {"clean_summary": _summary(customers), "top_customers": _labelled_best(customers)}
+
+
+def summaries_of_cells(cells: DataFrame) -> dict[str, DataFrame]:
+    """Four of the tables below by name, from the ``sales_totals`` per month, region and product."""
+    regions = _roll_up(cells, "region")
+    return {
+        "sales_kpis": _kpis(regions),
+        "monthly_revenue": _trend(_roll_up(cells, "month")),
+        "region_performance": _region_table(regions),
+        "product_performance": _product_table(_roll_up(cells, "product")),
+    }
+
+
+def clean_summary(clean: DataFrame) -> DataFrame:
+    """One row: size, revenue, average order, distinct customers and date range."""
+    return _summary(sales_totals(clean, "customer_id"))
 
 
 def sales_kpis(clean: DataFrame) -> DataFrame:
     """One row: revenue, orders, average order and top region, as numbers and as labels."""
-    regions = clean.groupBy("region").agg(
-        total_revenue(), F.count("*").alias("orders"), F.count("revenue").alias("valued_orders")
-    )
-    figures = regions.agg(
-        round_half_even(total("revenue")).alias("total_revenue"),
-        total("orders").alias("total_orders"),
-        divide_half_even(F.sum("revenue"), F.sum("valued_orders")).alias("avg_order_value"),
-        _leader("region").alias("top_region"),
-    )
-    return figures.withColumns(
-        {
-            "revenue_label": money_label("total_revenue"),
-            "orders_label": count_label("total_orders"),
-            "avg_order_label": money_label("avg_order_value"),
-        }
-    )
+    return _kpis(sales_totals(clean, "region"))
 
 
 def top_group(clean: DataFrame, by: str = "region") -> DataFrame:
@@ -90,8 +99,7 @@ def top_group(clean: DataFrame, by: str = "region") -> DataFrame:
 
 def monthly_revenue(clean: DataFrame) -> DataFrame:
     """Revenue of each month that has an order, in calendar order."""
-    months = clean.groupBy("month").agg(total_revenue()).where(F.isnotnull("month"))
-    return months.select("month", whole_revenue()).orderBy("month")
+    return _trend(clean.groupBy("month").agg(total_revenue()))
 
 
 def revenue_per_customer(clean: DataFrame) -> DataFrame:
@@ -101,36 +109,91 @@ def revenue_per_customer(clean: DataFrame) -> DataFrame:
 
 def top_customers(clean: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``k`` customers with the most revenue, and their share of everyone's."""
-    best = best_customers(revenue_per_customer(clean), k)
-    return best.withColumn("share_label", percent_label("share_pct"))
+    return _labelled_best(revenue_per_customer(clean), k)
 
 
-def best_customers(customers: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
-    """The top ``k`` of a table of all customers' revenue, with rank and share."""
-    return top_ranked(with_share(customers), best_first("customer_id"), k).select(
+def best_customers(
+    customers: DataFrame, k: int = TOP_CUSTOMERS, everything: DataFrame | None = None
+) -> DataFrame:
+    """The top ``k`` of a table of customers' revenue, with rank and ``with_share``."""
+    shares = with_share(customers.select("customer_id", "revenue"), everything)
+    return top_ranked(shares, best_first("customer_id"), k).select(
         "rank", F.col("customer_id").alias("customer"), whole_revenue(), "share_pct"
     )
 
 
 def region_performance(clean: DataFrame) -> DataFrame:
     """Revenue, orders with an ID, average order and share per region, best first."""
-    regions = clean.groupBy("region").agg(
-        total_revenue(), F.count("order_id").alias("orders"), average_order().alias("avg_order")
-    )
-    return _league_table(regions, "region")
+    return _region_table(sales_totals(clean, "region"))
 
 
 def product_performance(clean: DataFrame) -> DataFrame:
     """Revenue, units and share per product, best first. Orders without one count in the total."""
-    products = clean.groupBy("product").agg(total_revenue(), F.sum("quantity").alias("units"))
-    return _league_table(products, "product")
+    return _product_table(sales_totals(clean, "product"))
+
+
+def _roll_up(groups: DataFrame, *keys: str, **others: Column) -> DataFrame:
+    return groups.groupBy(*keys).agg(
+        *totals(["revenue", "clean_rows", "orders", "valued_rows", "units"]),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *named(others),
+    )
 
 
-def _league_table(groups: DataFrame, key: str) -> DataFrame:
-    # Stored, because the total and the sort would each aggregate the orders again.
-    shares = with_share(materialize(groups)).where(F.isnotnull(key))
+def _summary(customers: DataFrame) -> DataFrame:
+    return _roll_up(customers, unique_customers=F.count("customer_id")).select(
+        "clean_rows",
+        round_half_even("revenue").alias("total_revenue"),
+        _mean_revenue().alias("avg_order_value"),
+        "unique_customers",
+        "first_date",
+        "last_date",
+        date_range_label("first_date", "last_date").alias("date_range"),
+    )
+
+
+def _kpis(regions: DataFrame) -> DataFrame:
+    figures = _roll_up(regions, top_region=_leader("region")).select(
+        round_half_even("revenue").alias("total_revenue"),
+        F.col("clean_rows").alias("total_orders"),
+        _mean_revenue().alias("avg_order_value"),
+        "top_region",
+    )
+    return figures.withColumns(
+        {
+            "revenue_label": money_label("total_revenue"),
+            "orders_label": count_label("total_orders"),
+            "avg_order_label": money_label("avg_order_value"),
+        }
+    )
+
+
+def _trend(months: DataFrame) -> DataFrame:
+    return months.where(F.isnotnull("month")).select("month", whole_revenue()).orderBy("month")
+
+
+def _labelled_best(customers: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
+    return best_customers(customers, k).withColumn("share_label", percent_label("share_pct"))
+
+
+def _region_table(regions: DataFrame) -> DataFrame:
+    return _league_table(regions, "region", "orders", _mean_revenue().alias("avg_order"))
+
+
+def _product_table(products: DataFrame) -> DataFrame:
+    return _league_table(products, "product", "units")
+
+
+def _league_table(groups: DataFrame, key: str, *figures: ColumnOrName) -> DataFrame:
+    # A filter on the key alone would be pushed below the shuffle that the total is to share.
+    shares = with_share(groups.select(key, "revenue", *figures)).dropna(subset=[key, "revenue"])
     return by_revenue(shares, key).withColumn("revenue", whole_revenue())
 
 
+def _mean_revenue() -> Column:
+    return divide_half_even("revenue", "valued_rows")
+
+
 def _leader(key: str) -> Column:
     return F.min_by(key, F.struct(-F.col("revenue"), key))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,7 +36,7 @@ def side_by_side(
     """Run independent actions at once, so that one's small stages leave no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: action.result() for name, action in running.items()}

@@ -9,12 +9,10 @@ from orderlens.functions.draws import DEFAULT_SEED, draw, random_choice, random_
 from orderlens.functions.money import round_half_even
 from orderlens.functions.text import format_id
 from orderlens.operators.ranking import with_rank
-from orderlens.schema import DISCOUNT, PRICE, RAW_ORDERS, TABLES
-from orderlens.workspace import materialize
+from orderlens.schema import DISCOUNT, PRICE, RAW_ORDERS, STATUSES, TABLES
 
 # The values that generated orders are drawn from.
 REGIONS = ("Central", "East", "North", "South", "West")
-STATUSES = ("Cancelled", "Completed", "Pending")
 FIRST_DAY, LAST_DAY = "2024-01-01", "2024-12-31"
 CUSTOMERS = 50
 MAX_QUANTITY = 10
@@ -53,7 +51,7 @@ def generate_orders(
 ) -> DataFrame:
     """``n`` priced orders of the listed products, with every column drawn uniformly."""
     spark = price_list.sparkSession
-    catalogue = materialize(with_rank(price_list, ["product"], "item"))
+    catalogue = with_rank(price_list, ["product"], "item")
     products = catalogue.count()
     if n > 0 and products == 0:
         raise ValueError("Orders cannot be generated from an empty price list")

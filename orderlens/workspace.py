@@ -33,10 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir``, or a fresh place in the shared folder if the caller named none."""
+    """``output_dir``, or else a new shared folder that lasts as long as the application."""
     if not output_dir:
         output_dir = f"{shared_folder(spark)}/orderlens-output-{uuid.uuid4().hex}"
-        logging.getLogger(__name__).info("Writing to %s", output_dir)
+        files.make_own_folder(spark, output_dir, temporary=True)
+        logging.getLogger(__name__).info("No output folder is named: %s is temporary", output_dir)
     return output_dir
 
 

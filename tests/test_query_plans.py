@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.cli import all_jobs
 from orderlens.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, scanned_rows, scratch_folders, shuffled_rows
 
 JOBS = all_jobs()
 
@@ -15,7 +15,6 @@ JOBS = all_jobs()
 SHUFFLES = {
     "missing_profile": 0,
     "rule_violations": 0,
-    "evaluate_rules": 0,
     "correct_prices": 0,
     "price_orders": 0,
     "generate_orders": 0,
@@ -56,6 +55,20 @@ def test_the_total_behind_top_customers_reuses_their_shuffle(spark, small_dir):
     assert "ReusedExchange" in physical_plan(best)
 
 
+@pytest.mark.parametrize("name", ["region_performance", "product_performance"])
+def test_league_tables_aggregate_the_orders_once_and_store_nothing(spark, small_dir, name):
+    before = scratch_folders(spark)
+    league = JOBS[name](spark, small_dir)
+    assert scanned_rows(spark, league.collect) == read_table(spark, small_dir, "raw_orders").count()
+    assert re.search(rf"ReusedExchange \[{league.columns[0]}#", physical_plan(league))
+    assert scratch_folders(spark) == before
+
+
+def test_flagging_rows_shuffles_them_once_also_without_broadcasts(spark, small_dir, as_if_large):
+    flags = JOBS["row_flags"](spark, small_dir)
+    assert shuffled_rows(spark, flags.collect) < 1.1 * flags.count()
+
+
 def test_regional_leaders_are_cut_off_before_the_shuffle(spark, small_dir):
     plan = physical_plan(JOBS["regional_top_customers"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
