@@ -1,11 +1,12 @@
 """Jobs on the order feed: validation, late reporting and double-billing alerts."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import named
+from orderlens.functions.columns import any_of, named
 from orderlens.functions.money import net_revenue, totals
 from orderlens.functions.predicates import rejection_reason
 from orderlens.operators.joins import KeyFilter
@@ -154,14 +155,27 @@ class DoubleBillingAlertsJob(FeedJob):
         return self._alerts.read()
 
     def _neighbours(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The stored messages that new ones can follow or precede: those from around that time."""
+        """The stored messages that new ones can follow or precede: same bill, about that time."""
+        day = F.unix_date(F.to_date("sent_at"))
+        reach = math.ceil(self._within / timedelta(days=1))
+        wanted = arrived.withColumn("day", F.explode(F.sequence(day - reach, day + reach)))
+        stored = self._received.read(before=batch_id).where(self._sent_around(arrived))
+        narrowed = KeyFilter(wanted, [*self._BILL, "day"]).narrow(stored.withColumn("day", day))
+        return narrowed.select(*self._MESSAGE)
+
+    def _sent_around(self, arrived: DataFrame) -> Column:
+        """Time ranges by which a scan skips files: one for each doubling of a message's age."""
+        age = F.datediff(arrived.select(F.max("sent_at")).scalar(), "sent_at")
         reach = F.lit(self._within)
-        bounds = arrived.agg(
-            (F.min("sent_at") - reach).cast("string"), (F.max("sent_at") + reach).cast("string")
-        ).first()
-        nearby = F.col("sent_at").between(*[F.lit(bound).cast(TIMESTAMP) for bound in bounds])
-        stored = self._received.read(before=batch_id).where(nearby).select(*self._MESSAGE)
-        return KeyFilter(arrived, self._BILL).narrow(stored)
+        ranges = (
+            arrived.withColumn("age_class", F.floor(F.log2(age + 1)))
+            .groupBy("age_class")
+            .agg((F.min("sent_at") - reach).cast(TEXT), (F.max("sent_at") + reach).cast(TEXT))
+        )
+        return any_of(
+            F.col("sent_at").between(F.lit(first).cast(TIMESTAMP), F.lit(last).cast(TIMESTAMP))
+            for _, first, last in ranges.collect()
+        )
 
 
 def _accepted_orders(messages: DataFrame) -> DataFrame:

@@ -7,18 +7,21 @@ twin. The totals follow the clean table's changes: they add what came and take b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import record
 from orderlens.functions.money import net_revenue
 from orderlens.operators.dedup import keep_first
 from orderlens.quality.cleaning import usable_orders
 from orderlens.sales.summary import (
     TOP_CUSTOMERS,
     best_customers,
+    best_first,
     revenue_per_customer,
     total_revenue,
     whole_revenue,
 )
 from orderlens.sales.trends import dated_orders
 from orderlens.schema import LONG, PERCENT, RAW_ORDERS, REVENUE, TEXT, TRANSACTION_KEY, schema_of
+from orderlens.sources.batch_table import ADDED
 from orderlens.sources.conform import enrich, with_month
 from orderlens.streaming.job import StreamJob
 
@@ -69,27 +72,46 @@ class MonthlyRevenueJob(CleanOrdersJob):
 class TopCustomersJob(CleanOrdersJob):
     """Also keeps every customer's revenue, and publishes the best ``k`` after each batch.
 
-    Revenue can be taken back, so the list is drawn from all customers' totals each time.
+    The list is drawn from a longer one of the leading customers, and shares from a running grand
+    total, so a batch looks only at the customers in it. All are ranked afresh only if so much
+    revenue has been taken back that fewer than ``k`` leaders are left.
     """
 
+    _LEADERS_PER_PLACE = 10
+
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_CUSTOMERS):
         super().__init__(spark, folder)
+        totals = schema_of(customer_id=TEXT, revenue=REVENUE)
         self._k = k
-        self._customers = self._table(
-            "customer_revenue", schema_of(customer_id=TEXT, revenue=REVENUE), ["customer_id"]
-        )
+        self._customers = self._table("customer_revenue", totals, ["customer_id"])
+        self._leaders = self._table("leading_customers", totals)
+        self._total = self._table("total_revenue", schema_of(revenue=REVENUE))
         self._best = self._table(
             "top_customers", schema_of(rank=LONG, customer=TEXT, revenue=REVENUE, share_pct=PERCENT)
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
+        moved = self._movements(batch_id).select("customer_id", "revenue")
         self._customers.merge(
-            batch_id,
-            self._movements(batch_id).select("customer_id", "revenue"),
-            lambda stored, moved: revenue_per_customer(stored.union(moved)),
+            batch_id, moved, lambda stored, new: revenue_per_customer(stored.union(new))
         )
-        self._best.replace(batch_id, best_customers(self._customers.read(), self._k))
+        earned = self._total.read(before=batch_id).union(moved.select("revenue"))
+        self._total.replace(batch_id, earned.agg(total_revenue()))
+        self._leaders.replace(batch_id, self._next_leaders(batch_id))
+        best = best_customers(self._leaders.read(), self._k, everything=self._total.read())
+        self._best.replace(batch_id, best)
 
     def result(self) -> DataFrame:
         return self._best.read().orderBy("rank")
+
+    def _next_leaders(self, batch_id: int) -> DataFrame:
+        """Whoever now ranks no lower than the last leader did is ahead of all other customers."""
+        former = self._leaders.read(before=batch_id)
+        changed = self._customers.changes(batch_id).where(F.col("sign") == ADDED).drop("sign")
+        standing = record(shortfall=-F.col("revenue"), customer_id="customer_id")
+        leaders = former.join(changed, "customer_id", "anti").union(changed)
+        leaders = leaders.where(standing <= former.select(F.max(standing)).scalar())
+        if leaders.count() < self._k:
+            leaders = self._customers.read()
+        return leaders.orderBy(*best_first("customer_id")).limit(self._LEADERS_PER_PLACE * self._k)

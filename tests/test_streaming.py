@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from tests.support import assert_matches_sql, deliver, frame, order, stop_at_cal
 JOBS = {
     CleanOrdersJob: ("raw_orders", streaming_sql.STREAM_CLEAN_ORDERS, 1),
     MonthlyRevenueJob: ("raw_orders", streaming_sql.STREAM_MONTHLY_REVENUE, 2),
-    TopCustomersJob: ("raw_orders", streaming_sql.STREAM_TOP_CUSTOMERS, 3),
+    TopCustomersJob: ("raw_orders", streaming_sql.STREAM_TOP_CUSTOMERS, 5),
     QualitySummaryJob: ("raw_orders", streaming_sql.STREAM_QUALITY_SUMMARY, 2),
     QualityWindowsJob: ("order_feed", streaming_sql.STREAM_QUALITY_WINDOWS, 3),
     IngestJob: ("order_feed", streaming_sql.STREAM_INGEST_ORDERS, 2),
@@ -113,3 +114,35 @@ def test_late_messages_can_clear_an_alert(spark, awkward, tmp_path):
     figures = job.catch_up(stream_table(spark, str(tmp_path), "order_feed"))
     assert tuples(figures, "quality_score", "status") == [(80, "PASS")]
     assert job.alerts().isEmpty()
+
+
+def test_a_customer_outside_the_leaders_moves_up_when_they_fall(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TopCustomersJob, "_LEADERS_PER_PLACE", 2)
+    job = TopCustomersJob(spark, str(tmp_path), k=1)
+    sales = [order(10 + n, customer_id=name, quantity=5 - n) for n, name in enumerate("ABC")]
+    job.process(frame(spark, sales), 0)
+
+    # An earlier twin with a full discount takes a customer's revenue back.
+    twins = [{**sale, "row_id": n, "discount": 1} for n, sale in enumerate(sales)]
+    with monkeypatch.context() as patched:
+        patched.setattr(job._customers, "read", lambda: pytest.fail("All customers were ranked"))
+        job.process(frame(spark, twins[:1]), 1)
+    assert tuples(job.result(), "customer", "revenue") == [("B", 40)]
+    job.process(frame(spark, twins[1:2]), 2)
+    assert tuples(job.result()) == [(1, "C", 30, 100)]
+
+
+def test_one_old_message_pulls_in_no_other_bills_or_days(spark, tmp_path):
+    def message(message_id, order_id, day):
+        sent_at = datetime(2024, 1, 1) + timedelta(day)
+        return dict(message_id=message_id, order_id=order_id, customer_id="C1", sent_at=sent_at)
+
+    job = DoubleBillingAlertsJob(spark, str(tmp_path))
+    history = [message(n, f"O{n % 10}", day=n // 10 * 2) for n in range(1000)]
+    job.process(frame(spark, history, "order_feed"), 0)
+    arrived = frame(spark, [message(1000, "O3", day=1), message(1001, "O4", day=199)], "order_feed")
+    assert sorted(tuples(job._neighbours(arrived, 1), "message_id")) == [(3,), (13,), (994,)]
+
+    job.process(arrived, 1)
+    alerts = dict(tuples(job.result(), "message_id", "previous_message_id"))
+    assert alerts == {1000: 3, 13: 1000, 1001: 994}
