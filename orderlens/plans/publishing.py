@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.plans.job import job, read_clean, read_raw
-from orderlens.publishing import exports, reports
+from orderlens.publishing import exports, reports, runs, star_schema
 from orderlens.quality.audit import PASS_SCORE
-from orderlens.sources.tables import table_path
+from orderlens.sources.tables import read_table, table_path
 from orderlens.workspace import output_folder
 
 _log = logging.getLogger(__name__)
@@ -23,6 +24,32 @@ def publish_report(
     return reports.publish_report_from(spark, input_path, folder, file_format)
 
 
+@job
+def publish_feed_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Publish the whole report on the loosely typed feed, and give its main figures."""
+    feed = spark.read.parquet(table_path(data_dir, "order_feed"))
+    folder = f"{output_folder(spark, output_dir)}/feed_report"
+    return _announce(runs.publish_records(feed, folder, file_format, row_id="message_id"))
+
+
+@job
+def generate_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n: int | None = None,
+    seed: int = DEFAULT_SEED,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Generate faulty orders, by default as many as the raw ones, and publish the report."""
+    price_list = read_table(spark, data_dir, "price_list")
+    size = read_raw(spark, data_dir).count() if n is None else n
+    folder = f"{output_folder(spark, output_dir)}/generated_report"
+    return _announce(runs.generate_and_publish(price_list, folder, size, seed, file_format))
+
+
 @job
 def quality_report(
     spark: SparkSession,
@@ -59,13 +86,34 @@ def export_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 @job
-def export_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebalance: bool = False
+) -> DataFrame:
     """Export the clean orders for BI tools, as Parquet split by month and as CSV."""
     folder = f"{output_folder(spark, output_dir)}/clean_export"
-    parquet = exports.export_clean(read_clean(spark, data_dir), f"{folder}/parquet")
+    clean = read_clean(spark, data_dir)
+    parquet = exports.export_clean(clean, f"{folder}/parquet", rebalance=rebalance)
     return exports.export_clean(parquet, f"{folder}/csv", "csv")
 
 
+@job
+def export_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the clean orders as facts with calendar, product, region and customer dimensions."""
+    folder = f"{output_folder(spark, output_dir)}/star_schema"
+    star_schema.export_star_schema(
+        read_clean(spark, data_dir),
+        read_table(spark, data_dir, "crm_accounts"),
+        read_table(spark, data_dir, "price_list"),
+        folder,
+    )
+    when = ["order_date", "quarter"]
+    who = ["customer_id", "record_id", "account_name", "valid_from", "valid_to"]
+    what = ["product", "list_price", "region", "quantity", "revenue"]
+    return star_schema.read_sales(spark, folder).select("row_id", *when, *who, *what)
+
+
 @job
 def quarantine_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -73,3 +121,8 @@ def quarantine_orders(
     """Store each order that cleaning removes with its reason, so none vanishes unexplained."""
     path = f"{output_folder(spark, output_dir)}/quarantined_orders"
     return exports.export_quarantine(read_raw(spark, data_dir), path)
+
+
+def _announce(run: runs.FinishedRun) -> DataFrame:
+    _log.info("%d raw rows, %d clean, score %s", run.raw_rows, run.clean_rows, run.quality_score)
+    return run.figures

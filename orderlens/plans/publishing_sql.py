@@ -1,5 +1,6 @@
 """What the publishing jobs return, as DuckDB SQL."""
 
+from orderlens.plans import quality_sql, sales_sql
 from orderlens.plans.sales_sql import AVERAGE_ORDER, SHARE, WHOLE_REVENUE
 from orderlens.plans.shared_sql import (
     AUDIT_COUNTS,
@@ -76,3 +77,41 @@ QUARANTINE_ORDERS = f"""
 WITH {JUDGED}
 SELECT row_id, {ORDER_COLUMNS}, reason, kept_row_id FROM judged WHERE reason IS NOT NULL
 """
+
+
+def _headlines(statement: str, *columns: str) -> str:
+    as_doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in columns)
+    return f"""
+    SELECT figure, 'all' AS member, amount FROM (SELECT {as_doubles} FROM ({statement}))
+    UNPIVOT INCLUDE NULLS (amount FOR figure IN ({", ".join(columns)}))"""
+
+
+_AUDIT_FIGURES = "total_records missing_rows invalid_rows duplicate_rows quality_score".split()
+_CLEAN_FIGURES = "clean_rows total_revenue avg_order_value unique_customers".split()
+
+PUBLISH_FEED_REPORT = f"""
+WITH raw_orders AS (
+    SELECT * EXCLUDE (revenue, month)
+        REPLACE (unit_price::DECIMAL(12, 2) AS unit_price, discount::DECIMAL(3, 2) AS discount)
+    FROM ({quality_sql.ENRICHED_ORDERS}))
+{_headlines(quality_sql.QUALITY_SUMMARY, *_AUDIT_FIGURES)}
+UNION ALL {_headlines(sales_sql.CLEAN_SUMMARY, *_CLEAN_FIGURES)}
+UNION ALL SELECT 'monthly_revenue', month, revenue FROM ({sales_sql.MONTHLY_REVENUE})
+UNION ALL SELECT 'top_customers', customer, revenue FROM ({sales_sql.TOP_CUSTOMERS})
+UNION ALL SELECT 'region_performance', region, revenue FROM ({sales_sql.REGION_PERFORMANCE})
+UNION ALL SELECT 'product_performance', product, revenue FROM ({sales_sql.PRODUCT_PERFORMANCE})
+"""
+
+EXPORT_STAR_SCHEMA = f"""
+WITH {CLEAN},
+versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) - 1 AS valid_to
+    FROM (FROM crm_accounts WHERE valid_from IS NOT NULL
+          QUALIFY record_id = max(record_id) OVER (PARTITION BY customer_id, valid_from)))
+SELECT row_id, order_date, strftime(order_date, '%Y-Q') || quarter(order_date) AS quarter,
+    clean.customer_id, record_id, account_name, valid_from, valid_to, product,
+    list_price::DOUBLE AS list_price, region, quantity, revenue::DOUBLE AS revenue
+FROM clean LEFT JOIN price_list USING (product)
+LEFT JOIN versions ON versions.customer_id = clean.customer_id
+    AND order_date BETWEEN valid_from AND coalesce(valid_to, order_date)
+"""

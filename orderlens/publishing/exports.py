@@ -6,6 +6,7 @@ from orderlens.quality.cleaning import clean_orders, rejected_orders
 from orderlens.session import side_by_side
 from orderlens.sources.conform import enrich, select_export_columns
 from orderlens.sources.datasets import write_dataset
+from orderlens.workspace import scratch_scope
 
 
 def export_raw(raw: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -13,14 +14,20 @@ def export_raw(raw: DataFrame, path: str, file_format: str = "parquet") -> DataF
     return write_dataset(select_export_columns(enrich(raw)), path, file_format)
 
 
-def export_clean(clean: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def export_clean(
+    clean: DataFrame, path: str, file_format: str = "parquet", rebalance: bool = False
+) -> DataFrame:
     """Write clean orders for BI tools.
 
-    Parquet is split by month, so a query on some months reads only those. CSV files keep all
-    eleven columns, since the tools that read them know nothing of partition folders.
+    Parquet is split by month, so a query on some months reads only those. Each task writes a file
+    per month, unless ``rebalance`` spends a shuffle on fewer files of even size. CSV files keep
+    all eleven columns, since the tools that read them know nothing of partition folders.
     """
     split_by = ["month"] if file_format == "parquet" else []
-    return write_dataset(select_export_columns(clean), path, file_format, split_by)
+    orders = select_export_columns(clean)
+    if rebalance:
+        orders = orders.hint("rebalance", *split_by)
+    return write_dataset(orders, path, file_format, split_by)
 
 
 def export_quarantine(raw: DataFrame, path: str) -> DataFrame:
@@ -30,7 +37,8 @@ def export_quarantine(raw: DataFrame, path: str) -> DataFrame:
         "kept": clean_orders(raw).count,
         "received": raw.count,
     }
-    quarantined, kept, received = side_by_side(raw.sparkSession, steps).values()
+    with scratch_scope(raw.sparkSession):
+        quarantined, kept, received = side_by_side(raw.sparkSession, steps).values()
     rejected = quarantined.count()
     if kept + rejected != received:
         raise RuntimeError(

@@ -1,5 +1,7 @@
 """Stored reports: the audit alone, the sales view alone, or everything together."""
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial, reduce
@@ -7,9 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens import files
 from orderlens.functions.money import decimals_as_doubles, net_revenue, total
 from orderlens.publishing.exports import export_clean, export_raw
+from orderlens.publishing.status import publishing, require_complete
 from orderlens.quality.audit import (
     PASS_SCORE,
     audit_metrics,
@@ -24,26 +26,28 @@ from orderlens.sales.breakdowns import revenue_breakdowns
 from orderlens.schema import LONG, RAW_ORDERS, REVENUE, TEXT, schema_of
 from orderlens.session import side_by_side
 from orderlens.sources.datasets import read_dataset, require_format, write_dataset
-from orderlens.sources.tables import read_declared
+from orderlens.sources.tables import read_declared, with_blank_row
 from orderlens.workspace import materialize
 
-_STATUS_FILE, _RUNNING, _COMPLETE = "STATUS", "running", "complete"
 _CONTENTS = schema_of(section=TEXT, table_name=TEXT, row_count=LONG, revenue=REVENUE)
-
-# Where the two exports and the summaries of the clean orders go.
-_RAW, _CLEAN = "raw/raw_data", "clean/clean_data"
-_SUMMARIES = {
-    "quality/clean_summary": summary.clean_summary,
-    "sales/sales_kpis": summary.sales_kpis,
-    "sales/monthly_revenue": summary.monthly_revenue,
-    "sales/top_customers": summary.top_customers,
-    "sales/region_performance": summary.region_performance,
-    "sales/product_performance": summary.product_performance,
+_RAW, _CLEAN = "raw_data", "clean_data"
+# The tables of the whole report, each with its section.
+_SECTIONS = {
+    _RAW: "raw",
+    "quality_summary": "quality",
+    "missing_profile": "quality",
+    "rule_violations": "quality",
+    "duplicate_report": "quality",
+    "clean_summary": "quality",
+    "sales_kpis": "sales",
+    "monthly_revenue": "sales",
+    "top_customers": "sales",
+    "region_performance": "sales",
+    "product_performance": "sales",
+    _CLEAN: "clean",
 }
 
-
-class UnfinishedReportError(RuntimeError):
-    """The folder holds no report, or one whose run has not finished."""
+Tables = dict[str, DataFrame]
 
 
 class LowQualityError(RuntimeError):
@@ -80,62 +84,74 @@ def publish_report_from(
 
 
 def publish_report(raw: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
+    """``publish_tables``, returning the report's table of contents."""
+    publish_tables(raw, folder, file_format)
+    return report_contents(raw.sparkSession, folder)
+
+
+def publish_tables(raw: DataFrame, folder: str, file_format: str = "parquet") -> Tables:
     """Write the raw, quality, sales and clean tables to ``folder/<section>/<table>``.
 
-    The orders are audited once and cleaned once, from one listing of the input files. The status
-    file says ``running`` from before the first table is touched until the last has been read
-    back, so a stopped run is never taken for a report. Returns the table of contents.
+    The orders are audited once and cleaned once, from one listing of the input files, and the six
+    summaries roll up from two aggregates. The status file says ``running`` from before the first
+    table is touched until the last has been read back, so a stopped run is never taken for a
+    report. Returns the tables by name, as read back.
     """
     require_format(file_format)
-    spark = raw.sparkSession
-    files.write_text(spark, f"{folder}/{_STATUS_FILE}", _RUNNING)
-    tables = _write_tables(raw, folder, file_format)
-    contents = [_describe(place, table) for place, table in tables.items()]
-    write_dataset(reduce(DataFrame.union, contents), f"{folder}/contents")
-    files.write_text(spark, f"{folder}/{_STATUS_FILE}", _COMPLETE)
-    return report_contents(spark, folder)
+    with publishing(raw.sparkSession, folder):
+        tables = _write_tables(raw, folder, file_format)
+        write_dataset(_describe(tables), f"{folder}/contents")
+    return tables
 
 
 def report_contents(spark: SparkSession, folder: str) -> DataFrame:
     """The tables of a finished report with their row counts, and the revenue of the two exports."""
-    status = f"{folder}/{_STATUS_FILE}"
-    if not files.exists(spark, status) or files.read_text(spark, status) != _COMPLETE:
-        raise UnfinishedReportError(f"There is no finished report in {folder}")
+    require_complete(spark, folder)
     return read_dataset(spark, f"{folder}/contents", _CONTENTS)
 
 
-def _write_tables(raw: DataFrame, folder: str, file_format: str) -> dict[str, DataFrame]:
-    """Write every table and return it as read back, by its place in the report."""
+def _write_tables(raw: DataFrame, folder: str, file_format: str) -> Tables:
     spark = raw.sparkSession
 
-    def write(place: str, table: DataFrame) -> DataFrame:
-        return write_dataset(decimals_as_doubles(table), f"{folder}/{place}", file_format)
-
-    def write_raw() -> dict[str, DataFrame]:
-        return {_RAW: export_raw(raw, f"{folder}/{_RAW}", file_format)}
-
-    def write_audit() -> dict[str, DataFrame]:
-        tables = audit_tables(materialize(audit_metrics(raw)))
-        placed = {f"quality/{name}": table for name, table in tables.items()}
-        return side_by_side(spark, {at: partial(write, at, table) for at, table in placed.items()})
-
-    def write_clean() -> dict[str, DataFrame]:
-        exported = export_clean(clean_orders(raw), f"{folder}/{_CLEAN}", file_format)
-        # Each summary needs a few columns, which only Parquet can supply without reading the rest.
-        clean = exported if file_format == "parquet" else materialize(exported)
-
-        def write_summary(place: str) -> DataFrame:
-            return write(place, _SUMMARIES[place](clean))
-
-        summaries = side_by_side(spark, {at: partial(write_summary, at) for at in _SUMMARIES})
-        return {**summaries, _CLEAN: exported}
-
-    parts = side_by_side(spark, {"raw": write_raw, "audit": write_audit, "clean": write_clean})
-    return parts["raw"] | parts["audit"] | parts["clean"]
-
-
-def _describe(place: str, table: DataFrame) -> DataFrame:
-    section, name = place.split("/")
-    revenue = total(net_revenue()) if place in (_RAW, _CLEAN) else F.lit(None)
-    figures = table.agg(F.lit(section), F.lit(name), F.count("*"), revenue.cast(REVENUE))
-    return figures.toDF(*_CONTENTS.names)
+    def place(name: str) -> str:
+        return f"{folder}/{_SECTIONS[name]}/{name}"
+
+    def together(*steps: Callable[[], Tables]) -> Tables:
+        return reduce(operator.or_, side_by_side(spark, dict(enumerate(steps))).values())
+
+    def write(name: str, table: DataFrame) -> Tables:
+        return {name: write_dataset(decimals_as_doubles(table), place(name), file_format)}
+
+    def write_derived(derive: Callable[[DataFrame], Tables], aggregate: DataFrame) -> Tables:
+        tables = derive(materialize(aggregate))
+        return together(*[partial(write, name, table) for name, table in tables.items()])
+
+    def write_clean() -> Tables:
+        clean = export_clean(clean_orders(raw), place(_CLEAN), file_format)
+        cells = summary.sales_totals(clean, "month", "region", "product")
+        customers = summary.sales_totals(clean, "customer_id")
+        return {_CLEAN: clean} | together(
+            partial(write_derived, summary.summaries_of_cells, cells),
+            partial(write_derived, summary.summaries_of_customers, customers),
+        )
+
+    return together(
+        write_clean,
+        lambda: write_derived(audit_tables, audit_metrics(raw)),
+        lambda: {_RAW: export_raw(raw, place(_RAW), file_format)},
+    )
+
+
+def _describe(tables: Tables) -> DataFrame:
+    def entries(name: str) -> DataFrame:
+        revenue = net_revenue() if name in (_RAW, _CLEAN) else F.lit(None)
+        rows = with_blank_row(tables[name].select(F.lit(1).alias("row"), revenue.alias("revenue")))
+        return rows.select(F.lit(_SECTIONS[name]), F.lit(name), "*")
+
+    revenue = F.when(F.col("table_name").isin(_RAW, _CLEAN), total("revenue")).cast(REVENUE)
+    return (
+        reduce(DataFrame.union, map(entries, tables))
+        .toDF("section", "table_name", "row", "revenue")
+        .groupBy("section", "table_name")
+        .agg(F.count("row").alias("row_count"), revenue.alias("revenue"))
+    )

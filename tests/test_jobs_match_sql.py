@@ -11,6 +11,7 @@ from orderlens.plans import (
     sales_sql,
     streaming_sql,
 )
+from orderlens.quality.audit import AUDIT_COUNTS
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
@@ -44,5 +45,13 @@ def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
         "approx_order_value_quantiles": [(None, 0, None, None, None)],
         "approx_quality_score": [(0, 0, 0, 0, 0, None)],
         "approx_unique_customers": [(None, None, 0, 0)],
+        "generate_and_publish": [
+            *[(name, "all", 0) for name in AUDIT_COUNTS],
+            ("quality_score", "all", None),
+            ("clean_rows", "all", 0),
+            ("total_revenue", "all", 0),
+            ("avg_order_value", "all", None),
+            ("unique_customers", "all", 0),
+        ],
     }
     assert JOBS[name](spark, empty_dir).collect() == with_grand_total.get(name, [])

@@ -6,14 +6,19 @@ from decimal import Decimal
 import pytest
 
 from orderlens.plans import publishing, quality_sql, sales_sql
-from orderlens.publishing import exports, reports
+from orderlens.publishing import exports, reports, runs, star_schema
+from orderlens.publishing.status import UnfinishedReportError
 from orderlens.schema import EXPORTED_ORDERS
+from orderlens.sources.conform import enrich, select_export_columns
 from orderlens.sources.datasets import read_dataset
+from orderlens.synthetic.faults import generate_dirty_orders
+from orderlens.synthetic.orders import demo_price_list
 from tests.support import (
     Stopped,
     assert_matches_sql,
     frame,
     order,
+    scratch_folders,
     stop_at_call,
     tuples,
     unordered,
@@ -53,7 +58,7 @@ def test_the_report_holds_the_same_figures_in_both_formats(spark, awkward_dir, t
 
 def test_a_stopped_run_is_no_report_and_a_restart_replaces_it(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
-    with pytest.raises(reports.UnfinishedReportError):
+    with pytest.raises(UnfinishedReportError):
         reports.report_contents(spark, folder)
     reports.publish_report(frame(spark, [order(n) for n in range(5)]), folder)
 
@@ -61,7 +66,7 @@ def test_a_stopped_run_is_no_report_and_a_restart_replaces_it(spark, tmp_path, m
     stop_at_call(monkeypatch, reports, "write_dataset", call=3)
     with pytest.raises(Stopped):
         reports.publish_report(newer, folder)
-    with pytest.raises(reports.UnfinishedReportError):
+    with pytest.raises(UnfinishedReportError):
         reports.report_contents(spark, folder)
 
     counts = dict(tuples(reports.publish_report(newer, folder), "table_name", "row_count"))
@@ -118,3 +123,57 @@ def test_a_row_that_goes_missing_fails_the_quarantine(spark, tmp_path, monkeypat
     raw = frame(spark, [order(1), order(2, quantity=0), order(3, quantity=0)])
     with pytest.raises(RuntimeError, match="do not add up to 3"):
         exports.export_quarantine(raw, f"{tmp_path}/quarantine")
+
+
+def test_a_rebalanced_export_has_one_file_per_small_month(spark, tmp_path):
+    orders = [order(n, order_date=date(2024, n % 3 + 1, 1)) for n in range(90)]
+    clean = enrich(frame(spark, orders)).repartition(5)
+    assert exports.export_clean(clean, f"{tmp_path}/out", rebalance=True).count() == 90
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+def test_the_demonstration_runs_from_a_price_list_to_the_report(spark, tmp_path):
+    before = scratch_folders(spark)
+    run = runs.generate_and_publish(demo_price_list(spark), str(tmp_path), file_format="csv")
+    assert scratch_folders(spark) == before
+
+    figures = {(figure, member): amount for figure, member, amount in tuples(run.figures)}
+    assert run.raw_rows == figures["total_records", "all"] == 515
+    assert 425 < run.clean_rows == figures["clean_rows", "all"] < 455 and run.quality_score > 80
+    by_region = [amount for (name, _), amount in figures.items() if name == "region_performance"]
+    assert sum(by_region) == pytest.approx(figures["total_revenue", "all"], abs=3)
+
+    published = read_dataset(spark, f"{tmp_path}/raw/raw_data", EXPORTED_ORDERS, "csv")
+    generated = select_export_columns(enrich(generate_dirty_orders(demo_price_list(spark))))
+    assert unordered(published) == unordered(generated)
+
+
+def test_a_sale_joins_the_account_version_of_its_day(spark, tmp_path):
+    days = [date(2024, 3, 30), date(2024, 3, 31), date(2024, 4, 2), None]
+    entries = [(1, days[1], "Typo"), (2, days[1], "Old"), (3, days[2], "New"), (4, None, "Draft")]
+    columns = ("record_id", "valid_from", "account_name")
+    tables = {
+        "raw_orders": [order(n, order_date=day) for n, day in enumerate(days)],
+        "crm_accounts": [{"customer_id": "C1", **dict(zip(columns, row))} for row in entries],
+        "price_list": [{"product": "Unsold", "list_price": 5}],
+    }
+    sales = publishing.export_star_schema(spark, write_tables(tmp_path, tables), str(tmp_path))
+    assert tuples(sales.orderBy("row_id"), "quarter", "account_name", "valid_to", "revenue") == [
+        ("2024-Q1", None, None, 10),
+        ("2024-Q1", "Old", date(2024, 4, 1), 10),
+        ("2024-Q2", "New", None, 10),
+        (None, None, None, 10),
+    ]
+    for name, rows in {"calendar": 5, "products": 2, "regions": 1, "customers": 3}.items():
+        assert spark.read.parquet(f"{tmp_path}/star_schema/{name}").count() == rows
+
+
+def test_a_model_whose_facts_miss_a_dimension_is_not_finished(spark, tmp_path, monkeypatch):
+    calendar = star_schema._calendar
+    monkeypatch.setattr(star_schema, "_calendar", lambda orders: calendar(orders).dropna())
+    others = [frame(spark, [], name) for name in ("crm_accounts", "price_list")]
+    clean = enrich(frame(spark, [order(1, order_date=None)]))
+    with pytest.raises(star_schema.BrokenModelError, match="calendar has 0 rows"):
+        star_schema.export_star_schema(clean, *others, str(tmp_path))
+    with pytest.raises(UnfinishedReportError):
+        star_schema.read_sales(spark, str(tmp_path))
