@@ -5,6 +5,7 @@ of the squared lengths under a per-document mask. Pieces are placed longest firs
 where a piece fits in every respect, it takes the one with the least weighted room left.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,14 +41,18 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
     def __post_init__(self):
-        if min(self.limits()) < 1 or self.limits()[2] < self.tokens**2:
-            raise ValueError("A sequence must have room for one piece of the full length")
+        if min(self.limits()) < 1 or min(self.weights) < 0:
+            raise ValueError("Capacities must be positive, and weights must not be negative")
 
     def limits(self) -> tuple[int, int, int]:
         """The tokens, documents and attention cost that one sequence may hold."""
         documents = self.tokens if self.documents is None else self.documents
         return self.tokens, documents, self.tokens**2 if self.attention is None else self.attention
 
+    def longest_piece(self) -> int:
+        """The most tokens that fit an empty sequence in one piece."""
+        return min(self.tokens, math.isqrt(self.limits()[2]))
+
 
 def pack_documents(
     documents: DataFrame,
@@ -60,14 +65,15 @@ def pack_documents(
     """One row per piece of a document, with its ``sequence_id`` and its ``offset`` there.
 
     A document is its token ids and ``end_id``, so a null or empty text is one token. Only one that
-    is longer than a sequence is cut. ``piece`` counts from 0, ``start`` is the number of the
+    fits no empty sequence is cut. ``piece`` counts from 0, ``start`` is the number of the
     document's ids before the piece, and ``ids_crc32`` is the checksum of its ``length`` ids. If
     ``with_ids``, column ``ids`` holds them as little-endian 32-bit integers.
 
     Every row is packed, also a repeated one or one without a ``doc_id``, and other columns are
     ignored. Ties go to the smaller ``doc_id``, so the result does not depend on partitioning.
     """
-    pieces = materialize(_cut(documents, tokenizer_path, end_id, capacity.tokens, with_ids))
+    longest = capacity.longest_piece()
+    pieces = materialize(_cut(documents, tokenizer_path, end_id, longest, with_ids))
     lots = pieces.count() // lot_pieces + 1
     identity = ["doc_id", "piece", "ids_crc32"]
 
