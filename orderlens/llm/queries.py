@@ -130,6 +130,20 @@ def token_shards(
     )
 
 
+QUERIES = (
+    url_verdicts,
+    language_predictions,
+    exact_duplicates,
+    repeated_lines,
+    near_duplicate_texts,
+    near_duplicate_embeddings,
+    repeated_passages,
+    sentencepiece_round_trip,
+    packed_pieces,
+    token_shards,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "documents", "doc_id", "text")
 
