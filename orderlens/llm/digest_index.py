@@ -81,7 +81,8 @@ class DigestIndex:
         if fan_in < 2:
             raise ValueError("Compaction merges at least two runs")
         while len(tail := self.runs()[-fan_in:]) == fan_in and tail[0].level <= tail[-1].level:
-            merged = self._in_buckets(self._read(tail))
+            # Digests are distinct already. Grouping by them has one task read each whole bucket.
+            merged = self._read(tail).groupBy("digest").agg(F.min("owner").alias("owner"))
             self._write(merged, tail[0].first, tail[-1].last, tail[-1].level + 1)
             for run in tail:
                 files.remove_own_folder(self._spark, f"{self._folder}/{run.name}")
