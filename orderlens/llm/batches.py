@@ -4,13 +4,14 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,12 +24,13 @@ SLICE_BYTES = 2 * 1024**2
 
 Batches = Iterable[pa.RecordBatch]
 
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
-@cache
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package even where it is not installed."""
     package = Path(files.__file__).parent
-    if not package.is_dir():
+    if spark.sparkContext in _shipped_to or not package.is_dir():
         return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
@@ -39,6 +41,7 @@ def ship_package(spark: SparkSession) -> None:
     files.make_own_folder(spark, folder, temporary=True)
     files.write_bytes(spark, f"{folder}/{name}.zip", archive.getvalue())
     spark.sparkContext.addPyFile(f"{folder}/{name}.zip")
+    _shipped_to.add(spark.sparkContext)
 
 
 def map_batches(
@@ -92,6 +95,18 @@ def slices(batches: Batches, column: int | str) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
+def at_least(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have ``rows`` rows. The last may have fewer, but not none."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``keys`` to about ``rows`` rows, never within a group."""
     held = []

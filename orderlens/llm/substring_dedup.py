@@ -11,6 +11,8 @@ a level shuffles one row for about twenty words, and no repeat is missed.
 """
 
 import re
+import struct
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise, repeat
 
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructType
@@ -27,6 +29,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from orderlens.llm.batches import (
     Batches,
     as_bytes,
+    at_least,
     by_position,
     map_batches,
     run_bounds,
@@ -35,23 +38,24 @@ from orderlens.llm.batches import (
 )
 from orderlens.llm.documents import attach, doc_id, revision, unused_name
 from orderlens.schema import BOOLEAN, INT, LONG, TEXT, schema_of
-from orderlens.session import shuffle_partitions
 
 WINDOW_WORDS = 50
 SEED_WORDS = 13
 
-# A run is the windows that start at the words ``start`` to ``end - 1``. It is ``copied`` once all
-# of them are known to occur in an earlier document. Its ``digest`` covers all their words.
+# A row stands for the equal runs of one document. ``spans`` holds the words at which the windows of
+# each start, and ``digest`` covers all their words. A row is ``copied`` once its windows are known
+# to occur in an earlier document.
 _RUNS = schema_of(
-    doc_id=LONG, revision=INT, start=INT, end=INT, copied=BOOLEAN, anchor=LONG, digest=BinaryType()
+    doc_id=LONG, revision=INT, spans=BinaryType(), anchor=LONG, digest=BinaryType(), copied=BOOLEAN
 )
 _RESULTS = schema_of(
     text=TEXT, n_words=LONG, n_removed=LONG, removed_spans=ArrayType(schema_of(start=INT, end=INT))
 )
 _WINDOWS_AT_ONCE = 20_000
-_SALTS_PER_PARTITION = 4
+_RUNS_AT_ONCE = 200_000
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
+_PACKED_SPAN = struct.Struct("<ii")
 
 _Span = tuple[int, int]
 _Run = tuple[int, int, bool]
@@ -113,35 +117,50 @@ def _surviving_runs(
     # All columns ride along, since Spark reuses the shuffle of the texts only if none is pruned.
     needed = [doc_id(), revision(), F.col("text").alias("words"), F.col(found).alias("survivors")]
     inputs = by_position(candidates.select(*needed, "*").drop("text", found))
-    runs = map_batches(inputs, extend_anchors, _RUNS)
+    schema = StructType([*_RUNS, *schema_of(shared=BOOLEAN)])
+    runs = map_batches(inputs, lambda batches: _compare_nearby(extend_anchors(batches)), schema)
+
     if is_last or not is_first:
-        seen_before = F.col("copied") | (F.col("first_holder") < F.col("doc_id"))
-        runs = _with_holders(runs, "digest").withColumn("copied", seen_before)
-    survives = F.col("copied")
+        is_later = F.min("doc_id").over(_same("digest")) < F.col("doc_id")
+        runs = runs.withColumn("copied", F.col("copied") | is_later)
     if not is_last:
-        runs = _with_holders(runs, "anchor")
-        survives |= F.col("first_holder") < F.col("last_holder")
-    survivors = F.collect_list(F.struct("start", "end", "copied"))
-    return runs.where(survives).groupBy("doc_id", "revision").agg(survivors)
+        # Once digests are known, an anchor that only ever comes in the same run needs no more work.
+        holder, together = "doc_id" if is_first else F.xxhash64("digest"), _same("anchor")
+        has_others = F.min(holder).over(together) < F.max(holder).over(together)
+        runs = runs.withColumn("shared", F.max("shared").over(together) | has_others)
+    survivors = runs.where(F.col("copied") | F.col("shared"))
+    return survivors.groupBy("doc_id", "revision").agg(F.collect_list(F.struct("spans", "copied")))
+
+
+def _same(key: str) -> WindowSpec:
+    """Rows without the key have been decided already, and only need to stay spread out."""
+    return Window.partitionBy(key, F.when(F.isnull(key), F.col("doc_id")))
 
 
-def _with_holders(runs: DataFrame, key: str) -> DataFrame:
-    """Add a ``first_holder`` and a ``last_holder`` among the undecided runs with the same key.
+def _compare_nearby(batches: Batches) -> Batches:
+    """Decide what can be decided within large lots of runs, ahead of the shuffle.
 
-    They tell whether an earlier or any other document has the key. Its runs first meet in salted
-    groups, and only each group's first document goes on to meet the others, so a passage that a
-    third of the corpus shares is never gathered in one task.
+    Only a lot's first document keeps a key and takes it to meet those of other lots. So a passage
+    that a third of the corpus shares sends one row per lot to its task.
     """
-    own, copied = F.col("doc_id"), F.col("copied")
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(runs.sparkSession)
-    salt = F.when(copied, own).otherwise(F.pmod(F.xxhash64(own), F.lit(salts)))
-    stays_behind = F.when(copied | (F.col("first_holder") < own), own)
-    for first, last, group in ((own, own, salt), ("first_holder", "last_holder", stays_behind)):
-        together = Window.partitionBy(key, copied, group)
-        runs = runs.withColumns(
-            {"first_holder": F.min(first).over(together), "last_holder": F.max(last).over(together)}
-        )
-    return runs
+    for runs in at_least(batches, _RUNS_AT_ONCE):
+        ids = runs["doc_id"].to_numpy()
+        first, _ = _holders(runs["digest"], ids)
+        copied = pc.or_(runs["copied"], first < ids)
+        anchor, digest = (pc.if_else(copied, None, runs[key]) for key in ("anchor", "digest"))
+        first, last = _holders(anchor, ids)
+        verdicts = [pc.if_else(first < ids, None, anchor), digest, copied, first < last]
+        yield pa.record_batch([*runs.columns[:3], *verdicts], [*_RUNS.names, "shared"])
+
+
+def _holders(keys: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the least and the greatest id with its key; its own if the key is null."""
+    group = keys.dictionary_encode().indices.fill_null(len(ids)).to_numpy()
+    first, last = np.full(len(ids) + 1, ids.max()), np.full(len(ids) + 1, ids.min())
+    np.minimum.at(first, group, ids)
+    np.maximum.at(last, group, ids)
+    has_key = group < len(ids)
+    return np.where(has_key, first[group], ids), np.where(has_key, last[group], ids)
 
 
 def _extended_runs(
@@ -151,8 +170,9 @@ def _extended_runs(
     is_first, is_last = survivors is None, lengths[-1] == window
     if is_first:
         survivors = [(0, len(words) - window + 1, False)]
-    for start, end in _merged((start, end) for start, end, copied in survivors if copied):
-        yield start, end, True, None, None
+    spans = defaultdict(bytearray)
+    for span in _merged((start, end) for start, end, copied in survivors if copied):
+        spans[None, None, True] += _PACKED_SPAN.pack(*span)
 
     for low, high in _merged((start, end) for start, end, copied in survivors if not copied):
         for first in range(low, high, _WINDOWS_AT_ONCE):
@@ -167,7 +187,8 @@ def _extended_runs(
                 digest = None
                 if is_last or not is_first:
                     digest = xxh3_128_digest(b" ".join(words[start : end + window - 1]))
-                yield start, end, False, anchor, digest
+                spans[anchor, digest, False] += _PACKED_SPAN.pack(start, end)
+    return ((packed, *key) for key, packed in spans.items())
 
 
 def _anchor_hashes(words: list[bytes], lengths: Sequence[int], window: int) -> np.ndarray:
@@ -207,10 +228,10 @@ def _merged(spans: Iterable[_Span]) -> list[_Span]:
 
 
 def _runs_per_text(runs: pa.ListArray) -> Iterator[list[_Run]]:
-    fields = [field.to_numpy(zero_copy_only=False).tolist() for field in runs.flatten().flatten()]
-    every_run = zip(*fields)
-    counts = pc.list_value_length(runs).fill_null(0).to_numpy()
-    return (list(islice(every_run, count)) for count in counts)
+    spans, flags = runs.flatten().flatten()
+    rows = zip(map(_PACKED_SPAN.iter_unpack, as_bytes(spans)), flags.to_pylist())
+    for count in pc.list_value_length(runs).fill_null(0).to_numpy():
+        yield [(*span, copied) for unpacked, copied in islice(rows, count) for span in unpacked]
 
 
 def _as_batch(rows: Iterable[tuple], schema: StructType) -> pa.RecordBatch:
