@@ -30,7 +30,7 @@ from orderlens.llm.tiles import TILE, deal_into_tiles, spanning_forest
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.schema import LONG, schema_of
-from orderlens.workspace import materialize
+from orderlens.workspace import materialize, scratch_scope
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -70,13 +70,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least ``doc_id`` of each component, and all rows without one."""
     name = unused_name(documents, "duplicate_id")
-    duplicates = (
-        simhash_components(documents, shingle_words, max_distance)
-        .where(F.col("doc_id") != F.col("component_id"))
-        .select(F.col("doc_id").alias(name))
-    )
-    # Stored, so that Spark knows the size and spares the texts a shuffle if the list is short.
-    return documents.join(materialize(duplicates), F.col("doc_id") == F.col(name), "anti")
+    with scratch_scope(documents.sparkSession) as keep:
+        placed = simhash_components(documents, shingle_words, max_distance)
+        later = placed.where(F.col("doc_id") != F.col("component_id"))
+        # Stored, so that Spark knows the size and spares the texts a shuffle if the list is short.
+        duplicates = keep(later.select(F.col("doc_id").alias(name)))
+    return documents.join(duplicates, F.col("doc_id") == F.col(name), "anti")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
