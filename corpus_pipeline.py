@@ -6,11 +6,13 @@ out, and every text is processed whole. Rows that share a ``doc_id`` count as on
 row without one is compared with no other.
 """
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.cli import main
 from orderlens.llm.batches import by_position
 from orderlens.llm.digest_index import DigestIndex
 from orderlens.llm.language_id import keep_known_languages, train_language_filters
@@ -100,3 +102,7 @@ def _rewrite(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame], losses:
         updated = F.when(F.col(losses) > 0, length).otherwise(F.col("n_chars"))
         shortened = shortened.withColumn("n_chars", updated)
     return shortened.select(*plain).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
