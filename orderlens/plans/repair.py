@@ -82,7 +82,7 @@ def revenue_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def review_zero_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort orders with a quantity of zero into likely giveaways and likely errors."""
+    """Tell giveaways from errors among orders of nothing, where the rest of their bill shows it."""
     return invalid.review_zero_quantities(read_raw(spark, data_dir))
 
 
@@ -111,6 +111,17 @@ def standardize_orders(
         return write_dataset(orders, f"{output_folder(spark, output_dir)}/standardized_orders")
 
 
+@job
+def screen_desk_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respell the orders typed at the service desk, and find those that repeat a known one."""
+    return spelling.screen_typed_orders(
+        read_table(spark, data_dir, "desk_orders"),
+        read_raw(spark, data_dir),
+        read_table(spark, data_dir, "price_list"),
+        _master_lists(spark, data_dir),
+    )
+
+
 @job
 def merge_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the accounts that belong to one firm and credit their revenue to it."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import total
 from orderlens.functions.text import comparable_name
+from orderlens.operators.dedup import mark_duplicates
 from orderlens.operators.fuzzy import edit_distance_join
 from orderlens.operators.joins import GROUP_ROWS, KeyFilter, join_groups, summarize_groups
 from orderlens.workspace import materialize
@@ -71,6 +72,31 @@ def standardize_orders(
     return orders
 
 
+def screen_typed_orders(
+    typed: DataFrame, raw: DataFrame, price_list: DataFrame, masters: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Respell hand-typed orders that are to follow ``raw``, and say which repeat a transaction.
+
+    The ``outcome`` is ``duplicate`` if an earlier row of either table has the transaction as it was
+    typed, ``respelt_duplicate`` if that shows only once both are put right, and otherwise ``new``.
+    Cleaning alone would count the revenue of the second kind twice.
+    """
+    as_typed = {f"typed_{name}": F.col(name) for name in ("customer_id", "product")}
+    never_respelt = ["order_id", "quantity", "unit_price"]
+    both = typed.withColumn("is_typed", F.lit(True)).unionByName(raw, allowMissingColumns=True)
+    respelt = standardize_orders(both.withColumns(as_typed), price_list, masters)
+    related = materialize(KeyFilter(typed, never_respelt).narrow(respelt))
+
+    marked = mark_duplicates(related, [*never_respelt, *as_typed], flag="repeats_as_typed")
+    outcome = (
+        F.when(F.col("repeats_as_typed"), "duplicate")
+        .when(F.col("is_duplicate"), "respelt_duplicate")
+        .otherwise("new")
+    )
+    screened = mark_duplicates(marked).where("is_typed")
+    return screened.select(*typed.columns, outcome.alias("outcome"))
+
+
 def _count_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = raw.unpivot([], list(columns), *_VALUE)
     return values.groupBy(*_VALUE).agg(F.count("*").alias("records"))

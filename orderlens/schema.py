@@ -62,6 +62,7 @@ EXPORTED_ORDERS = schema_of(**ORDER_TYPES, revenue=REVENUE, month=TEXT)
 
 TABLES = {
     "raw_orders": RAW_ORDERS,
+    "desk_orders": RAW_ORDERS,
     "order_feed": schema_of(**FEED_TYPES),
     "order_file_lines": schema_of(line_id=LONG, file_name=TEXT, line_text=TEXT),
     "order_corrections": schema_of(

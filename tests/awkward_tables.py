@@ -100,6 +100,7 @@ def build(seed=7):
         ],
         "quality_rules": [_rule(rng, number, *rule) for number, rule in enumerate(RULES)],
         **_warehouse(rng),
+        "desk_orders": [{"row_id": 4000 + n, **order} for n, order in enumerate(_orders(rng, 50))],
     }
 
 

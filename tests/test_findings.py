@@ -126,6 +126,27 @@ def test_a_listed_or_tidy_spelling_is_never_replaced_by_a_commoner_one(spark):
     assert [row.customer_id for row in orders.collect()] == [respelt[name] for name in customers]
 
 
+def test_desk_orders_that_repeat_a_transaction_in_any_spelling_are_found(spark, tmp_path):
+    typed = [
+        (order(11, order_id="O1", discount=0.1), "duplicate"),
+        (order(12, order_id="O1", customer_id="c1 "), "respelt_duplicate"),
+        (order(13, order_id="O2", product="Mose", status="COMPLETED"), "respelt_duplicate"),
+        (order(14, order_id="O1", quantity=2, product="MOUSE"), "new"),
+        (order(15, order_id="O1", quantity=2), "respelt_duplicate"),
+    ]
+    tables = {
+        "raw_orders": [order(1), order(2, customer_id="c1")],
+        "desk_orders": [row for row, _ in typed],
+        "price_list": [{"product": "Mouse", "list_price": 10}],
+        "crm_accounts": [{"customer_id": "C1"}],
+        "postal_zones": [],
+    }
+    screened = repair.screen_desk_orders(spark, write_tables(tmp_path, tables))
+    assert sorted(tuples(screened, "row_id", "customer_id", "product", "status", "outcome")) == [
+        (row["row_id"], "C1", "Mouse", "Completed", outcome) for row, outcome in typed
+    ]
+
+
 def test_standardizing_scans_the_orders_three_times(spark, tmp_path):
     orders = [order(n, customer_id="C1" if n else "c1") for n in range(20_000)]
     masters = dict.fromkeys(["price_list", "crm_accounts", "postal_zones"], [])
