@@ -92,8 +92,9 @@ class KeyFilter:
         one = F.lit(1).cast("long")
         bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
         words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        unset = bits.bitwiseAND(F.bitwise_not("_bits"))
         self._words = F.broadcast(words)
-        self._may_hold = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        self._may_hold = (word == F.col("_word")) & (unset == 0)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """All rows of the wanted keys, and few others."""
