@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of tables.
 
 Each job takes ``(spark, data_dir)`` and returns a DataFrame. One that stores something also takes
-an ``output_dir``; without it, it writes to a new folder under ``spark.checkpoint.dir``. The
+an ``output_dir``; without it, it writes to a temporary folder under ``spark.checkpoint.dir``. The
 ``*_sql`` modules state the same results as plain DuckDB SQL, which the tests compare with.
 """
