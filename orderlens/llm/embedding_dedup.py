@@ -89,7 +89,8 @@ def embedding_components(
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
     has no ``vec_id``. Vectors of different lengths do not link. A repeated row is a copy like any
-    other, and different vectors under one ``vec_id`` pool their links. Other columns are ignored.
+    other, and different vectors under one ``vec_id`` pool their links. Other columns are ignored,
+    and no rows give no rows.
     """
     comparable = F.isnotnull("vec_id") & _has_direction("embedding")
     rows = embeddings.select(

@@ -28,7 +28,8 @@ def find_exact_duplicates(
 
     A large backlog can go into the index in several ``batches`` of ids, which changes no result.
     A repeated row counts each time and shares its document's fate. A row without a ``doc_id`` is
-    never indexed, so it is kept only while no document with one has its text.
+    never indexed, so it is kept only while no document with one has its text. Texts of any length
+    are hashed whole, other columns are ignored, and no rows give no rows.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("Keep the smallest or the largest doc_id")

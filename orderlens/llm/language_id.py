@@ -116,7 +116,9 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on the ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-    language was learned. A tie goes to the language with more training text.
+    language was learned. A tie goes to the language with more training text. Texts of any length
+    are read whole, equal ones get equal results, and no rows give no rows. Other columns are kept,
+    unless they are named like the two that are added.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:

@@ -44,7 +44,8 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and stays as it is, and a text that loses all lines
     becomes empty. Rows that share a ``doc_id`` take no lines from each other. A row without one
-    neither takes nor loses any.
+    neither takes nor loses any. Texts may have any length, and no rows give no rows. Other columns
+    are kept, unless they are named like the two counts.
     """
     with scratch_scope(documents.sparkSession) as keep:
         lines = materialize(_hashed_lines(documents, min_length))

@@ -69,8 +69,9 @@ def pack_documents(
     document's ids before the piece, and ``ids_crc32`` is the checksum of its ``length`` ids. If
     ``with_ids``, column ``ids`` holds them as little-endian 32-bit integers.
 
-    Every row is packed, also a repeated one or one without a ``doc_id``, and other columns are
-    ignored. Ties go to the smaller ``doc_id``, so the result does not depend on partitioning.
+    Every row is packed, also a repeated one or one without a ``doc_id``. Other columns are ignored,
+    and no rows give no rows. Of equally long pieces that of the smaller ``doc_id`` is placed first,
+    so the result does not depend on partitioning.
     """
     longest = capacity.longest_piece()
     pieces = materialize(_cut(documents, tokenizer_path, end_id, longest, with_ids))

@@ -51,7 +51,8 @@ def simhash_components(
     Fingerprints link at ``max_distance`` differing bits or fewer. Equal ones collapse before the
     search, so any number of copies costs one entry. Texts without words, null ones included, have
     fingerprint zero and link like any other. A row without a ``doc_id`` links with nothing and
-    has a null ``component_id``.
+    has a null ``component_id``. A repeated row gets its result each time, texts of any length are
+    hashed whole, other columns are ignored, and no rows give no rows.
     """
     routes = _routes(max_distance)
     prints = materialize(fingerprints(documents, shingle_words))
@@ -68,7 +69,11 @@ def simhash_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each component, and all rows without one."""
+    """Keep the document with the least ``doc_id`` of each of the ``simhash_components``.
+
+    Rows keep all their columns. Those that share a ``doc_id`` stay or go together, and those
+    without one stay.
+    """
     name = unused_name(documents, "duplicate_id")
     with scratch_scope(documents.sparkSession) as keep:
         placed = simhash_components(documents, shingle_words, max_distance)

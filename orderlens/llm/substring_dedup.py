@@ -73,7 +73,10 @@ def remove_repeated_passages(
 
     A text that loses nothing stays as it is, null included, and one that loses all is left blank.
     Rows that share a ``doc_id`` take no words from each other. A row without one neither takes
-    nor loses any. The texts are shuffled once, and every level reads that shuffle.
+    nor loses any. Texts may have any length, and no rows give no rows. Other columns are kept,
+    unless they are named like the three that are added.
+
+    The texts are shuffled once, and every level reads that shuffle.
     """
     if window < 1 or seed_words < 1:
         raise ValueError("Windows and their seeds need at least one word")

@@ -51,8 +51,9 @@ def write_token_shards(
     """Encode every ``text``, append ``end_id``, and store the ids in the order of ``doc_id``.
 
     A null or empty text is the end id alone. Every row is stored: those without a ``doc_id`` come
-    first, and those that share one are ordered by text. Other columns are ignored. ``folder`` must
-    not hold shards yet, since nothing is ever replaced.
+    first, and those that share one are ordered by text. A text of any length is one row, other
+    columns are ignored, and no rows give an empty store. ``folder`` must not hold shards yet, since
+    nothing is ever replaced.
     """
     spark = documents.sparkSession
     definition = read_tokenizer(spark, tokenizer_path)

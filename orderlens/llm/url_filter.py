@@ -110,7 +110,12 @@ def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
-    """``match_rules`` and ``score_urls``; without a rule, a score above ``threshold`` blocks."""
+    """``match_rules`` and ``score_urls``; without a rule, a score above ``threshold`` blocks.
+
+    Each row is judged by its whole ``url`` alone, so repeated rows get the same verdict, a null or
+    empty URL gets the model's, and no rows give no rows. Other columns are kept, unless they are
+    named like one of the five that are added.
+    """
     predicted = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     scored = score_urls(match_rules(pages, rules), model)
     return scored.withColumn("verdict", F.coalesce("verdict", predicted))
