@@ -50,8 +50,9 @@ def attach(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     found_id, found_revision = (unused_name(documents, f"{name}_{key}") for key in ("id", "hash"))
     # A plain equality would add a null filter to some such joins, which then share no shuffle.
     same_row = [F.col("doc_id").eqNullSafe(F.col(found_id)), revision() == F.col(found_revision)]
-    joined = documents.join(findings.toDF(found_id, found_revision, name), same_row, "left")
-    return joined.drop(found_id, found_revision)
+    # Findings are far smaller than texts, which a hash join streams past them without sorting.
+    found = findings.toDF(found_id, found_revision, name).hint("shuffle_hash")
+    return documents.join(found, same_row, "left").drop(found_id, found_revision)
 
 
 def id_ranges(rows: DataFrame, count: int) -> list[Column]:
