@@ -23,7 +23,8 @@ from orderlens.schema import BOOLEAN, DOUBLE, LONG, TEXT, schema_of
 from orderlens.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.2
+# Unrelated languages in one alphabet share up to about two fifths of their n-grams.
+MIN_SCORE = 0.5
 MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 4

@@ -88,6 +88,14 @@ def test_texts_in_no_known_language_are_dropped(spark, filters):
     assert collect_with_extras(kept, "doc_id", "text") == clean
 
 
+def test_a_language_of_the_samples_that_was_not_learned_is_dropped(spark, medium_dir):
+    samples = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    kept = keep_known_languages(samples, train_language_filters(samples.where("lang != 'de'")))
+    before, after = (dict(tuples(rows.groupBy("lang").count())) for rows in (samples, kept))
+    assert after.get("de", 0) < 0.05 * before.pop("de")
+    assert all(after[lang] >= 0.99 * count for lang, count in before.items())
+
+
 def test_without_labels_everything_is_undetermined(spark):
     filters = train_language_filters(labelled(spark, []))
     predicted = identify_languages(documents(spark, [(1, "words")]), filters)
