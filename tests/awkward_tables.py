@@ -143,7 +143,7 @@ def _orders(rng, count):
 def _raw_orders(rng):
     row_ids = rng.sample(range(-50, 3000), 700)
     drawn = [{"row_id": row_id, **order} for row_id, order in zip(row_ids, _orders(rng, 700))]
-    return [*drawn, *UNDATED_FIRST_ROW]
+    return drawn[: -len(UNDATED_FIRST_ROW)] + UNDATED_FIRST_ROW
 
 
 def _with_redeliveries(rng, rows):
