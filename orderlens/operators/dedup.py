@@ -40,7 +40,9 @@ def mark_duplicates(
 
     Only the keys that repeat are joined back, and the copies of a dominant one stay spread out.
     """
-    groups = summarize_groups(df, keys, _first=F.min(order_by))
-    matched = join_groups(df, groups.where(F.col(GROUP_ROWS) > 1), keys, spread_by=order_by)
+    repeated = summarize_groups(df, keys, _first=F.min(order_by)).where(F.col(GROUP_ROWS) > 1)
+    # The rows may carry a group size of their own from an earlier step.
+    rows = df.withColumnRenamed(GROUP_ROWS, "_own_size")
     is_later = (F.col(order_by) > F.col("_first")).eqNullSafe(True)
-    return matched.withColumn(flag, is_later).drop(GROUP_ROWS, "_first")
+    marked = join_groups(rows, repeated, keys, spread_by=order_by).withColumn(flag, is_later)
+    return marked.drop(GROUP_ROWS, "_first").withColumnRenamed("_own_size", GROUP_ROWS)

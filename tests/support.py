@@ -124,7 +124,9 @@ def scanned_rows(spark, action):
 
 
 def scratch_folders(spark):
-    return {name for name in files.list_names(spark, shared_folder(spark)) if "scratch" in name}
+    """Those of this process only, since others may use the same shared folder."""
+    made = [folder for folder in files._own_folders if "orderlens-scratch" in folder]
+    return {Path(folder).name for folder in made} & {*files.list_names(spark, shared_folder(spark))}
 
 
 class Stopped(Exception):
