@@ -10,11 +10,12 @@ otherwise to the left. Neighbouring windows mostly have the same anchor and trav
 a level shuffles one row for about twenty words, and no repeat is missed.
 """
 
+import operator
 import re
-import struct
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise, repeat
+from itertools import accumulate, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,6 @@ _WINDOWS_AT_ONCE = 20_000
 _RUNS_AT_ONCE = 200_000
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
-_PACKED_SPAN = struct.Struct("<ii")
 
 _Span = tuple[int, int]
 _Run = tuple[int, int, bool]
@@ -173,9 +173,9 @@ def _extended_runs(
     is_first, is_last = survivors is None, lengths[-1] == window
     if is_first:
         survivors = [(0, len(words) - window + 1, False)]
-    spans = defaultdict(bytearray)
+    spans = defaultdict(list)
     for span in _merged((start, end) for start, end, copied in survivors if copied):
-        spans[None, None, True] += _PACKED_SPAN.pack(*span)
+        spans[None, None, True] += span
 
     for low, high in _merged((start, end) for start, end, copied in survivors if not copied):
         for first in range(low, high, _WINDOWS_AT_ONCE):
@@ -190,8 +190,8 @@ def _extended_runs(
                 digest = None
                 if is_last or not is_first:
                     digest = xxh3_128_digest(b" ".join(words[start : end + window - 1]))
-                spans[anchor, digest, False] += _PACKED_SPAN.pack(start, end)
-    return ((packed, *key) for key, packed in spans.items())
+                spans[anchor, digest, False] += start, end
+    return ((_pack(bounds), *key) for key, bounds in spans.items())
 
 
 def _anchor_hashes(words: list[bytes], lengths: Sequence[int], window: int) -> np.ndarray:
@@ -230,9 +230,19 @@ def _merged(spans: Iterable[_Span]) -> list[_Span]:
     return merged
 
 
+def _pack(bounds: list[int]) -> bytes:
+    """Starts and ends as steps from the one before, which compress well if a text loops."""
+    return array("i", map(operator.sub, bounds, [0, *bounds])).tobytes()
+
+
+def _unpack(packed: bytes) -> Iterator[_Span]:
+    bounds = accumulate(array("i", packed))
+    return zip(bounds, bounds)
+
+
 def _runs_per_text(runs: pa.ListArray) -> Iterator[list[_Run]]:
     spans, flags = runs.flatten().flatten()
-    rows = zip(map(_PACKED_SPAN.iter_unpack, as_bytes(spans)), flags.to_pylist())
+    rows = zip(map(_unpack, as_bytes(spans)), flags.to_pylist())
     for count in pc.list_value_length(runs).fill_null(0).to_numpy():
         yield [(*span, copied) for unpacked, copied in islice(rows, count) for span in unpacked]
 
