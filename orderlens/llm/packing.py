@@ -19,6 +19,7 @@ from orderlens.llm.batches import Batches, as_bytes, flatten, map_batches, ship_
 from orderlens.llm.documents import doc_id
 from orderlens.llm.tokenization import id_checksums, load_encoder, read_tokenizer
 from orderlens.schema import INT, LONG, schema_of
+from orderlens.session import shuffle_partitions
 from orderlens.workspace import materialize
 
 # Pieces are packed in random lots of this size. A lot leaves about one sequence part empty.
@@ -83,12 +84,14 @@ def pack_documents(
         order = pc.sort_indices(lot, longest_first).to_numpy()
         bins, offsets = np.empty((2, len(lot)), np.int64)
         bins[order], offsets[order] = best_fit(lot["length"].to_numpy()[order], capacity)
-        places = [pa.array(lot["lot"].to_numpy() << 32 | bins), pa.array(offsets)]
+        places = [pa.array(lot["lot"][0].as_py() << 32 | bins), pa.array(offsets)]
         return pa.table([*lot.columns[:-1], *places], [*lot.column_names[:-1], *_PLACES.names])
 
-    ship_package(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_package(spark)
     return (
-        pieces.withColumn("lot", F.pmod(F.xxhash64(*identity), F.lit(lots)))
+        pieces.withColumn("lot", F.pmod(F.xxhash64(*identity), F.lit(lots)).cast(INT))
+        .repartitionById(min(lots, shuffle_partitions(spark)), "lot")
         .groupBy("lot")
         .applyInArrow(pack_lot, StructType([*pieces.schema, *_PLACES]))
     )

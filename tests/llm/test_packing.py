@@ -13,7 +13,7 @@ from orderlens.llm.packing import Capacity, assemble_sequences, best_fit, pack_d
 from orderlens.llm.queries import PACKING_TOKENIZER
 from orderlens.llm.tokenization import tokenizer_file
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
-from tests.support import unordered
+from tests.support import physical_plan, unordered
 
 TIGHT = Capacity(tokens=128, documents=4, attention=9000, weights=(1, 0.5, 0.25))
 
@@ -73,6 +73,7 @@ def test_all_tokens_are_placed_without_gaps(spark, rows, tokenizer_path):
 
     corpus = documents(spark, rows)
     packed = pack_documents(corpus, tokenizer_path, 1, Capacity(512), lot_pieces=400)
+    assert physical_plan(packed).count("Exchange") == 1
     pieces = packed.collect()
     assert in_any_order((*piece[:5], piece.ids) for piece in pieces) == in_any_order(expected)
 
