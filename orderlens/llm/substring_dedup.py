@@ -120,6 +120,8 @@ def _surviving_runs(
     # All columns ride along, since Spark reuses the shuffle of the texts only if none is pruned.
     needed = [doc_id(), revision(), F.col("text").alias("words"), F.col(found).alias("survivors")]
     inputs = by_position(candidates.select(*needed, "*").drop("text", found))
+    # Lots decide where rows are sent, so a task that is run again has to form the same ones.
+    inputs = inputs.sortWithinPartitions(*inputs.columns[:2])
     schema = StructType([*_RUNS, *schema_of(shared=BOOLEAN)])
     runs = map_batches(inputs, lambda batches: _compare_nearby(extend_anchors(batches)), schema)
 

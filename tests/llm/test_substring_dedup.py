@@ -92,5 +92,17 @@ def test_a_key_in_every_document_leaves_a_lot_only_once():
     assert lot["copied"].true_count == 19_998
 
 
+def test_a_repeated_task_reads_its_documents_in_the_same_order(spark, monkeypatch):
+    def note_order(inputs, function, schema):
+        orders.append([row[0] for row in inputs.collect()])
+        return map_batches(inputs, function, schema)
+
+    orders, map_batches = [], substring_dedup.map_batches
+    monkeypatch.setattr(substring_dedup, "map_batches", note_order)
+    rows = [(n, "a b c d") for n in random.Random(1).sample(range(40), 40)]
+    remove_repeated_passages(documents(spark, rows).coalesce(1), window=4, seed_words=2)
+    assert orders == [list(range(40))] * 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
