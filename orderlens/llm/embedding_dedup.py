@@ -4,21 +4,25 @@ Between unit vectors a high cosine is a short distance. Each table buckets the n
 by several random Gaussian projections, cut into cells of equal width (Datar, Immorlica, Indyk and
 Mirrokni, "Locality-sensitive hashing scheme based on p-stable distributions", SoCG 2004). Vectors
 that share a bucket have their exact cosine checked.
+
+There are many tables, so they are filled with short sketches: the signs of some more projections.
+A vector itself only follows to where its sketch found company, and only once for the same company.
 """
 
 import math
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from orderlens.llm.batches import (
     Batches,
+    as_bytes,
     flatten,
     group_bounds,
     map_batches,
@@ -28,6 +32,7 @@ from orderlens.llm.batches import (
 )
 from orderlens.llm.tiles import TILE, deal_into_tiles, spanning_forest
 from orderlens.operators.components import connected_components
+from orderlens.operators.dedup import keep_first
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.schema import LONG, schema_of
 from orderlens.workspace import materialize
@@ -41,18 +46,26 @@ _CELL_WIDTH = 4
 _BUCKET_ROWS = 256
 _MIN_PROJECTIONS = 4
 _BLOCK_ROWS = 1024
+_SKETCH_BITS = 192
+# Of the pairs that the recall allows to be missed, this share is left to the sketches.
+_SKETCH_MISSES = 0.02
 # Factors rounded to this grid have exact sums of products. A vector's buckets then do not depend
 # on the machine or on the rows that it is multiplied together with.
 _GRID = 2.0**-20
+_NO_PAIRS = np.empty((2, 0), np.int64)
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """``tables`` independent ways to bucket vectors, each by ``projections`` cells."""
+    """``tables`` independent ways to bucket vectors, each by ``projections`` cells.
+
+    Two vectors of a bucket are compared if their sketches differ in at most ``max_flips`` bits.
+    """
 
     tables: int
     projections: int
     width: float
+    max_flips: int
     seed: int
 
     @classmethod
@@ -66,17 +79,23 @@ class HashTables:
         needed = math.log(_BUCKET_ROWS / max(vectors, 1), unrelated)
         projections = max(_MIN_PROJECTIONS, math.ceil(needed))
         missed = 1 - _chance_of_same_cell(reach, width) ** projections
-        return cls(math.ceil(math.log(1 - recall, missed)), projections, width, seed)
+        tables = math.ceil(math.log((1 - recall) * (1 - _SKETCH_MISSES), missed))
+        max_flips = _most_flips(min_cosine, (1 - recall) * _SKETCH_MISSES)
+        return cls(tables, projections, width, max_flips, seed)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each row of a matrix, its bucket in every table."""
-        directions, shifts, weights = _draw_tables(self, vectors.shape[1])
-        unit = vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
-        cells = np.floor(_on_grid(unit) @ directions / self.width + shifts).astype(np.int64)
+        directions, shifts, weights, _ = _draw_tables(self, vectors.shape[1])
+        cells = np.floor(_unit(vectors) @ directions / self.width + shifts).astype(np.int64)
         mixed = (cells * weights).reshape(len(vectors), self.tables, -1).sum(axis=2)
         # The low bits hold the dimension, so that vectors of different lengths never meet.
         return mixed >> 20 << 20 | vectors.shape[1]
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For each row of a matrix, bytes that say on which side of some random planes it lies."""
+        *_, planes = _draw_tables(self, vectors.shape[1])
+        return np.packbits(_unit(vectors) @ planes > 0, axis=1)
+
 
 def embedding_components(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, seed: int = 42
@@ -96,19 +115,24 @@ def embedding_components(
     rows = embeddings.select(
         F.col("vec_id").cast(LONG), F.when(comparable, F.col("embedding")).alias("vector")
     )
-    copies = materialize(summarize_groups(rows, ["vector"], id=F.min("vec_id")))
+    # Results find their rows by 128 bits, so that the vectors are not shuffled once more.
+    digest = F.struct(*[F.xxhash64(F.lit(half), "vector") for half in range(2)])
+    rows = rows.withColumn("digest", F.when(F.isnotnull("vector"), digest))
+    copies = summarize_groups(rows, ["digest", "vector"], node=F.min("vec_id"))
+    copies = materialize(copies.withColumn("id", F.monotonically_increasing_id()))
     tables = HashTables.for_search(copies.count(), min_cosine, recall, seed)
 
-    vectors = copies.dropna().withColumnRenamed(GROUP_ROWS, "copies")
-    found = materialize(_search(vectors, tables, min_cosine))
+    vectors = copies.dropna().select("id", "node", "vector", F.col(GROUP_ROWS).alias("copies"))
+    candidates = _candidates(vectors.select("id", "vector"), tables).join(vectors, "id")
+    found = materialize(_check(candidates, tables, min_cosine))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = partners.join(connected_components(found), "node", "left")
-    labelled = copies.join(linked, F.col("id") == F.col("node"), "left")
+    labelled = copies.drop("id", "vector").join(linked, "node", "left")
 
-    alone = F.isnull("vector")
+    alone = F.isnull("digest")
     n_links = F.when(alone, 0).otherwise(F.col(GROUP_ROWS) - 1 + F.zeroifnull("partners"))
-    component = F.when(alone, F.col("vec_id")).otherwise(F.coalesce("component", "id"))
-    return join_groups(rows, labelled, ["vector"], spread_by="vec_id").select(
+    component = F.when(alone, F.col("vec_id")).otherwise(F.coalesce("component", "node"))
+    return join_groups(rows.drop("vector"), labelled, ["digest"], spread_by="vec_id").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),
@@ -121,30 +145,72 @@ def _has_direction(vector: str) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _search(vectors: DataFrame, tables: HashTables, min_cosine: float) -> DataFrame:
-    """For linked vectors, partial counts of ``partners`` and a ``neighbour`` that joins them."""
-    schema = schema_of(node=LONG, neighbour=LONG, partners=LONG)
+def _candidates(vectors: DataFrame, tables: HashTables) -> DataFrame:
+    """Each ``id`` with the tiles, and its ``side`` there, in which it may have a new link.
+
+    A company is a set of vectors that similar sketches connect within a tile. Near copies form the
+    same one in most tables, and after the first it has nothing to add.
+    """
 
     def hash_vectors(lists: pa.ListArray) -> list[pa.Array]:
         values, bounds = flatten(lists)
         matrices = [_matrix(values, bounds, *at) for at in pairwise(run_bounds(np.diff(bounds)))]
         buckets = np.concatenate([tables.buckets(matrix) for matrix in matrices])
-        return [pa.ListArray.from_arrays(np.arange(len(bounds)) * tables.tables, buckets.ravel())]
+        sketches = [sketch.tobytes() for matrix in matrices for sketch in tables.sketches(matrix)]
+        offsets = np.arange(len(bounds)) * tables.tables
+        return [pa.ListArray.from_arrays(offsets, buckets.ravel()), pa.array(sketches)]
+
+    added = schema_of(buckets=ArrayType(LONG), sketch=BinaryType())
+    hashed = with_computed(vectors, ["vector"], hash_vectors, added, dropping=["vector"])
+    postings = hashed.select("id", "sketch", F.posexplode("buckets").alias("table", "bucket"))
+    dealt = deal_into_tiles(postings, _BLOCK_ROWS).withColumn("id_hash", F.xxhash64("id"))
+    place = ["id", *TILE, "side"]
+
+    def find_company(batches: Batches) -> Batches:
+        for tiles in whole_groups(batches, TILE, 2 * _BLOCK_ROWS):
+            pairs = _similar_sketches(tiles, tables.max_flips)
+            roots = spanning_forest(np.arange(len(tiles)), *pairs)
+            companies = np.zeros(len(tiles), np.int64)
+            np.add.at(companies, roots, tiles["id_hash"].to_numpy())
+            members = tiles.select(place).append_column("company", pa.array(companies[roots]))
+            yield members.take(np.unique(pairs))
+
+    schema = StructType([*dealt.select(*place).schema, *schema_of(company=LONG)])
+    in_company = map_batches(dealt, find_company, schema)
+    return keep_first(in_company, ["id", "company"], order_by="table").drop("company")
+
+
+def _similar_sketches(tiles: pa.RecordBatch, max_flips: int) -> np.ndarray:
+    """The pairs of rows in one tile whose sketches differ in at most ``max_flips`` bits."""
+    bits = np.unpackbits(np.frombuffer(b"".join(as_bytes(tiles["sketch"])), np.uint8))
+    signs, side = 2 * bits.reshape(len(tiles), -1).astype(np.float32) - 1, tiles["side"].to_numpy()
+    # As a vector of signs, a sketch loses the same amount of cosine with each flip.
+    min_cosine = 1 - (2 * max_flips + 1) / _SKETCH_BITS
+    pairs = [
+        start + _similar_pairs(signs[start:end], side[start:end], min_cosine)
+        for start, end in pairwise(group_bounds(tiles, TILE))
+        if end - start > 1
+    ]
+    return np.concatenate([_NO_PAIRS, *pairs], axis=1)
+
+
+def _check(candidates: DataFrame, tables: HashTables, min_cosine: float) -> DataFrame:
+    """For linked vectors, partial counts of ``partners`` and a ``neighbour`` that joins them."""
+    schema = schema_of(node=LONG, neighbour=LONG, partners=LONG)
 
     def link_buckets(batches: Batches) -> Batches:
         for tiles in whole_groups(batches, TILE, 2 * _BLOCK_ROWS):
             left, right = _new_links(tiles, tables, min_cosine)
             if len(left):
-                ids, copies = tiles["id"].to_numpy(), tiles["copies"].to_numpy()
-                partners = np.zeros(len(ids), np.int64)
+                nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
+                partners = np.zeros(len(nodes), np.int64)
                 np.add.at(partners, left, copies[right])
                 np.add.at(partners, right, copies[left])
-                columns = [ids, spanning_forest(ids, left, right), partners]
+                columns = [nodes, spanning_forest(nodes, left, right), partners]
                 yield pa.record_batch([column[partners > 0] for column in columns], schema.names)
 
-    hashed = with_computed(vectors, ["vector"], hash_vectors, schema_of(buckets=ArrayType(LONG)))
-    postings = hashed.select(*vectors.columns, F.posexplode("buckets").alias("table", "bucket"))
-    return map_batches(deal_into_tiles(postings, _BLOCK_ROWS), link_buckets, schema)
+    by_tile = candidates.drop("id").repartition(*TILE).sortWithinPartitions(*TILE)
+    return map_batches(by_tile, link_buckets, schema)
 
 
 def _new_links(tiles: pa.RecordBatch, tables: HashTables, min_cosine: float) -> np.ndarray:
@@ -154,7 +220,7 @@ def _new_links(tiles: pa.RecordBatch, tables: HashTables, min_cosine: float) ->
     """
     values, bounds = flatten(tiles["vector"])
     side, table = tiles["side"].to_numpy(), tiles["table"].to_numpy()
-    links = [np.empty((2, 0), np.int64)]
+    links = [_NO_PAIRS]
     for start, end in pairwise(group_bounds(tiles, TILE)):
         if end - start == 1:
             continue
@@ -184,11 +250,17 @@ def _matrix(values: np.ndarray, bounds: np.ndarray, start: int, end: int) -> np.
 
 
 @lru_cache(maxsize=8)
-def _draw_tables(tables: HashTables, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _draw_tables(tables: HashTables, dimensions: int) -> tuple[np.ndarray, ...]:
+    """The directions, shifts and mixing weights of all projections, and the sketches' planes."""
     random = np.random.default_rng([tables.seed, dimensions])
     count = tables.tables * tables.projections
     directions = _on_grid(random.standard_normal((dimensions, count)))
-    return directions, random.random(count), random.integers(-(2**63), 2**63, count)
+    shifts, weights = random.random(count), random.integers(-(2**63), 2**63, count)
+    return directions, shifts, weights, _on_grid(random.standard_normal((dimensions, _SKETCH_BITS)))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return _on_grid(vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True)))
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
@@ -199,3 +271,10 @@ def _chance_of_same_cell(distance: float, width: float) -> float:
     ratio = width / distance
     spread = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
     return math.erf(ratio / math.sqrt(2)) - spread
+
+
+def _most_flips(cosine: float, risk: float) -> int:
+    """The number of bits that sketches at this cosine exceed with a chance of at most ``risk``."""
+    flip, bits = math.acos(cosine) / math.pi, _SKETCH_BITS
+    chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits, 0, -1)]
+    return sum(at_least > risk for at_least in accumulate(chances))

@@ -48,12 +48,31 @@ def test_recall_at_the_threshold_is_the_same_at_every_size(table_size):
     rng = np.random.default_rng(2)
     tables = HashTables.for_search(table_size, 0.9, embedding_dedup.RECALL, seed=42)
     vectors = rng.standard_normal((3000, 64))
-    buckets = tables.buckets(vectors)
-    assert (buckets == tables.buckets(at_cosine(vectors, 0.9, rng))).any(axis=1).mean() > 0.985
+    buckets, near = tables.buckets(vectors), at_cosine(vectors, 0.9, rng)
+    flips = np.bitwise_count(tables.sketches(vectors) ^ tables.sketches(near)).sum(axis=1)
+    compared = (buckets == tables.buckets(near)).any(axis=1) & (flips <= tables.max_flips)
+    assert compared.mean() > 0.985
     assert (buckets[1:] == buckets[:-1]).mean() * table_size < 1000
     assert (tables.buckets(vectors[7:8]) == buckets[7]).all()
 
 
+def test_near_copies_travel_once_and_lone_vectors_hardly_ever(spark):
+    rng = np.random.default_rng(3)
+    lone, paired = rng.standard_normal((2, 300, 64))
+    vectors = np.concatenate([lone, paired, at_cosine(paired, 0.99, rng)])
+    table = spark.createDataFrame(enumerate(vectors.tolist()), "id long, vector array<double>")
+    tables = HashTables.for_search(10**5, 0.9, embedding_dedup.RECALL, seed=42)
+    trips = [row.id for row in embedding_dedup._candidates(table, tables).collect()]
+    assert set(range(300, 900)) <= set(trips)
+    assert tables.tables > 20 and len(trips) < 630
+
+
+def test_different_vectors_under_one_id_pool_their_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 0.0, 1.0]), (2, [1.0, 0.01]), (3, [0.0, 0.01, 1.0])]
+    expected = [(1, 2, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 1, 1, False)]
+    assert unordered(embedding_components(embeddings(spark, rows))) == in_any_order(expected)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     results = [
