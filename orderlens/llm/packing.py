@@ -18,6 +18,7 @@ from pyspark.sql.types import BinaryType, StructType
 from orderlens.llm.batches import Batches, as_bytes, flatten, map_batches, ship_package, slices
 from orderlens.llm.documents import doc_id
 from orderlens.llm.tokenization import id_checksums, load_encoder, read_tokenizer
+from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
 from orderlens.schema import INT, LONG, schema_of
 from orderlens.session import shuffle_partitions
 from orderlens.workspace import materialize
@@ -25,6 +26,10 @@ from orderlens.workspace import materialize
 # Pieces are packed in random lots of this size. A lot leaves about one sequence part empty.
 LOT_PIECES = 8192
 
+# What tells pieces apart, and how many that are alike in it may be sent to the same lot.
+_IDENTITY = ("doc_id", "piece", "ids_crc32")
+_MAX_ALIKE = 64
+
 _PIECES = schema_of(doc_id=LONG, piece=INT, start=LONG, length=LONG, ids_crc32=LONG)
 _PLACES = schema_of(sequence_id=LONG, offset=LONG)
 
@@ -72,15 +77,15 @@ def pack_documents(
 
     Every row is packed, also a repeated one or one without a ``doc_id``. Other columns are ignored,
     and no rows give no rows. Of equally long pieces that of the smaller ``doc_id`` is placed first,
-    so the result does not depend on partitioning.
+    so the result does not depend on partitioning, unless over 64 rows have the same id and text.
+    Such a crowd is spread over all lots by the rows' positions.
     """
-    longest = capacity.longest_piece()
-    pieces = materialize(_cut(documents, tokenizer_path, end_id, longest, with_ids))
+    cut = _cut(documents, tokenizer_path, end_id, capacity.longest_piece(), with_ids)
+    pieces = materialize(cut.withColumn("serial", F.monotonically_increasing_id()))
     lots = pieces.count() // lot_pieces + 1
-    identity = ["doc_id", "piece", "ids_crc32"]
 
     def pack_lot(lot: pa.Table) -> pa.Table:
-        longest_first = [("length", "descending"), *((name, "ascending") for name in identity)]
+        longest_first = [("length", "descending"), *((name, "ascending") for name in _IDENTITY)]
         order = pc.sort_indices(lot, longest_first).to_numpy()
         bins, offsets = np.empty((2, len(lot)), np.int64)
         bins[order], offsets[order] = best_fit(lot["length"].to_numpy()[order], capacity)
@@ -90,10 +95,10 @@ def pack_documents(
     spark = documents.sparkSession
     ship_package(spark)
     return (
-        pieces.withColumn("lot", F.pmod(F.xxhash64(*identity), F.lit(lots)).cast(INT))
+        _with_lot(pieces, lots)
         .repartitionById(min(lots, shuffle_partitions(spark)), "lot")
         .groupBy("lot")
-        .applyInArrow(pack_lot, StructType([*pieces.schema, *_PLACES]))
+        .applyInArrow(pack_lot, StructType([*cut.schema, *_PLACES]))
     )
 
 
@@ -130,6 +135,16 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return bins, offsets
 
 
+def _with_lot(pieces: DataFrame, lots: int) -> DataFrame:
+    """Replace each piece's ``serial`` number by its ``lot``."""
+    crowds = materialize(summarize_groups(pieces, _IDENTITY).where(F.col(GROUP_ROWS) > _MAX_ALIKE))
+    ticket = F.xxhash64(*_IDENTITY)
+    if not crowds.isEmpty():
+        pieces = join_groups(pieces, crowds, _IDENTITY, spread_by="serial")
+        ticket = F.when(F.isnull(GROUP_ROWS), ticket).otherwise(F.xxhash64("serial"))
+    return pieces.withColumn("lot", F.pmod(ticket, lots).cast(INT)).drop("serial", GROUP_ROWS)
+
+
 def _cut(
     documents: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, with_ids: bool
 ) -> DataFrame:

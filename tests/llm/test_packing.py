@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -96,3 +96,13 @@ def test_partitioning_does_not_change_the_places(spark, rows, tokenizer_path):
 
     assert pack(rows[:100]) == pack(rows[:100][::-1])
     assert pack([]) == []
+
+
+def test_a_crowd_of_identical_rows_is_spread_over_the_lots(spark, tokenizer_path):
+    crowd = documents(spark, [(None, "the same")] * 900 + [(n, "the same") for n in range(99)])
+    pieces = pack_documents(crowd, tokenizer_path, 1, lot_pieces=100).collect()
+    assert Counter(piece.doc_id for piece in pieces) == {None: 900, **dict.fromkeys(range(99), 1)}
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 999
+    # A whole lot of such short pieces fits one sequence.
+    lot_sizes = Counter(piece.sequence_id for piece in pieces).values()
+    assert len(lot_sizes) == 10 and max(lot_sizes) < 150
