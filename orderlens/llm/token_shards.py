@@ -51,9 +51,9 @@ def write_token_shards(
     """Encode every ``text``, append ``end_id``, and store the ids in the order of ``doc_id``.
 
     A null or empty text is the end id alone. Every row is stored: those without a ``doc_id`` come
-    first, and those that share one are ordered by text. A text of any length is one row, other
-    columns are ignored, and no rows give an empty store. ``folder`` must not hold shards yet, since
-    nothing is ever replaced.
+    first, and those that share one follow the signed XXH64 of their text, over as many shards as
+    they need. A text of any length is one row, other columns are ignored, and no rows give an
+    empty store. ``folder`` must not hold shards yet, since nothing is ever replaced.
     """
     spark = documents.sparkSession
     definition = read_tokenizer(spark, tokenizer_path)
@@ -68,11 +68,13 @@ def write_token_shards(
             written = bounds[-1]
 
     # Texts are sorted rather than ids, since Spark computes its input twice to find the ranges.
+    # Identical rows can be parted by where they come from, which a retried task reproduces.
     shards = (
         documents.select(doc_id(), text_or_empty().alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("shard", F.spark_partition_id())
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange("doc_id", "text_hash", "origin")
+        .sortWithinPartitions("doc_id", "text_hash")
+        .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     )
     writer = map_batches(shards, encode_shard, _TOKENS).write.options(**_ORC_OPTIONS)
     writer.option("orc.stripe.size", stripe_bytes).orc(f"{folder}/tokens")

@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from orderlens.llm.queries import SHARD_TOKENIZER
 from orderlens.llm.token_shards import read_manifest, read_token_shards, write_token_shards
@@ -26,12 +27,16 @@ def stripe_footer(spark, file):
     return " ".join(reader.rows().readStripeFooter(reader.getStripes()[0]).toString().split())
 
 
+def signed_hash(text):
+    return int.from_bytes(xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 def test_ids_come_back_in_document_order(spark, tmp_path, tokenizer_path, as_if_large):
     rng = random.Random(1)
     rows = [(n, prose(rng, rng.randrange(90))) for n in rng.sample(range(8000), 3000)] + odd_rows()
     write_token_shards(documents(spark, rows), str(tmp_path), tokenizer_path, 2, stripe_bytes=4096)
 
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, signed_hash(row[1])))
     tokenizer = Tokenizer.from_file(tokenizer_path)
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
@@ -52,6 +57,14 @@ def test_ids_come_back_in_document_order(spark, tmp_path, tokenizer_path, as_if_
     assert tuples(one) == [expected[500]]
 
 
+def test_identical_rows_are_spread_over_shards(spark, tmp_path, tokenizer_path, as_if_large):
+    crowd = documents(spark, [(None, "the same")] * 1600).repartition(16)
+    write_token_shards(crowd, str(tmp_path), tokenizer_path, 2)
+    assert max(tuples(read_manifest(spark, str(tmp_path)), "documents")) < (400,)
+    places = tuples(read_token_shards(spark, str(tmp_path)), "start", "n_tokens")
+    assert sorted(places) == [(3 * n, 3) for n in range(1600)]
+
+
 def test_only_a_finished_folder_can_be_read_and_none_is_replaced(spark, tmp_path, tokenizer_path):
     with pytest.raises(FileNotFoundError):
         read_token_shards(spark, str(tmp_path))
