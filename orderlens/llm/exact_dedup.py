@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.digest_index import DigestIndex
-from orderlens.llm.documents import doc_id, id_ranges, text_or_empty
+from orderlens.llm.documents import doc_id, id_ranges, text_or_empty, unused_name
 from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
-from orderlens.workspace import materialize
+from orderlens.workspace import materialize, scratch_scope
 
 
 def find_exact_duplicates(
@@ -49,3 +49,24 @@ def find_exact_duplicates(
         F.equal_null("doc_id", "owner").alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def drop_exact_duplicates(
+    documents: DataFrame,
+    index: DigestIndex,
+    keep: Literal["smallest", "largest"] = "smallest",
+    normalize: Callable[[Column], Column] | None = None,
+    batches: int = 1,
+) -> DataFrame:
+    """The documents that ``find_exact_duplicates`` keeps, with all their columns.
+
+    Rows that share a ``doc_id`` stay together if any of them is kept, so no text is ever lost.
+    Rows without one stay, and no rows give no rows.
+    """
+    name = unused_name(documents, "duplicate_id")
+    with scratch_scope(documents.sparkSession) as store:
+        found = find_exact_duplicates(documents, index, keep, normalize, batches)
+        fates = found.groupBy(F.col("doc_id").alias(name)).agg(F.bool_or("kept").alias("kept"))
+        # Stored, so that Spark knows the size and spares the texts a shuffle if the list is short.
+        duplicates = store(fates.where(~F.col("kept")).select(name))
+    return documents.join(duplicates, F.col("doc_id") == F.col(name), "anti")

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm.digest_index import DigestIndex
-from orderlens.llm.exact_dedup import find_exact_duplicates
-from tests.llm.corpus import documents, in_any_order, odd_rows
+from orderlens.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from tests.llm.corpus import collect_with_extras, documents, in_any_order, odd_rows
 from tests.support import tuples, unordered
 
 
@@ -43,5 +43,12 @@ def test_earlier_deliveries_win_and_a_repeated_one_changes_nothing(spark, tmp_pa
         assert deliver([(1, "A"), (2, "b"), (3, "B")]) == [(1, 5), (2, 2), (3, 2)]
 
 
+def test_dropping_keeps_every_text_and_every_column(spark, index):
+    staying = [(1, "a"), (1, "a"), (3, None), (5, "a"), (5, "b"), (None, "a")]
+    left = drop_exact_duplicates(documents(spark, [*staying, (2, "a"), (4, ""), (6, "b")]), index)
+    assert collect_with_extras(left, "doc_id", "text") == in_any_order(staying)
+
+
 def test_no_documents_give_no_rows(spark, index):
     assert find_exact_duplicates(documents(spark, []), index, batches=3).isEmpty()
+    assert drop_exact_duplicates(documents(spark, []), index).isEmpty()
