@@ -27,7 +27,9 @@ def keep_first(
         return F.min(name) if name == order_by else F.min_by(name, order_by)
 
     values = [survivor(name).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*values).select(*df.columns)
+    # Text values make Spark aggregate by sorting, which is quick only if the first eight bytes of
+    # the keys differ. Order IDs all begin alike, so a hash goes first.
+    return df.groupBy(F.hash(*keys), *keys).agg(*values).select(*df.columns)
 
 
 def mark_duplicates(
