@@ -29,10 +29,14 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read Parquet with a declared schema.
 
     Spark would fill an absent column with nulls, which an audit would then report as missing
-    values, so the stored schema is checked first.
+    values, so the stored schema is checked first. The files are listed a second time only if
+    their types differ from the declared ones.
     """
     try:
-        require_columns(spark.read.parquet(path), schema.names, path)
+        stored = spark.read.parquet(path)
+        require_columns(stored, schema.names, path)
+        if {(field.name, field.dataType.simpleString()) for field in schema} <= set(stored.dtypes):
+            return stored.select(*schema.names)
     except AnalysisException as error:
         # A folder that holds no files yet is an empty table.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

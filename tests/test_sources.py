@@ -31,6 +31,16 @@ def test_a_missing_column_is_named(spark, tmp_path, read):
         read(spark, str(tmp_path), "raw_orders")
 
 
+@pytest.mark.parametrize("stored_as", ["long", "int"])
+def test_a_table_gets_its_declared_columns_and_types(spark, tmp_path, stored_as):
+    declared = frame(spark, [order(1)])
+    stored = declared.withColumn("quantity", declared.quantity.cast(stored_as))
+    stored = stored.selectExpr("1 AS extra", *reversed(stored.columns))
+    stored.write.parquet(f"{tmp_path}/raw_orders.parquet")
+    read = read_table(spark, str(tmp_path), "raw_orders")
+    assert read.dtypes == declared.dtypes and tuples(read) == tuples(declared)
+
+
 def test_conforming_reads_text_and_drops_extra_columns(spark):
     names = ["line", *(name.title() for name in ORDER_COLUMNS), "extra"]
     records = [
