@@ -78,15 +78,19 @@ class WordwiseEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from memory where possible."""
-        met = self._known.filter(pc.is_in(self._known["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, met["word"].combine_chunks())))
+        places = pc.index_in(self._known["word"], words)
+        met_ids = self._known["ids"].filter(places.is_valid())
+        met_at = places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), met_at)
+        new = words.take(new_at)
         lots = (new[first : first + _WORDS_AT_ONCE] for first in range(0, len(new), _WORDS_AT_ONCE))
         ids = [pa.array(self._encode_words(as_strings(lot)), _IDS) for lot in lots]
         fresh = pa.table({"word": new, "ids": pa.chunked_array(ids, _IDS)})
         self._remember(fresh.filter(pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)))
 
-        both = pa.concat_tables([met, fresh])
-        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"].combine_chunks()))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([met_at, new_at])] = np.arange(len(words))
+        return pa.chunked_array([*met_ids.chunks, *ids], _IDS).combine_chunks().take(order)
 
     def _remember(self, fresh: pa.Table) -> None:
         known = pa.concat_tables([self._known, fresh])
