@@ -3,7 +3,7 @@
 A text starts as single characters. An agenda holds the adjacent pairs of symbols that form a piece
 of the vocabulary, and the pair with the best score is merged until none is left. Characters that
 have no piece become their UTF-8 bytes. The sentencepiece library reads the model, normalises,
-decodes, and checks the ids in every Arrow batch.
+decodes, and checks the ids of every text.
 """
 
 from collections.abc import Sequence
@@ -109,12 +109,13 @@ class MergeModel:
 
 
 def encode_texts(
-    documents: DataFrame, model_path: str, check_every: int = 10, decode: bool = False
+    documents: DataFrame, model_path: str, check_every: int = 1, decode: bool = False
 ) -> DataFrame:
     """Replace each ``text`` by its ``ids``, without begin or end ids. Null and empty have none.
 
-    In every batch the library encodes each ``check_every``-th text as well, and a difference fails
-    the job. With ``decode``, the ids are also turned back into a ``decoded`` text in the same pass.
+    The library encodes every text as well, and a difference fails the job. A caller who trusts the
+    model may have only each ``check_every``-th text of a batch checked. With ``decode``, the ids
+    are also turned back into a ``decoded`` text in the same pass.
 
     Each text is encoded whole and on its own, so repeated rows and null ids do not matter, and no
     rows give no rows. Other columns are kept, unless they are named like those that are added.

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from orderlens.llm import tokenization
@@ -93,6 +94,22 @@ def test_a_wrong_merge_is_noticed(model_path):
         broken.encode(["a", "b", "the"], check_every=2)
 
 
+def test_a_wrong_encoding_is_noticed_anywhere_in_a_batch(spark, tmp_path):
+    # The model is made up for the test. Merging cannot reach its "<sep>" piece.
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(["one two three"]),
+        model_prefix=str(tmp_path / "tiny"),
+        model_type="bpe",
+        vocab_size=275,
+        byte_fallback=True,
+        user_defined_symbols=["<sep>"],
+        minloglevel=2,
+    )
+    texts = spark.createDataFrame([("one",), ("one<sep>two",), ("two",)], "text string")
+    with pytest.raises(PythonException, match="EncodingMismatchError"):
+        encode_texts(texts.coalesce(1), str(tmp_path / "tiny.model")).collect()
+
+
 def test_odd_documents_make_the_round_trip(spark, model_path, library):
     rows = [*odd_rows(), (1, prose(random.Random(2), 500, "east"))]
     ids = [library.encode(text or "") for _, text in rows]
