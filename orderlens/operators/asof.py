@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
+from orderlens.operators.joins import GROUP_ROWS, MAX_HOT_GROUPS, join_null_safe, summarize_groups
+from orderlens.session import shuffle_partitions
+from orderlens.workspace import materialize
+
+_LANES_PER_TASK = 16
 
 
 def as_of_join(
@@ -16,9 +20,10 @@ def as_of_join(
     Both sides have ``keys`` and the date column ``day``. Of several entries on one day, the
     highest ``tie_break`` counts. Nulls match nothing, and rows without a match get nulls.
 
-    Both sides are first reduced to one row per key and day, so a key's timeline is bounded by the
-    calendar, not by its number of rows, and no pairs are formed. ``rows`` needs a ``row_id`` and
-    is read twice.
+    Rows and entries are shuffled once, together, into a timeline per key, so no pairs are formed
+    and the rows of a key come out side by side. A dominant key is dealt over several lanes, each
+    with a copy of its entries, of which there is one a day at most. ``rows`` needs a ``row_id``
+    and is read twice.
     """
     key_and_day = [*keys, day]
     entry = F.struct(*[name for name in history.columns if name not in key_and_day])
@@ -27,13 +32,30 @@ def as_of_join(
         .groupBy(*key_and_day)
         .agg(F.max_by(entry, tie_break).alias("_entry"))
     )
-    questions = summarize_groups(rows, key_and_day)
-
-    up_to_day = Window.partitionBy(*keys).orderBy(day)
-    answers = (
-        entries.unionByName(questions, allowMissingColumns=True)
-        .withColumn("_entry", F.last("_entry", ignorenulls=True).over(up_to_day))
-        .where(F.isnotnull(GROUP_ROWS))
-        .select(*key_and_day, GROUP_ROWS, "_entry.*")
+    crowded = F.broadcast(_crowded_keys(rows, keys))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    questions = join_null_safe(rows, crowded, keys, "left").select(
+        *rows.columns, F.pmod(F.xxhash64("row_id"), lanes).alias("_lane")
+    )
+    entries = entries.join(crowded, list(keys), "left").select(
+        *entries.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
+    )
+
+    timeline = Window.partitionBy(*keys, "_lane").orderBy(day, "_is_row")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        questions.unionByName(entries, allowMissingColumns=True)
+        .withColumn("_is_row", F.isnull("_entry"))
+        .withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far))
+        .where("_is_row")
+        .select(*rows.columns, "_entry.*")
     )
-    return join_groups(rows, answers, key_and_day).drop(GROUP_ROWS)
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few keys whose rows fill more than one lane, with their number of ``_lanes``."""
+    sizes = materialize(summarize_groups(rows, keys))
+    all_lanes = min(_LANES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_HOT_GROUPS)
+    lane_rows = sizes.select(F.ceil(F.sum(GROUP_ROWS) / all_lanes)).scalar()
+    lanes = F.ceil(F.col(GROUP_ROWS) / lane_rows).alias("_lanes")
+    return sizes.select(*keys, lanes).where(F.col("_lanes") > 1)

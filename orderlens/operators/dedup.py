@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import GROUP_ROWS, join_groups, summarize_groups
+from orderlens.operators.joins import GROUP_ROWS, KeyFilter, join_groups, summarize_groups
 from orderlens.schema import TRANSACTION_KEY
 
 
@@ -14,12 +14,19 @@ def keep_first(
     keys: Sequence[str] = TRANSACTION_KEY,
     order_by: str = "row_id",
     summed: Sequence[str] = (),
+    repeats_only: bool = False,
 ) -> DataFrame:
     """Keep the row with the lowest ``order_by`` per key; ``order_by`` must be unique and filled.
 
     Columns named in ``summed`` are added up over the key instead. This is an aggregate, not a
     window: copies collapse before the shuffle, and columns that nobody reads are never carried.
+
+    ``repeats_only`` gives the same rows, but shuffles only a hash of each key and then the rows
+    whose key may repeat. In return ``df`` is read three times.
     """
+    if repeats_only:
+        repeated = KeyFilter(df, keys, only_repeated=True)
+        return repeated.rework(df, lambda rows: keep_first(rows, keys, order_by, summed))
 
     def survivor(name: str) -> Column:
         if name in summed:

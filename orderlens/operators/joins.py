@@ -1,6 +1,6 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -83,17 +83,20 @@ class KeyFilter:
     This is a Bloom filter of which only the words in use are built and broadcast, so its size
     follows the number of distinct keys up to a fixed bound. Rows of another key can slip through,
     but always all together: one key in 200 at 16 million wanted ones, and hardly any at a million.
+
+    With ``only_repeated``, just the keys that several rows of ``wanted`` share are wanted. Finding
+    them takes a shuffle of all hashes, so that filter is built at once and stored.
     """
 
-    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
-        hashed = key_hash(keys)
-        word = F.shiftrightunsigned(hashed, 64 - _WORD_BITS)
-        places = [F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY)]
-        one = F.lit(1).cast("long")
-        bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
-        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], only_repeated: bool = False):
+        hashes = wanted.select(key_hash(keys).alias("_hash"))
+        if only_repeated:
+            hashes = summarize_groups(hashes, ["_hash"]).where(F.col(GROUP_ROWS) > 1)
+        word, bits = _word_and_bits(F.col("_hash"))
+        words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        word, bits = _word_and_bits(key_hash(keys))
         unset = bits.bitwiseAND(F.bitwise_not("_bits"))
-        self._words = F.broadcast(words)
+        self._words = F.broadcast(materialize(words) if only_repeated else words)
         self._may_hold = (word == F.col("_word")) & (unset == 0)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -103,3 +106,14 @@ class KeyFilter:
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that ``narrow`` leaves out."""
         return rows.join(self._words, self._may_hold, "anti")
+
+    def rework(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``step(rows)``, for a step that changes only wanted keys. Most other rows go past it."""
+        return self.others(rows).unionByName(step(self.narrow(rows)))
+
+
+def _word_and_bits(hashed: Column) -> tuple[Column, Column]:
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY)]
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+    return F.shiftrightunsigned(hashed, 64 - _WORD_BITS), bits

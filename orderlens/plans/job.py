@@ -30,6 +30,6 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_orders")
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean(spark: SparkSession, data_dir: str, repeats_only: bool = False) -> DataFrame:
     """The raw orders of a data folder, cleaned."""
-    return clean_orders(read_raw(spark, data_dir))
+    return clean_orders(read_raw(spark, data_dir), repeats_only)

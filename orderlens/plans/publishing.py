@@ -103,7 +103,7 @@ def export_star_schema(
     """Export the clean orders as facts with calendar, product, region and customer dimensions."""
     folder = f"{output_folder(spark, output_dir)}/star_schema"
     star_schema.export_star_schema(
-        read_clean(spark, data_dir),
+        read_clean(spark, data_dir, repeats_only=True),
         read_table(spark, data_dir, "crm_accounts"),
         read_table(spark, data_dir, "price_list"),
         folder,

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import key_hash
 from orderlens.functions.labels import month_label
 from orderlens.operators.asof import as_of_join
 from orderlens.operators.joins import lookup
@@ -49,9 +50,13 @@ def export_star_schema(
         versions = materialize(_account_versions(crm_accounts))
         first_day = F.col("valid_from").alias("order_date")
         history = versions.select("customer_id", first_day, "record_id")
-        sales = as_of_join(orders, history, ["customer_id"], "order_date", tie_break="record_id")
+        keys = _keys()
+        # Names give way to their short keys before the sales are shuffled.
+        sales = orders.select("*", keys["products"], keys["regions"])
+        sales = as_of_join(sales, history, ["customer_id"], "order_date", tie_break="record_id")
+        sales = sales.select("*", keys["calendar"], keys["customers"])
 
-        unversioned = sales.where(F.isnull("record_id")).select("customer_id").distinct()
+        unversioned = _unversioned_customers(orders, versions)
         products = price_list.unionByName(orders.select("product"), allowMissingColumns=True)
         members = {
             "calendar": _calendar(orders),
@@ -59,9 +64,8 @@ def export_star_schema(
             "regions": orders.select("region").distinct(),
             "customers": versions.unionByName(unversioned, allowMissingColumns=True),
         }
-        keys = _keys()
         tables = {name: rows.select(keys[name], "*") for name, rows in members.items()}
-        tables[FACTS] = sales.select("row_id", "order_id", *keys.values(), *_MEASURES)
+        tables[FACTS] = sales.select("row_id", "order_id", *DIMENSIONS.values(), *_MEASURES)
 
         writes = {name: partial(write_dataset, tables[name], f"{folder}/{name}") for name in tables}
         stored = side_by_side(spark, writes)
@@ -80,15 +84,13 @@ def read_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keys() -> dict[str, Column]:
-    def digest(*names: str) -> Column:
-        return F.md5(F.to_json(F.struct(*names)))
-
     day = F.year("order_date") * 10_000 + F.month("order_date") * 100 + F.day("order_date")
     keys = {
         "calendar": F.coalesce(day, F.lit(UNDATED_KEY)),
-        "products": digest("product"),
-        "regions": digest("region"),
-        "customers": digest("customer_id", "record_id"),
+        "products": key_hash(["product"]),
+        "regions": key_hash(["region"]),
+        # Customers can be too many for 64 bits to keep them apart.
+        "customers": F.md5(F.to_json(F.struct("customer_id", "record_id"))),
     }
     return {name: key.alias(DIMENSIONS[name]) for name, key in keys.items()}
 
@@ -105,6 +107,15 @@ def _account_versions(crm_accounts: DataFrame) -> DataFrame:
     return versions.select("customer_id", "entry.*", "valid_from", valid_to)
 
 
+def _unversioned_customers(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """The customers with a sale that is undated or precedes every version of their account."""
+    first_sale = F.when(F.every(F.isnotnull("order_date")), F.min("order_date"))
+    buyers = orders.groupBy("customer_id").agg(first_sale.alias("first_sale"))
+    starts = versions.select(F.col("customer_id").alias("account"), "valid_from")
+    covered = [F.col("customer_id") == F.col("account"), F.col("valid_from") <= F.col("first_sale")]
+    return buyers.join(starts, covered, "anti").select("customer_id")
+
+
 def _calendar(orders: DataFrame) -> DataFrame:
     span = orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
     days = span.select(F.explode(F.sequence("first", "last")).alias("order_date"))

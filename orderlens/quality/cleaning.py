@@ -32,12 +32,13 @@ def usable_orders(orders: DataFrame) -> DataFrame:
     return keep_positive(drop_incomplete(orders))
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, repeats_only: bool = False) -> DataFrame:
     """The first usable row of every transaction, with ``revenue`` and ``month``.
 
     Filtering comes before de-duplication, so a later copy survives if the first lacks a region.
+    ``repeats_only`` trades two more scans for a much smaller shuffle, as in ``keep_first``.
     """
-    return enrich(keep_first(usable_orders(raw)))
+    return enrich(keep_first(usable_orders(raw), repeats_only=repeats_only))
 
 
 def rejected_orders(raw: DataFrame) -> DataFrame:
