@@ -8,6 +8,7 @@ from orderlens.functions.money import divide_half_even, percent, total, totals,
 from orderlens.functions.text import fold_ascii
 from orderlens.operators.ranking import with_running_totals
 from orderlens.sales.summary import TOP_CUSTOMERS, best_first, total_revenue, whole_revenue
+from orderlens.session import tasks_for_input
 from orderlens.sources.tables import with_blank_row
 from orderlens.workspace import materialize
 
@@ -66,6 +67,8 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
     """
     additive = _additive_measures()
     visits = clean.groupBy("customer_id", *_DIMENSIONS).agg(*named(additive))
+    # A task holds its visits in three sorts at once, which adaptive task sizes do not allow for.
+    visits = visits.repartition(tasks_for_input(clean), "customer_id")
     firsts = {f"first_in_{grouping_id}": first for grouping_id, first in enumerate(_first_visits())}
     cells = visits.withColumns(firsts).groupBy(*_DIMENSIONS).agg(*totals([*additive, *firsts]))
 

@@ -1,17 +1,25 @@
 """The Spark session, the settings that operators adapt to, and running actions side by side."""
 
+import math
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlens import files
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
+# Stored rows take about ten times their size in each sort that a task holds.
+INPUT_BYTES_PER_TASK = 8 * 1024**2
+_FILES_TO_SIZE = 100
+
 
 def build_session(app_name: str) -> SparkSession:
     """Start or reuse a session. Master and settings come from ``spark-submit`` or its defaults."""
@@ -23,6 +31,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for_input(df: DataFrame) -> int:
+    """A number of tasks that grows with the files behind ``df``, so that their shares do not.
+
+    The size of many files is estimated from some. Without files, the session's setting applies.
+    """
+    spark, paths = df.sparkSession, sorted(df.inputFiles())
+    if not paths:
+        return shuffle_partitions(spark)
+    sized = paths[:: math.ceil(len(paths) / _FILES_TO_SIZE)]
+    mean_size = sum(files.size_in_bytes(spark, unquote(path)) for path in sized) / len(sized)
+    needed = math.ceil(mean_size * len(paths) / INPUT_BYTES_PER_TASK)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size in bytes up to which a table may be broadcast; negative if none may."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

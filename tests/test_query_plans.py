@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens import session
 from orderlens.cli import all_jobs
+from orderlens.plans.job import read_clean
+from orderlens.sales.breakdowns import revenue_cube
 from orderlens.sources.tables import read_table
 from tests.support import physical_plan, scanned_rows, scratch_folders, shuffled_rows
 
@@ -69,6 +72,16 @@ def test_flagging_rows_shuffles_them_once_also_without_broadcasts(spark, small_d
     assert shuffled_rows(spark, flags.collect) < 1.1 * flags.count()
 
 
+def test_the_cube_sorts_in_more_tasks_as_its_input_grows(spark, small_dir, medium_dir, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_TASK", 200, raising=False)
+
+    def tasks(data_dir):
+        plan = physical_plan(revenue_cube(read_clean(spark, data_dir)))
+        return int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan)[1])
+
+    assert tasks(medium_dir) > 5 * tasks(small_dir)
+
+
 def test_regional_leaders_are_cut_off_before_the_shuffle(spark, small_dir):
     plan = physical_plan(JOBS["regional_top_customers"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
