@@ -1,12 +1,13 @@
 """Looking behind the audit's totals: where faults come from, how they overlap, what they cost."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderlens.functions.columns import any_of, named, record
+from orderlens.functions.columns import named, record
 from orderlens.functions.money import percent, total, totals
 from orderlens.functions.predicates import is_invalid, is_missing, is_usable, rejection_reason
 from orderlens.operators.dedup import keep_first
@@ -156,33 +157,27 @@ def cleaning_revenue_impact(raw: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Per column: nulls, blanks, distinct values, extremes and the most frequent value.
 
-    One scan counts the values of all columns. Each keeps its own type, and so its own order,
-    until it is shown as text.
+    Each column is read and counted on its own, so a task holds bare values of one column and
+    sorts nothing. Materialize ``df`` first if it is costly to compute. A column keeps its own
+    type, and so its own order, until it is shown as text.
     """
-    column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
-    frequencies = df.groupingSets([[name] for name in columns], *columns).agg(
-        column_name.alias("column_name"), F.count("*").alias("_rows")
-    )
-    # An empty table has no frequencies, but its columns are listed all the same.
-    names = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    frequencies = frequencies.unionByName(names, allowMissingColumns=True)
-
-    def shown(value: Column) -> Column:
-        return F.coalesce(*[value[name].cast("string") for name in columns])
-
-    rows = F.col("_rows")
-    filled = any_of(map(F.isnotnull, columns))
-    value = F.when(filled, F.struct(*columns))
-    texts = [name for name in columns if isinstance(df.schema[name].dataType, StringType)]
-    blank = F.trim(F.coalesce(*texts, F.lit(None).cast("string"))) == ""
-    top = F.min(F.when(filled, record(fewer_rows=-rows, value=value)))
-    return frequencies.groupBy("column_name").agg(
-        total(F.when(~filled, rows)).alias("null_rows"),
+    return reduce(DataFrame.union, [_profile_of(df, name) for name in columns])
+
+
+def _profile_of(df: DataFrame, name: str) -> DataFrame:
+    value, rows = F.col("value"), F.col("rows")
+    frequencies = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+    is_text = isinstance(df.schema[name].dataType, StringType)
+    blank = F.trim(value) == "" if is_text else F.lit(False)
+    top = F.min(F.when(value.isNotNull(), record(fewer_rows=-rows, value=value)))
+    return frequencies.agg(
+        F.lit(name).alias("column_name"),
+        total(F.when(value.isNull(), rows)).alias("null_rows"),
         total(F.when(blank, rows)).alias("blank_rows"),
-        F.count_if(filled).alias("distinct_values"),
-        shown(F.min(value)).alias("min_value"),
-        shown(F.max(value)).alias("max_value"),
-        shown(top["value"]).alias("top_value"),
+        F.count(value).alias("distinct_values"),
+        F.min(value).cast("string").alias("min_value"),
+        F.max(value).cast("string").alias("max_value"),
+        top["value"].cast("string").alias("top_value"),
         F.zeroifnull(-top["fewer_rows"]).alias("top_rows"),
     )
 
