@@ -45,10 +45,13 @@ def order_anomaly_scores(clean: DataFrame, price_list: DataFrame) -> DataFrame:
     for peers in _PEERS:
         # In whole thousandths the sums below are exact, so scores do not depend on partitioning.
         in_thousandths = {name: F.rint(1000 * signal) for name, signal in signals.items()}
-        orders = materialize(compared.select(*_IDENTITY, *named(in_thousandths)))
+        orders = compared.select(*_IDENTITY, *named(in_thousandths))
+        if peers == _PEERS[0]:
+            orders = materialize(orders)
         moments = {f"{name}_moments": _moments(name) for name in _SIGNALS}
-        overall = orders.agg(*named(moments)).first()
-        compared = join_groups(orders, summarize_groups(orders, [peers], **moments), [peers])
+        groups = materialize(summarize_groups(orders, [peers], **moments))
+        overall = groups.agg(*[_pooled(name).alias(name) for name in moments]).first()
+        compared = join_groups(orders, groups, [peers])
         signals = {name: _deviation(name, overall[f"{name}_moments"]) for name in _SIGNALS}
 
     deviations = {f"{name}_deviation": F.zeroifnull(F.abs(z)) for name, z in signals.items()}
@@ -56,9 +59,10 @@ def order_anomaly_scores(clean: DataFrame, price_list: DataFrame) -> DataFrame:
     strongest = F.greatest(
         *[record(size=f"{name}_deviation", reason=F.lit(f"unusual_{name}")) for name in _SIGNALS]
     )
-    scored = compared.select(*_IDENTITY, *named(deviations))
-    scored = scored.withColumns({"anomaly_score": score, "reason": strongest["reason"]})
-    return with_rank(scored, [F.desc("anomaly_score"), "row_id"])
+    # Score and reason follow from the deviations, so they need not be shuffled and stored.
+    ranked = with_rank(compared.select(*_IDENTITY, *named(deviations)), [score.desc(), "row_id"])
+    verdict = {"anomaly_score": score, "reason": strongest["reason"]}
+    return ranked.select(*_IDENTITY, *deviations, *named(verdict), "rank")
 
 
 def _moments(signal: str) -> Column:
@@ -66,6 +70,10 @@ def _moments(signal: str) -> Column:
     return record(n=F.count(value), sum=total(value), squares=total(value * value))
 
 
+def _pooled(moments: str) -> Column:
+    return record(**{part: total(F.col(moments)[part]) for part in ("n", "sum", "squares")})
+
+
 def _deviation(signal: str, overall: Row) -> Column:
     """How far the signal is above the mean of its group's other orders, in their deviations."""
     value, group = F.col(signal), F.col(f"{signal}_moments")

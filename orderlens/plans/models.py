@@ -51,5 +51,6 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank orders that pass every rule by how unusual they are for their customer and product."""
     price_list = read_table(spark, data_dir, "price_list")
     rule_table = read_table(spark, data_dir, "quality_rules")
-    passing = anomalies.without_known_faults(read_clean(spark, data_dir), price_list, rule_table)
+    clean = read_clean(spark, data_dir, repeats_only=True)
+    passing = anomalies.without_known_faults(clean, price_list, rule_table)
     return anomalies.order_anomaly_scores(passing, price_list)

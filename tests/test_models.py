@@ -15,7 +15,17 @@ from orderlens.plans.shared_sql import CLEAN, total
 from orderlens.quality.cleaning import clean_orders
 from orderlens.sources.tables import read_table
 from orderlens.synthetic.orders import demo_price_list
-from tests.support import assert_matches_sql, frame, order, query, tuples, unordered, write_tables
+from orderlens.workspace import shared_folder
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    order,
+    query,
+    scratch_folders,
+    tuples,
+    unordered,
+    write_tables,
+)
 
 SCORED_ORDERS = f"""
 WITH {CLEAN} SELECT row_id, if(status = 'Pending', 'pending', 'test') AS data_split,
@@ -214,3 +224,15 @@ def test_every_clean_order_gets_an_anomaly_rank(spark, awkward_dir, as_if_large)
     ranked = anomalies.order_anomaly_scores(clean, price_list).orderBy("rank").toPandas()
     assert list(ranked["rank"]) == list(range(1, clean.count() + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing and np.isfinite(ranked.anomaly_score).all()
+
+
+def test_scoring_stores_the_orders_twice_and_nothing_it_can_derive(spark):
+    clean = frame(spark, [order(n, quantity=1 + n % 7) for n in range(50)])
+    before = scratch_folders(spark)
+    scores = anomalies.order_anomaly_scores(clean, demo_price_list(spark))
+    assert sorted(row.rank for row in scores.collect()) == list(range(1, 51))
+
+    made = scratch_folders(spark) - before
+    copies = [spark.read.parquet(f"{shared_folder(spark)}/{name}/rows") for name in made]
+    assert sum("row_id" in copy.columns for copy in copies) == 2
+    assert not any({"anomaly_score", "reason"} & {*copy.columns} for copy in copies)
