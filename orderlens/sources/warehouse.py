@@ -12,6 +12,9 @@ def read_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers and orders are resolved before they meet the much larger line item table. No join
     shares its key with the step after it, which leaves adaptive execution free to split the
     partition of a dominant order, customer or part.
+
+    The joins' tasks are sized for bare keys, and names make each record several times as large.
+    So the records are dealt out again by their full size before anything has to hold them.
     """
 
     def follow(rows: DataFrame, foreign_key: str, target: DataFrame, key: str) -> DataFrame:
@@ -25,7 +28,7 @@ def read_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     customer = follow(customer, "c_nationkey", nation, "n_nationkey")
     orders = follow(orders, "o_custkey", customer, "c_custkey")
     lineitem = follow(lineitem, "l_orderkey", orders, "o_orderkey")
-    return follow(lineitem, "l_partkey", part, "p_partkey").select(
+    records = follow(lineitem, "l_partkey", part, "p_partkey").select(
         F.col("l_orderkey").alias("order_id"),
         F.col("o_orderdate").cast("date").alias("order_date"),
         F.col("c_name").alias("customer_id"),
@@ -34,3 +37,4 @@ def read_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.nanvl("l_quantity", F.lit(None)).alias("quantity"),
         F.nanvl("p_retailprice", F.lit(None)).alias("unit_price"),
     )
+    return records.hint("rebalance", "order_id")

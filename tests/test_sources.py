@@ -4,16 +4,19 @@ import csv
 import io
 import math
 import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.schema import ORDER_COLUMNS, RAW_ORDERS
 from orderlens.sources.conform import conform_orders
 from orderlens.sources.csv_lines import parse_order_lines, read_file_lines
 from orderlens.sources.datasets import write_dataset
 from orderlens.sources.tables import MissingColumnsError, read_table, stream_table
+from orderlens.sources.warehouse import read_warehouse_orders
 from tests.support import frame, order, tuples, unordered
 
 ODD_CHARACTERS = 'a,"\\\n\r \t#\0é\ufeff\u2028\U0001f5b1'
@@ -147,3 +150,12 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
     assert sorted(tuples(lines, "line_id", "file_name", "line_text")) == [
         (n, name, f"line {n}") for n in range(1, 1001) for name in names
     ]
+
+
+def test_warehouse_records_are_dealt_out_by_their_full_size(spark, small_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    records = read_warehouse_orders(spark, small_dir).withColumn("task", F.spark_partition_id())
+    sizes = Counter(row.task for row in records.collect())
+    assert sizes.total() == read_table(spark, small_dir, "lineitem").count()
+    assert max(sizes.values()) < sizes.total() / 4
