@@ -80,6 +80,9 @@ class BatchTable:
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows."""
         self._fold(before=batch_id)
+        if self._keys:
+            # Each task sorts what it writes, and a whole input split is too much to hold.
+            rows = rows.select(*self._schema.names).hint("rebalance", *self._keys)
         self._write(_Span(batch_id, batch_id), rows)
 
     def insert_new(self, batch_id: int, rows: DataFrame) -> None:

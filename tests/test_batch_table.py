@@ -101,3 +101,11 @@ def test_a_large_table_is_sorted_and_read_only_near_the_batch(
     unseen = table.unseen(rows({"K049999": 0, "K050000": 0}), before=1)
     assert unordered(unseen) == [("K050000", 0)]
     assert "GreaterThanOrEqual(key,K0" in physical_plan(unseen)
+
+
+def test_a_large_append_is_not_sorted_in_one_task(spark, table, tmp_path, as_if_large):
+    one_split = spark.range(8000, numPartitions=1)
+    table.append(0, one_split.select(F.hex("id"), "id").toDF("key", "value"))
+    parts = [pq.ParquetFile(file).read()["key"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, parts)) == 8000 and max(map(len, parts)) < 2000
+    assert all(keys == sorted(keys) for keys in parts)
