@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests read the figures of finished stages, and Spark forgets skipped ones first.
+        .config("spark.ui.retainedStages", "100000")
         # On tiny tables the time goes into planning and compiling, which these three cut.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
