@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import keep_first
+from orderlens.operators.joins import KeyFilter
 from orderlens.quality.cleaning import usable_orders
 from orderlens.schema import LONG, ORDER_TYPES, RAW_ORDERS, TRANSACTION_KEY, schema_of
 from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.conform import enrich
-from orderlens.workspace import cached
+from orderlens.workspace import cached, scratch_scope
 
 
 class CleanOrderStore:
@@ -28,9 +29,12 @@ class CleanOrderStore:
         """Merge one batch of raw orders, touching only the transactions that it holds."""
         batch = self._loaded.next_batch()
         usable = usable_orders(raw).select(*RAW_ORDERS.names, F.lit(1).alias("times_seen"))
-        unseen = self._loaded.unseen(usable, before=batch).dropDuplicates(["row_id"])
-        with cached(unseen) as fresh:
-            if not fresh.isEmpty():
+        unseen = self._loaded.unseen(usable, before=batch)
+        with scratch_scope(raw.sparkSession), cached(unseen):
+            rows, ids = unseen.agg(F.count("*"), F.count_distinct("row_id")).first()
+            if not rows:
+                return
+            with cached(unseen if rows == ids else _once_each(unseen)) as fresh:
                 self._clean.merge(batch, fresh, _combine)
                 self._loaded.append(batch, fresh)
 
@@ -40,5 +44,10 @@ class CleanOrderStore:
         return stored.select(*RAW_ORDERS.names, "revenue", "month", "times_seen")
 
 
+def _once_each(rows: DataFrame) -> DataFrame:
+    repeated = KeyFilter(rows, ["row_id"], only_repeated=True)
+    return repeated.rework(rows, lambda copies: copies.dropDuplicates(["row_id"]))
+
+
 def _combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return keep_first(stored.unionByName(fresh), summed=["times_seen"])
+    return keep_first(stored.unionByName(fresh), summed=["times_seen"], repeats_only=True)

@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from orderlens import files
 from orderlens.operators.joins import KeyFilter, join_null_safe
 from orderlens.operators.pruning import covering_ranges
+from orderlens.session import broadcast_threshold
 from orderlens.sources.tables import empty_table
 from orderlens.workspace import cached
 
@@ -74,8 +75,16 @@ class BatchTable:
         return self._scan(spans, ADDED).union(self._scan(spans, REMOVED)).drop("batch")
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
-        """Those of ``rows`` whose key was not stored before the given batch."""
-        return join_null_safe(rows, self._matching(rows, before), self._keys, "anti")
+        """Those of ``rows`` whose key was not stored before the given batch.
+
+        Only the rows whose key may be stored are shuffled.
+        """
+        if not self._spans(before):
+            return rows
+        stored = self._matching(rows, before)
+        return KeyFilter(stored, self._keys).rework(
+            rows, lambda suspects: join_null_safe(suspects, stored, self._keys, "anti")
+        )
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add rows."""
@@ -162,18 +171,33 @@ class BatchTable:
             self._write(_Span(tail[0].first, tail[-1].last), self._surviving_rows(tail), removed)
 
     def _surviving_rows(
-        self, spans: list[_Span], select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, spans: list[_Span], select_keys: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
-        rows = select_keys(self._scan(spans, ADDED)).alias("added")
-        removals = select_keys(self._scan(spans, REMOVED)).alias("removed")
+        rows, removals = self._scan(spans, ADDED), self._scan(spans, REMOVED)
+        if select_keys:
+            rows = self._without(select_keys(rows), select_keys(removals))
+        elif self._removed_bytes(spans) <= max(broadcast_threshold(self._spark), 0):
+            rows = self._without(rows, removals)
+        else:
+            replaced = KeyFilter(removals, self._keys)
+            rows = replaced.rework(rows, lambda suspects: self._without(suspects, removals))
+        return rows.select(*self._schema.names)
+
+    def _without(self, rows: DataFrame, removals: DataFrame) -> DataFrame:
         taken_back = [F.equal_null(f"added.{key}", f"removed.{key}") for key in self._keys]
         taken_back.append(F.col("added.batch") < F.col("removed.batch"))
-        return rows.join(removals, taken_back, "anti").select(*self._schema.names)
+        return rows.alias("added").join(removals.alias("removed"), taken_back, "anti")
+
+    def _removed_bytes(self, spans: list[_Span]) -> int:
+        return sum(files.size_in_bytes(self._spark, path) for path in self._parts(spans, REMOVED))
+
+    def _parts(self, spans: list[_Span], sign: int) -> list[str]:
+        part = f"sign={sign}"
+        return [f"{self._folder(span)}/{part}" for span in spans if self._has(span, part)]
 
     def _scan(self, spans: list[_Span], sign: int) -> DataFrame:
         schema = StructType([*self._schema, StructField("batch", LongType())])
-        part = f"sign={sign}"
-        paths = [f"{self._folder(span)}/{part}" for span in spans if self._has(span, part)]
+        paths = self._parts(spans, sign)
         if not paths:
             return empty_table(self._spark, schema).withColumn("sign", F.lit(sign))
         return self._spark.read.schema(schema).parquet(*paths).withColumn("sign", F.lit(sign))

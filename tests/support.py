@@ -119,6 +119,10 @@ def shuffled_rows(spark, action):
     return _task_totals(spark, action, "shuffleWriteRecords")
 
 
+def shuffled_bytes(spark, action):
+    return _task_totals(spark, action, "shuffleWriteBytes")
+
+
 def scanned_rows(spark, action):
     return _task_totals(spark, action, "inputRecords")
 

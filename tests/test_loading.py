@@ -1,6 +1,7 @@
 """Loads that are split up, repeated, reordered or stopped must end like one plain load."""
 
 import gzip
+import random
 from datetime import date, datetime
 
 import pytest
@@ -19,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     frame,
     order,
+    shuffled_bytes,
     stop_at_call,
     tuples,
     unordered,
@@ -60,6 +62,21 @@ def test_a_row_that_comes_twice_in_one_batch_is_seen_once(spark, tmp_path):
     assert tuples(store.read(), "row_id", "times_seen") == [(1, 2)]
 
 
+def test_orders_that_repeat_nothing_are_loaded_and_read_unshuffled(spark, tmp_path, as_if_large):
+    # The statuses are made up for the test, long enough for a shuffle of whole rows to show.
+    rng = random.Random(1)
+    rows = [order(n, status=rng.randbytes(2000).hex()) for n in range(1, 1001)]
+    store = CleanOrderStore(spark, str(tmp_path))
+
+    def load_and_read():
+        store.load(frame(spark, rows[:500]))
+        store.load(frame(spark, [*rows[499:], order(0, order_id="O1")]))
+        seen = {row.row_id: row.times_seen for row in store.read().collect()}
+        assert seen == {0: 2, **dict.fromkeys(range(2, 1001), 1)}
+
+    assert shuffled_bytes(spark, load_and_read) < 1_000_000
+
+
 def test_orders_that_came_since_the_last_run_count(spark, tmp_path):
     delete = dict(correction_id=1, row_id=2, issued_at=datetime(2025, 1, 1), change_type="delete")
     grown = [order(1), order(2, unit_price=500), order(3, unit_price=70)]
